@@ -89,6 +89,8 @@ def _norm(v):
         if isinstance(v, (int, decimal.Decimal)) and f.is_integer():
             return int(v)
         return int(f) if f.is_integer() and abs(f) < 2**53 else f
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
