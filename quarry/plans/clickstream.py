@@ -124,22 +124,3 @@ SELECT * FROM (VALUES
   ('page_rank', false, false, false, NULL, CAST(0 AS BIGINT))
 ) AS t(column_name, present, position_ok, type_ok, actual_type, null_violations)
 """
-
-DUMP_RAW_SQL = """
-SELECT 'prev_id' AS _c0, 'curr_id' AS _c1, 'n' AS _c2, 'prev_title' AS _c3, 'curr_title' AS _c4, 'type' AS _c5
-UNION ALL
-SELECT CAST(prev_id AS VARCHAR), CAST(curr_id AS VARCHAR), CAST(n AS VARCHAR),
-       NULLIF(prev_title, ''), NULLIF(curr_title, ''), NULLIF(type, '') FROM clickstream
-"""
-
-DUMP_HEADER_SQL = """
-SELECT CAST(prev_id AS VARCHAR) AS prev_id, CAST(curr_id AS VARCHAR) AS curr_id, CAST(n AS VARCHAR) AS n,
-       NULLIF(prev_title, '') AS prev_title, NULLIF(curr_title, '') AS curr_title, NULLIF(type, '') AS type
-FROM clickstream
-"""
-
-DUMP_VALIDATED_SQL = """
-SELECT prev_id, curr_id, n, NULLIF(prev_title, '') AS prev_title, NULLIF(curr_title, '') AS curr_title,
-       NULLIF(type, '') AS type
-FROM clickstream
-"""

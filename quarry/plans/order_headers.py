@@ -13,6 +13,10 @@ from quarry.functions.udfs import register_udf
 from quarry.operators.aggregates import null_counts, pearson
 from quarry.operators.quality import table_fingerprint
 from quarry.session import load_table, table_path
+from quarry.sources.files import parquet_scan_schema
+
+# the three columns read through a declared schema
+ORDER_SUBSET_DDL = "sales_order_id bigint, customer_id bigint, sub_total double"
 
 FINGERPRINT_COLUMNS = [
     "sales_order_id", "revision_number", "status", "sales_order_number", "account_number", "customer_id",
@@ -84,6 +88,11 @@ def order_top_k(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     return top_k_subtotal(order_headers(spark, base_dir), k)
 
 
+def orders_parquet_declared(spark: SparkSession, base_dir: str, ddl: str = ORDER_SUBSET_DDL) -> DataFrame:
+    """Chosen order columns through a declared schema; a wrong declared type fails when rows are read."""
+    return parquet_scan_schema(spark, table_path(base_dir, "order_headers"), ddl)
+
+
 def order_fingerprint(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_fingerprint(order_headers(spark, base_dir), FINGERPRINT_COLUMNS)
 
@@ -97,6 +106,8 @@ SELECT sales_order_id, (tax_amt + freight) / 2.0 AS tax_freight_mean,
 FROM order_headers
 """
 
+PARQUET_DECLARED_SQL = "SELECT sales_order_id, customer_id, sub_total FROM order_headers"
+
 UDF_SQL_SQL = "SELECT sales_order_id, (tax_amt + freight) / 2.0 AS sql_mean FROM order_headers"
 
 TAX_FREIGHT_STATS_SQL = """

@@ -106,8 +106,8 @@ def read_edit_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_edition_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Pretty-printed edition documents, one per file, unnested to one row per edit."""
-    docs = json_scan_multiline(spark, path, EDITION_DOCUMENT_SCHEMA)
+    """Pretty-printed edition documents, one per file anywhere below ``path``, one row per edit."""
+    docs = json_scan_multiline(spark, path, EDITION_DOCUMENT_SCHEMA, recursive=True)
     return docs.select("wikipedia", F.explode("edits").alias("e")).select(
         "wikipedia", "e.edit_id", "e.page", "e.delta"
     )
@@ -201,11 +201,3 @@ SELECT wikipedia, CAST(position AS INTEGER) AS position, page, edits FROM (
   FROM (SELECT wikipedia, page, COUNT(*) AS edits FROM page_edits GROUP BY wikipedia, page))
 WHERE position <= 5
 """
-
-READ_DECLARED_SQL = """
-SELECT edit_id, channel, page, "user", "timestamp", delta, is_anonymous, is_robot, geocoding,
-       CAST(NULL AS VARCHAR) AS server_name
-FROM page_edits
-"""
-
-MULTILINE_DOCS_SQL = "SELECT wikipedia, edit_id, page, CAST(delta AS BIGINT) AS delta FROM page_edits"

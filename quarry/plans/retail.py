@@ -16,7 +16,7 @@ from quarry.operators.columns import cast_columns, formula_columns, read_formula
 from quarry.operators.joins import broadcast_join
 from quarry.session import load_table, scratch_dir
 from quarry.sources.catalog import temp_view_sql
-from quarry.sources.files import orc_lookup, orc_sink_with_bloom, parquet_roundtrip
+from quarry.sources.files import orc_lookup, orc_sink_with_bloom, parquet_roundtrip, parse_json_array_rows
 
 RETAIL_COLUMNS = [
     "invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price", "customer_id", "country",
@@ -145,6 +145,21 @@ def stock_lookup(lines: DataFrame, code: str = DEFAULT_STOCK_CODE) -> DataFrame:
 # --- named queries ---------------------------------------------------------
 
 
+def read_partition(spark: SparkSession, path: str, column: str, value: str) -> DataFrame:
+    """Rows of a partitioned folder whose partition ``column`` equals ``value`` exactly.
+
+    The filter is on the partition column, so only that partition's files are listed and read.
+    """
+    table = spark.read.parquet(path).where(F.col(column) == F.lit(value))
+    return table.select(*RETAIL_COLUMNS)
+
+
+def parse_invoice_lines(invoices: DataFrame) -> DataFrame:
+    """Per-invoice JSON arrays of lines back to one row per line, with a declared element type."""
+    element = "stock_code string, quantity int, unit_price double"
+    return parse_json_array_rows(invoices, "lines_json", element, keep=["invoice_no"])
+
+
 def retail_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return retail_lines(spark, base_dir).agg(F.count(F.lit(1)).alias("rows"))
 

@@ -78,9 +78,14 @@ def json_scan_schema(spark: SparkSession, path: str, schema: T.StructType | str)
     return spark.read.schema(schema).json(path)
 
 
-def json_scan_multiline(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """One pretty-printed JSON document per file; files are read in parallel, each whole."""
-    reader = spark.read.option("multiLine", True)
+def json_scan_multiline(
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, recursive: bool = False
+) -> DataFrame:
+    """One pretty-printed JSON document per file; files are read in parallel, each whole.
+
+    ``recursive`` reads every file below ``path`` without treating folders as partitions.
+    """
+    reader = spark.read.option("multiLine", True).option("recursiveFileLookup", recursive)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
