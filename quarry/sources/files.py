@@ -42,13 +42,18 @@ def csv_scan_infer(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 def csv_scan_schema(
     spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",", header: bool = True
 ) -> DataFrame:
-    """Declared types bound by position; the header line, if any, is skipped. Starts no job."""
+    """Declared types bound by position; the header line, if any, is skipped. Starts no job.
+
+    Blanks around values are kept as they are.
+    """
     return (
         spark.read.schema(schema)
         .option("sep", sep)
         .option("header", header)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
