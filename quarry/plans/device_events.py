@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import epoch_to_utc_date, format_epoch_utc
 from quarry.session import load_table
 from quarry.sources.files import json_scan_schema
+from quarry.streaming.replay import distinct_counts, run_complete_to_table, stream_files
 
 # the declared schema of device events as they land in JSON
 DEVICE_EVENT_DDL = "event_id bigint, time bigint, action string, ingest_time timestamp"
@@ -78,6 +79,18 @@ def ingest_events(
     return stored.select("event_id", "time", "action", "ingest_time", "event_date", "device_id")
 
 
+def stream_daily_distinct(spark: SparkSession, src: str, sink: str, checkpoint: str) -> DataFrame:
+    """Stream stored event files (one file per micro-batch) into running distinct counts per UTC date.
+
+    Late events count toward their own date and copies count once. The complete
+    counts are kept at ``sink``; a restart from ``checkpoint`` reads only new files.
+    """
+    events = stream_files(spark, src, DEVICE_EVENT_DDL, fmt="parquet", files_per_batch=1)
+    counts = distinct_counts(events, F.col("event_id"), {"event_date": epoch_to_utc_date("time")}, "events")
+    run_complete_to_table(counts, sink, checkpoint)
+    return spark.read.parquet(sink).select("event_date", F.col("events").cast("bigint"))
+
+
 # --- named queries ---------------------------------------------------------
 
 
@@ -103,6 +116,11 @@ FROM device_events GROUP BY ALL
 
 DEDUPE_SQL = "SELECT DISTINCT event_id, time, action, ingest_time FROM device_events"
 
+STREAM_DAILY_SQL = """
+SELECT CAST(to_timestamp(time) AT TIME ZONE 'UTC' AS DATE) AS event_date, COUNT(DISTINCT event_id) AS events
+FROM device_events GROUP BY 1
+"""
+
 EPOCH_FORMAT_SQL = """
 SELECT event_id, time, strftime(ts, '%Y-%m-%d %H:%M:%S') AS ts_text, strftime(ts, '%m/%d/%Y %H:%M:%S') AS us_text,
        strftime(ts, '%m-%d-%Y') AS us_short, CAST(ts AS DATE) AS event_date
