@@ -67,14 +67,20 @@ def ingest_events(
 ) -> DataFrame:
     """Load JSON Lines events, add the UTC event date and a device bucket, store by date.
 
-    Rows are spread round-robin over ``write_tasks`` tasks so a busy day does
-    not serialise the write; the result is the stored table read back.
+    Rows are range-partitioned over ``write_tasks`` tasks on (event date, event
+    id, a row tag). Each task then holds a contiguous run of dates and writes
+    into one or two date folders, instead of every task writing a small file
+    into every folder, and a busy day, or one event delivered many times, is
+    still split over several tasks. The result is the stored table read back.
     """
     events = json_scan_schema(spark, src, DEVICE_EVENT_DDL)
     enriched = events.withColumns(
         {"event_date": epoch_to_utc_date("time"), "device_id": device_bucket(F.col("event_id"), buckets)}
     )
-    enriched.repartition(write_tasks).write.mode("overwrite").partitionBy("event_date").parquet(dest)
+    spread = enriched.repartitionByRange(
+        write_tasks, F.col("event_date").asc_nulls_first(), "event_id", F.monotonically_increasing_id()
+    )
+    spread.write.mode("overwrite").partitionBy("event_date").parquet(dest)
     stored = spark.read.parquet(dest)
     return stored.select("event_id", "time", "action", "ingest_time", "event_date", "device_id")
 

@@ -58,10 +58,6 @@ def top_k_subtotal(orders: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def _pair_mean_batch(a: pd.Series, b: pd.Series) -> pd.Series:
-    return (a + b) / 2.0
-
-
 # --- named queries ---------------------------------------------------------
 
 
@@ -71,7 +67,13 @@ def order_udfs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_udf_sql(spark: SparkSession, base_dir: str, view: str = "order_headers_v") -> DataFrame:
     """Registers ``pair_mean`` for SQL and calls it over the order headers."""
-    register_udf(spark, "pair_mean", _pair_mean_batch, T.DoubleType())
+
+    # defined here, not at module level, so that it travels to the Python
+    # workers by value and they need not have this package installed
+    def pair_mean_batch(a: pd.Series, b: pd.Series) -> pd.Series:
+        return (a + b) / 2.0
+
+    register_udf(spark, "pair_mean", pair_mean_batch, T.DoubleType())
     spark.read.parquet(table_path(base_dir, "order_headers")).createOrReplaceTempView(view)
     return spark.sql(f"SELECT sales_order_id, pair_mean(tax_amt, freight) AS sql_mean FROM {view}")
 
