@@ -72,28 +72,62 @@ def check_unique_source_matches(target: DataFrame, source: DataFrame, keys: Sequ
         raise ValueError(f"a target key matches {clash[0]['n']} source rows: {[clash[0][k] for k in keys]}")
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _keys_set(keys: Sequence[str]) -> Column:
+    """True when every key column is set; a row with a NULL key never matches in a merge."""
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond
+
+
+# a replacement row is emitted in chunks of at most this many copies per task
+MERGE_COPY_CHUNK = 100_000
+
+
+def merge_upsert(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], copy_chunk: int = MERGE_COPY_CHUNK
+) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys`` with SQL MERGE semantics.
 
     A target row whose key equals a source row's key is replaced by that whole
     source row (so repeated target keys each get a copy); a source row that
     matches nothing is inserted; other target rows stay. NULL keys never match.
-    One full outer join, so each side is shuffled once on the key. Adds a
-    boolean ``__from_source`` column that marks replaced and inserted rows.
+    Adds a boolean ``__from_source`` column that marks replaced and inserted rows.
+
+    Built so that no key gathers its rows in one task:
+
+    * rows with a NULL key bypass the joins (kept, or inserted);
+    * target rows are marked by one left join to the distinct source keys,
+      which adaptive execution splits when one target key is very common; the
+      unmarked rows are kept and the marked ones only counted per key, by a
+      partial aggregate;
+    * each source row is then emitted once per target row it replaces, in
+      chunks of ``copy_chunk`` copies spread over tasks.
     """
+    if copy_chunk < 1:
+        raise ValueError("copy_chunk must be at least 1")
     cols = target.columns
-    t = target.select(*[F.col(c).alias(f"__t_{c}") for c in cols], F.lit(True).alias("__t"))
-    s = source.select(*[F.col(c).alias(f"__s_{c}") for c in cols], F.lit(True).alias("__s"))
-    cond = None
-    for k in keys:
-        c = t[f"__t_{k}"] == s[f"__s_{k}"]
-        cond = c if cond is None else cond & c
-    joined = t.join(s, on=cond, how="full_outer")
-    from_source = F.col("__s").isNotNull()
-    return joined.select(
-        *[F.when(from_source, F.col(f"__s_{c}")).otherwise(F.col(f"__t_{c}")).alias(c) for c in cols],
-        from_source.alias("__from_source"),
+    t_keyed, s_keyed = target.where(_keys_set(keys)), source.where(_keys_set(keys))
+    t_null = target.where(~_keys_set(keys)).select(*cols, F.lit(False).alias("__from_source"))
+    s_null = source.where(~_keys_set(keys)).select(*cols, F.lit(True).alias("__from_source"))
+
+    source_keys = s_keyed.select(*keys).distinct().withColumn("__hit", F.lit(True))
+    marked = t_keyed.join(source_keys, on=list(keys), how="left")
+    kept = marked.where(F.col("__hit").isNull()).select(*cols, F.lit(False).alias("__from_source"))
+    per_key = marked.where(F.col("__hit")).groupBy(*keys).agg(F.count(F.lit(1)).alias("__matches"))
+
+    copies = F.greatest(F.coalesce(F.col("__matches"), F.lit(0)), F.lit(1))
+    counted = s_keyed.join(per_key, on=list(keys), how="left").withColumn("__copies", copies)
+    chunk = F.lit(copy_chunk)
+    chunked = counted.withColumn(
+        "__chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("__copies") - 1) / chunk)))
+    )
+    spread = chunked.repartition(*[F.col(k) for k in keys], F.col("__chunk"))
+    in_chunk = F.least(chunk, F.col("__copies") - F.col("__chunk") * chunk)
+    replaced = spread.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("bigint"), in_chunk))).select(
+        *cols, F.lit(True).alias("__from_source")
     )
+    return kept.unionByName(replaced).unionByName(t_null).unionByName(s_null)
 
 
 def merge_accumulate(
