@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.sources.catalog import qualified, quote_ident
+from quarry.sources.files import partitioned_sink
 
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -327,7 +328,7 @@ def audited_write(
     observed = df.observe(obs, F.sum(flag).alias("rows"))
     if columns is not None:
         observed = observed.select(*columns)
-    observed.write.mode(mode).partitionBy(*partition_cols).parquet(path)
+    partitioned_sink(observed, path, partition_cols, mode)
     rows = obs.get.get("rows") or 0
     record_write(df.sparkSession, audit_path, operation, rows)
     return int(rows)

@@ -31,7 +31,7 @@ from quarry.operators.maintenance import (
 )
 from quarry.plans.retail import DEFAULT_STOCK_CODE, RETAIL_COLUMNS, RETAIL_DDL, stock_lookup
 from quarry.session import load_table, scratch_dir
-from quarry.sources.files import csv_scan_schema
+from quarry.sources.files import csv_scan_schema, partitioned_sink
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ def store_lines(
     if audit_path:
         audited_write(lines, dest, audit_path, "WRITE", PARTITION_COLS)
     else:
-        lines.write.mode("errorifexists").partitionBy(*PARTITION_COLS).parquet(dest)
+        partitioned_sink(lines, dest, PARTITION_COLS)
     return register_partitioned_table(spark, table, dest, retail_schema(), PARTITION_COLS)
 
 
@@ -86,7 +86,7 @@ def append_batch(
     if audit_path:
         audited_write(batch, path, audit_path, "APPEND", PARTITION_COLS, mode="append")
     else:
-        batch.write.mode("append").partitionBy(*PARTITION_COLS).parquet(path)
+        partitioned_sink(batch, path, PARTITION_COLS, mode="append")
     spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
     return spark.table(table).select(*RETAIL_COLUMNS)
@@ -111,7 +111,7 @@ def upsert(
             merged, dest, audit_path, "MERGE", PARTITION_COLS, counted=F.col("__from_source"), columns=RETAIL_COLUMNS
         )
     else:
-        merged.select(*RETAIL_COLUMNS).write.mode("errorifexists").partitionBy(*PARTITION_COLS).parquet(dest)
+        partitioned_sink(merged.select(*RETAIL_COLUMNS), dest, PARTITION_COLS)
     return register_partitioned_table(spark, table, dest, retail_schema(), PARTITION_COLS)
 
 
@@ -121,7 +121,7 @@ def customer_counts(lines: DataFrame) -> DataFrame:
 
 
 def store_counts(spark: SparkSession, counts: DataFrame, dest: str, table: str) -> DataFrame:
-    counts.select(*COUNTS_SCHEMA.names).write.mode("errorifexists").partitionBy("country").parquet(dest)
+    partitioned_sink(counts.select(*COUNTS_SCHEMA.names), dest, ["country"])
     return register_partitioned_table(spark, table, dest, COUNTS_SCHEMA, ["country"])
 
 

@@ -144,9 +144,23 @@ def parquet_roundtrip(df: DataFrame, path: str, codec: str = "snappy") -> DataFr
     return df.sparkSession.read.parquet(path)
 
 
+def rebalanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``df`` shuffled so that each task holds rows of few values of ``by``.
+
+    With adaptive execution on, Spark also splits the task of a value that
+    holds many rows and merges tasks of small ones, so a partitioned write gets
+    a few files of sensible size per folder instead of one file per input task
+    and folder, and a very large folder is still written by many tasks.
+    """
+    return df.hint("rebalance", *by) if by else df
+
+
 def partitioned_sink(df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists") -> None:
     """Parquet with a folder per value of ``by``; by default fails if ``path`` exists."""
-    df.write.mode(mode).partitionBy(*by).parquet(path)
+    writer = rebalanced(df, by).write.mode(mode)
+    if by:
+        writer = writer.partitionBy(*by)
+    writer.parquet(path)
 
 
 def orc_sink_with_bloom(df: DataFrame, path: str, bloom_columns: Sequence[str], fpp: float = 0.05) -> None:
