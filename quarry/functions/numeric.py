@@ -14,6 +14,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# centimetres in one foot
+CM_PER_FOOT = 30.48
+
+
+def convert_unit(col: Column | str, divisor: float = CM_PER_FOOT) -> Column:
+    """A measure divided by the size of the new unit in the old one, as double (default: cm to feet)."""
+    return _col(col).cast("double") / F.lit(float(divisor))
+
+
 def row_mean(cols: Sequence[Column | str]) -> Column:
     """Sum of the columns over their number, as double; any NULL gives NULL."""
     return reduce(add, [_col(c).cast("double") for c in cols]) / F.lit(float(len(cols)))

@@ -55,6 +55,25 @@ def test_people_sorted_in_order(spark, which):
     assert_same_bag(people.people_sorted(spark, base), people.SORTED_SQL, base, ordered=True)
 
 
+@pytest.mark.parametrize("which", ORACLE_DIRS)
+def test_people_clean_in_order(spark, which):
+    base = data_dir(which)
+    assert_same_bag(people.people_clean(spark, base), people.CLEAN_SQL, base, ordered=True)
+
+
+def test_people_clean_converts_and_renames(spark):
+    rows = [("nm1", "b", None, 183, "long text", None, "1990", None, None, None, 0),
+            ("nm2", None, None, None, None, None, "not a date", None, None, None, None)]
+    schema = ("imdb_name_id string, name string, birth_name string, height int, bio string, birth_details string, "
+              "date_of_birth string, place_of_birth string, death_details string, date_of_death string, children int")
+    out = people.clean_people(spark.createDataFrame(rows, schema), dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
+    assert "Bio" not in out.columns and out.columns[0] == "Imdb Name Id"
+    got = out.collect()
+    assert [r["Imdb Name Id"] for r in got] == ["nm2", "nm1"]
+    assert got[1]["Height Ft"] == pytest.approx(183 / 30.48) and got[1]["Age Years"] == 35
+    assert got[0]["Height Ft"] is None and got[0]["Age Years"] is None
+
+
 def test_value_hash_is_non_negative_murmur(spark):
     df = spark.createDataFrame([("PN-1",), (None,)], "product_number string")
     got = df.select(F.abs(F.hash("product_number").cast("bigint")).alias("h")).collect()
