@@ -124,3 +124,9 @@ ORPHANS_SQL = """
 SELECT imdb_title_id, weighted_average_vote, total_votes FROM ratings r
 WHERE NOT EXISTS (SELECT 1 FROM films f WHERE f.imdb_title_id = r.imdb_title_id)
 """
+
+DEVIATION_SQL = f"""
+SELECT h.imdb_title_id, r.weighted_average_vote, h.mean_score - r.weighted_average_vote AS mean_deviation,
+       h.median_score - r.weighted_average_vote AS median_deviation
+FROM ({HISTOGRAM_SQL}) h JOIN ratings r ON r.imdb_title_id = h.imdb_title_id
+"""

@@ -302,3 +302,18 @@ FROM retail_lines WHERE quantity > 0 GROUP BY country
 PARQUET_ROUNDTRIP_SQL = "SELECT * FROM retail_lines"
 
 ORC_LOOKUP_SQL = STOCK_LOOKUP_SQL
+
+REPARTITION_SQL = "SELECT CAST(16 AS INTEGER) AS partitions, COUNT(*) AS rows FROM retail_lines"
+
+TIME_ZONES_SQL = f"""
+SELECT invoice_no, stock_code, invoice_ts,
+       CASE WHEN CAST(timezone('America/Los_Angeles', timezone('UTC', later - INTERVAL 1 HOUR)) AS TIMESTAMP)
+                 = invoice_ts
+            THEN later - INTERVAL 1 HOUR ELSE later END AS utc_ts,
+       local_ts
+FROM (SELECT invoice_no, stock_code, ts AS invoice_ts,
+             -- an ambiguous autumn wall-clock time resolves to the later instant here; the CASE takes the earlier
+             CAST(timezone('UTC', timezone('America/Los_Angeles', ts)) AS TIMESTAMP) AS later,
+             CAST(timezone('America/Los_Angeles', timezone('UTC', ts)) AS TIMESTAMP) AS local_ts
+      FROM (SELECT *, {_TS} AS ts FROM retail_lines))
+"""

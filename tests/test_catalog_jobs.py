@@ -30,6 +30,7 @@ CASES = [
     (ratings.ratings_histogram_mean_median, ratings.HISTOGRAM_SQL),
     (ratings.ratings_gender_compare, ratings.GENDER_COMPARE_SQL),
     (ratings.ratings_orphans, ratings.ORPHANS_SQL),
+    (ratings.ratings_deviation, ratings.DEVIATION_SQL),
     (films.films_years_since, films.YEARS_SINCE_SQL),
     (films.films_budget_numeric, films.BUDGET_NUMERIC_SQL),
     (films.films_genre_explode, films.GENRE_EXPLODE_SQL),

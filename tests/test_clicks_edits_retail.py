@@ -31,6 +31,8 @@ CASES = [
     (retail.retail_sql_view, retail.SQL_VIEW_SQL),
     (retail.retail_parquet_roundtrip, retail.PARQUET_ROUNDTRIP_SQL),
     (retail.retail_orc_lookup, retail.ORC_LOOKUP_SQL),
+    (retail.retail_repartition, retail.REPARTITION_SQL),
+    (retail.retail_time_zones, retail.TIME_ZONES_SQL),
     (device_events.device_events_daily_counts, device_events.DAILY_COUNTS_SQL),
     (device_events.device_events_dedupe, device_events.DEDUPE_SQL),
     (device_events.device_events_epoch_format, device_events.EPOCH_FORMAT_SQL),
