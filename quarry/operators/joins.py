@@ -45,8 +45,10 @@ def broadcast_join(
     """Inner join that broadcasts ``small`` when it has at most ``max_rows`` rows.
 
     ``known_rows`` skips the count when the size is already known (a literal
-    table). Beyond the limit the planner's shuffled join is used. Both keys are kept.
+    table). Otherwise the count stops after ``max_rows + 1`` rows, so proving
+    that a large side is too large costs little. Beyond the limit the
+    planner's shuffled join is used. Both keys are kept.
     """
-    rows = known_rows if known_rows is not None else small.count()
+    rows = known_rows if known_rows is not None else small.limit(max_rows + 1).count()
     right = F.broadcast(small) if rows <= max_rows else small
     return big.join(right, big[big_key] == right[small_key], "inner")
