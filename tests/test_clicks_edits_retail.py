@@ -108,3 +108,24 @@ def test_time_zone_gap_and_law(spark):
 def test_top_pages_plan_limits_before_shuffle(spark):
     plan = page_edits.page_edits_top_pages(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("which", ORACLE_DIRS)
+def test_limit_rows_are_table_rows(spark, which):
+    base = data_dir(which)
+    lines = retail.retail_lines(spark, base)
+    got = retail.retail_limit_rows(spark, base, n=50)
+    assert got.columns == lines.columns
+    assert got.count() == min(50, lines.count())
+    # no row more often than it occurs in the table
+    assert got.exceptAll(lines).count() == 0
+
+
+def test_device_bucket_repeats_across_layouts(spark):
+    events = device_events.device_events(spark, data_dir("odd"))
+    one = events.select("event_id", device_events.device_bucket(F.col("event_id")).alias("b"))
+    other = events.repartition(7, "time").select(
+        "event_id", device_events.device_bucket(F.col("event_id")).alias("b")
+    )
+    assert one.exceptAll(other).count() == 0 and other.exceptAll(one).count() == 0
+    assert one.where("b < 0 OR b >= 100").count() == 0
