@@ -6,7 +6,8 @@ partition. Both break when one key holds a large share of the rows. The
 operators here spread the work instead:
 
 1. rows are range-partitioned on (keys, order, a unique row tag) into buckets,
-   so even a run of identical rows is split across buckets;
+   so even a run of identical rows is split across buckets, and the bucketed
+   rows are checkpointed once so that every later step sees the same buckets;
 2. positions and running aggregates are computed inside each (bucket, key)
    slice with an ordinary window;
 3. per (bucket, key) totals, a table with at most one row per key and bucket,
@@ -24,6 +25,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 _TAG = "__seq_tag"
 _BUCKET = "__seq_bucket"
 _N_IN = "__seq_n_in"
@@ -80,6 +83,12 @@ def sequence_rows(
     bucketed = tagged.repartitionByRange(n, *key_sort, *order, F.col(_TAG)).withColumn(
         _BUCKET, F.spark_partition_id()
     )
+    # The in-bucket window and the bucket totals must see the very same buckets.
+    # Row tags and range bounds depend on row order, which a shuffle does not
+    # fix, so the bucketed rows are checkpointed once to the shared checkpoint
+    # folder and both branches read that copy. It also survives lost executors.
+    checkpoint_root(df.sparkSession)
+    bucketed = bucketed.checkpoint(eager=True)
 
     w_in = (
         Window.partitionBy(_BUCKET, *keys)

@@ -62,5 +62,11 @@ def test_hot_key_split_over_buckets(spark):
 
 def test_global_sequence_has_no_single_partition_exchange(spark):
     base = data_dir("sf0.001")
-    plan = ledger.ledger_global_running_rows(spark, base)._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan.lower()
+    plan = ledger.ledger_global_running_rows(spark, base)._jdf.queryExecution().executedPlan().toString().lower()
+    # the rows were range-partitioned into buckets before the checkpoint; the windows run per bucket
+    assert "hashpartitioning(__seq_bucket" in plan
+    # only the per-bucket totals, one row per bucket, ever meet in one partition
+    lines = [line.strip(" +-:") for line in plan.splitlines()]
+    for i, line in enumerate(lines):
+        if line.startswith("exchange singlepartition"):
+            assert lines[i + 1].startswith("hashaggregate(keys=[__seq_bucket#"), lines[i + 1]
