@@ -151,17 +151,13 @@ def compact_table(
 ) -> DataFrame:
     """Rewrite the table at ``src`` into few large files per partition at ``dest`` and register it.
 
-    File counts per partition folder before and after are logged.
+    File counts before and after are logged at INFO level; listing them costs
+    two small jobs, so they run only when that level is on.
     """
-    before = file_stats(spark, src)
     compact_files(spark, src, dest, PARTITION_COLS, target_bytes)
-    after = file_stats(spark, dest)
-    log.info(
-        "compacted %s: %s files before, %s after",
-        table,
-        before.agg(F.sum("files")).collect()[0][0],
-        after.agg(F.sum("files")).collect()[0][0],
-    )
+    if log.isEnabledFor(logging.INFO):
+        before, after = (file_stats(spark, p).agg(F.sum("files")).collect()[0][0] for p in (src, dest))
+        log.info("compacted %s: %s files before, %s after", table, before, after)
     return register_partitioned_table(spark, table, dest, retail_schema(), PARTITION_COLS)
 
 
