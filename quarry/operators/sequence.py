@@ -31,6 +31,7 @@ _TAG = "__seq_tag"
 _BUCKET = "__seq_bucket"
 _N_IN = "__seq_n_in"
 _OFF = "__seq_off"
+_KEY = "__seq_key"
 
 _RUNNING_FUNCS = ("sum", "count", "min", "max")
 
@@ -89,9 +90,16 @@ def sequence_rows(
     # folder and both branches read that copy. It also survives lost executors.
     checkpoint_root(df.sparkSession)
     bucketed = bucketed.checkpoint(eager=True)
+    # The keys as one struct: struct equality matches NULL fields, so the window,
+    # the bucket totals and the join to the offsets all use plain equality on
+    # the same (bucket, key) columns, and the large side keeps the partitioning
+    # its window gave it instead of being shuffled again for the join.
+    if keys:
+        bucketed = bucketed.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
+    slice_cols = [_BUCKET, _KEY] if keys else [_BUCKET]
 
     w_in = (
-        Window.partitionBy(_BUCKET, *keys)
+        Window.partitionBy(*slice_cols)
         .orderBy(*order, F.col(_TAG))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -99,23 +107,20 @@ def sequence_rows(
     for name, (fn, _) in running.items():
         inner = inner.withColumn(f"{value_cols[name]}_in", _agg(fn, F.col(value_cols[name])).over(w_in))
 
-    totals = bucketed.groupBy(_BUCKET, *keys).agg(
+    totals = bucketed.groupBy(*slice_cols).agg(
         F.count(F.lit(1)).alias("__seq_cnt"),
         *[_agg(fn, F.col(value_cols[name])).alias(f"{value_cols[name]}_tot") for name, (fn, _) in running.items()],
     )
-    w_prev = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    w_prev = Window.partitionBy(*slice_cols[1:]).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        F.col(_BUCKET).alias(f"{_BUCKET}_o"),
-        *[F.col(k).alias(f"__seq_k{i}") for i, k in enumerate(keys)],
+        *slice_cols,
         F.coalesce(F.sum("__seq_cnt").over(w_prev), F.lit(0)).alias(_OFF),
         *[
             _combine_prev(fn, F.col(f"{value_cols[name]}_tot")).over(w_prev).alias(f"{value_cols[name]}_prev")
             for name, (fn, _) in running.items()
         ],
     )
-    cond = [inner[_BUCKET] == offsets[f"{_BUCKET}_o"]]
-    cond += [inner[k].eqNullSafe(offsets[f"__seq_k{i}"]) for i, k in enumerate(keys)]
-    joined = inner.join(offsets, on=cond, how="inner")
+    joined = inner.join(offsets, on=slice_cols, how="inner")
 
     out = joined.withColumn(position, (F.col(_OFF) + F.col(_N_IN)).cast("bigint"))
     for name, (fn, _) in running.items():
