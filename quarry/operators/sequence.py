@@ -24,6 +24,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.session import checkpoint_root
 
@@ -156,26 +157,29 @@ def frame_rows(
     ``struct(offset, value)`` for the frame rows that exist, where ``offset`` is
     the frame row's position minus the current row's. Each row is copied to the
     ``preceding + following + 1`` positions whose frames contain it and the copies
-    are grouped per (keys, position), so the work is spread evenly even when one
-    key holds most rows.
+    are grouped per (keys, position), at most ``preceding + following + 1``
+    entries each, so the work is spread evenly even when one key holds most
+    rows; the copy for the row's own frame carries the row, so no join is needed.
     """
     if preceding < 0 or following < 0:
         raise ValueError("frame bounds must be non-negative")
-    shifts = F.array(*[F.lit(j) for j in range(-following, preceding + 1)])
-    # a row at p belongs to the frames of rows p + j, where it sits at offset -j
-    copies = df.select(
-        *[F.col(k) for k in keys],
-        F.col(position).alias("__frame_src"),
-        value.alias("__frame_val"),
-        F.explode(shifts).alias("__frame_shift"),
-    ).select(
-        *keys,
-        (F.col("__frame_src") + F.col("__frame_shift")).alias("__frame_pos"),
-        F.struct((-F.col("__frame_shift")).alias("offset"), F.col("__frame_val").alias("value")).alias("__frame_item"),
+    key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    row = F.struct(*[F.col(c) for c in df.columns])
+    none_row = F.lit(None).cast(T.StructType([df.schema[c] for c in df.columns]))
+    # a row at p belongs to the frames of rows p + j, where it sits at offset -j;
+    # the copy for its own frame (j = 0) also carries the whole row
+    copies = F.array(
+        *[
+            F.struct(
+                (F.col(position) + F.lit(j)).alias("p"),
+                (row if j == 0 else none_row).alias("row"),
+                F.struct(F.lit(-j).alias("offset"), value.alias("value")).alias("item"),
+            )
+            for j in range(-following, preceding + 1)
+        ]
     )
-    frames = copies.groupBy(*keys, "__frame_pos").agg(
-        F.array_sort(F.collect_list("__frame_item")).alias("__frame")
+    spread = df.select(key.alias("__frame_key"), F.explode(copies).alias("e")).select("__frame_key", "e.*")
+    frames = spread.groupBy("__frame_key", "p").agg(
+        F.first("row", ignorenulls=True).alias("row"), F.array_sort(F.collect_list("item")).alias("__frame")
     )
-    cond = [df[position] == frames["__frame_pos"]]
-    cond += [df[k].eqNullSafe(frames[k]) for k in keys]
-    return df.join(frames, on=cond, how="inner").select(df["*"], frames["__frame"])
+    return frames.where(F.col("row").isNotNull()).select("row.*", "__frame")

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.operators.sequence import frame_rows, sequence_rows
 
@@ -100,7 +101,7 @@ def sliding_stats(
     n = F.size(nonnull).cast("bigint")
     total = F.aggregate(nonnull, F.lit(0.0).cast("double"), lambda acc, v: acc + v.cast("double"))
     return framed.select(
-        df["*"],
+        *df.columns,
         F.when(n > 0, total / n).alias(f"{prefix}_avg"),
         n.alias(f"{prefix}_count"),
         F.array_min(nonnull).alias(f"{prefix}_min"),
@@ -114,27 +115,39 @@ def first_last_rows(df: DataFrame, keys: Sequence[str], position: str, value: Co
     framed = frame_rows(df, keys, position, value, preceding=rows - 1)
     # the frame array is sorted by offset, earliest row first
     return framed.select(
-        df["*"],
+        *df.columns,
         F.get(F.col("__frame"), 0)["value"].alias("first_amt"),
         F.element_at(F.col("__frame"), -1)["value"].alias("last_amt"),
     )
 
 
 def lead_lag(df: DataFrame, keys: Sequence[str], position: str, value: Column, offset: int = 1) -> DataFrame:
-    """Value ``offset`` rows before (``prev``) and after (``next``) within the key; NULL at the edges."""
+    """Value ``offset`` rows before (``prev_amt``) and after (``next_amt``) within the key; NULL at the edges.
+
+    Every row goes out three times: itself at its own position, and its value
+    to the positions ``offset`` after and before it. One aggregate per (key,
+    position), never more than three entries, puts each row back together with
+    its neighbours: one shuffle, no join, and no key gathered in one task.
+    """
     if offset < 1:
         raise ValueError("offset must be at least 1")
-    copies = df.select(
-        *keys,
-        F.col(position).alias("__src"),
-        value.alias("__val"),
+    key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    pos, val = F.col(position), value
+    none_row = F.lit(None).cast(T.StructType([df.schema[c] for c in df.columns]))
+    none_val = F.lit(None).cast(df.select(value).schema[0].dataType)
+    entries = F.array(
+        F.struct(pos.alias("p"), F.struct(*df.columns).alias("row"), none_val.alias("prev"), none_val.alias("next")),
+        F.struct((pos + offset).alias("p"), none_row.alias("row"), val.alias("prev"), none_val.alias("next")),
+        F.struct((pos - offset).alias("p"), none_row.alias("row"), none_val.alias("prev"), val.alias("next")),
+    )
+    spread = df.select(key.alias("__nb_key"), F.explode(entries).alias("e")).select("__nb_key", "e.*")
+    # one entry per group carries the row and at most one each the neighbours; the rest are NULL
+    grouped = spread.groupBy("__nb_key", "p").agg(
+        F.first("row", ignorenulls=True).alias("row"),
+        F.first("prev", ignorenulls=True).alias("prev_amt"),
+        F.first("next", ignorenulls=True).alias("next_amt"),
     )
-    prev = copies.select(*keys, (F.col("__src") + offset).alias("__pos_p"), F.col("__val").alias("prev_amt"))
-    nxt = copies.select(*keys, (F.col("__src") - offset).alias("__pos_n"), F.col("__val").alias("next_amt"))
-    cond_p = [df[position] == prev["__pos_p"]] + [df[k].eqNullSafe(prev[k]) for k in keys]
-    out = df.join(prev, on=cond_p, how="left").select(df["*"], prev["prev_amt"])
-    cond_n = [out[position] == nxt["__pos_n"]] + [out[k].eqNullSafe(nxt[k]) for k in keys]
-    return out.join(nxt, on=cond_n, how="left").select(out["*"], nxt["next_amt"])
+    return grouped.where(F.col("row").isNotNull()).select("row.*", "prev_amt", "next_amt")
 
 
 def dense_rank_by(
