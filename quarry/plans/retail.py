@@ -35,8 +35,8 @@ DEFAULT_STOCK_CODE = "47566"
 # sales regions of three home and export countries
 COUNTRY_REGIONS = [("United Kingdom", "home"), ("Germany", "export"), ("France", "export")]
 
-# folds per invoice are split over this many slices, so no list holds a whole hot invoice
-FOLD_SLICES = 64
+# each quantity list folded per invoice holds at most this many lines
+FOLD_CHUNK_ROWS = 10_000
 
 
 def retail_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,15 +99,19 @@ def country_regions(lines: DataFrame) -> DataFrame:
     return joined.select("invoice_no", "stock_code", "quantity", "country", "region_country", "sales_region")
 
 
-def invoice_quantity_fold(lines: DataFrame, slices: int = FOLD_SLICES) -> DataFrame:
+def invoice_quantity_fold(lines: DataFrame, chunk_rows: int = FOLD_CHUNK_ROWS) -> DataFrame:
     """Per invoice, the line count and the left fold of addition over its quantities.
 
-    Addition is associative, so each invoice's lines are split into slices, each
-    slice's quantity list is folded, and the slice results are added up. A hot
-    invoice (or the NULL-invoice group) never becomes one list in one task.
+    Addition is associative, so each invoice's lines are cut into slices of at
+    most ``chunk_rows`` consecutive rows of one input task, each slice's quantity
+    list is folded, and the slice results are added up. A slice never spans two
+    tasks, so its list is complete after the map-side partial aggregate, and a
+    hot invoice (or the NULL-invoice group) never becomes one unbounded list.
     """
+    if chunk_rows < 1:
+        raise ValueError("chunk_rows must be at least 1")
     sliced = lines.select(
-        "invoice_no", "quantity", F.pmod(F.monotonically_increasing_id(), F.lit(slices)).alias("slice")
+        "invoice_no", "quantity", F.floor(F.monotonically_increasing_id() / F.lit(chunk_rows)).alias("slice")
     )
     partial = sliced.groupBy("invoice_no", "slice").agg(
         F.count(F.lit(1)).alias("n"),

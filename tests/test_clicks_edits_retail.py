@@ -129,3 +129,12 @@ def test_device_bucket_repeats_across_layouts(spark):
     )
     assert one.exceptAll(other).count() == 0 and other.exceptAll(one).count() == 0
     assert one.where("b < 0 OR b >= 100").count() == 0
+
+
+def test_quantity_fold_in_small_chunks_matches_brute_force(spark):
+    rows = [(7, q) for q in range(1, 40)] + [(None, 2), (None, None), (8, None), (9, -3), (9, 5)]
+    lines = spark.createDataFrame(rows, "invoice_no bigint, quantity int").repartition(3)
+    got = {r.invoice_no: (r.n_lines, r.total_quantity)
+           for r in retail.invoice_quantity_fold(lines, chunk_rows=4).collect()}
+    # NULL quantities are skipped; a group with none set folds to zero
+    assert got == {7: (39, sum(range(1, 40))), None: (2, 2), 8: (1, 0), 9: (2, 2)}
