@@ -10,21 +10,26 @@ from pyspark.sql import types as T
 
 
 def drop_nested_fields(df: DataFrame, spec: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Remove fields from struct columns, from a ``{column: [field, ...]}`` map.
+    """Remove fields from struct columns, or from the structs of array columns, by a ``{column: [field, ...]}`` map.
 
-    Names the struct lacks are ignored, a NULL struct stays NULL, and removing
-    every field of a struct is refused.
+    Names the struct lacks are ignored, a NULL struct or array stays NULL, and
+    removing every field of a struct is refused. Arrays are rewritten element
+    by element inside the row, with no explode and regroup.
     """
     replacements = {}
     for col_name, names in spec.items():
         dtype = df.schema[col_name].dataType
-        if not isinstance(dtype, T.StructType):
-            raise ValueError(f"column {col_name!r} is not a struct")
-        present = [f.name for f in dtype.fields]
+        in_array = isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType)
+        struct_type = dtype.elementType if in_array else dtype
+        if not isinstance(struct_type, T.StructType):
+            raise ValueError(f"column {col_name!r} is neither a struct nor an array of structs")
+        present = [f.name for f in struct_type.fields]
         drop = [n for n in names if n in present]
         if len(drop) == len(present):
             raise ValueError(f"removing {drop} would leave struct {col_name!r} without fields")
-        if drop:
+        if drop and in_array:
+            replacements[col_name] = F.transform(F.col(col_name), lambda item, d=tuple(drop): item.dropFields(*d))
+        elif drop:
             replacements[col_name] = F.col(col_name).dropFields(*drop)
     return df.withColumns(replacements) if replacements else df
 

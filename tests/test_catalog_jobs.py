@@ -120,3 +120,17 @@ def test_drop_nested_all_fields_refused(spark):
     df = spark.createDataFrame([(1, (1, 2))], "id int, s struct<a:int,b:int>")
     with pytest.raises(ValueError):
         drop_nested_fields(df, {"s": ["a", "b", "zz"]})
+
+
+def test_drop_nested_fields_inside_arrays(spark):
+    from quarry.functions.nested import drop_nested_fields
+
+    schema = "id int, s struct<a:int,b:int>, items array<struct<x:int,y:string>>"
+    df = spark.createDataFrame([(1, (1, 2), [(1, "p"), (2, None)]), (2, None, None), (3, (3, None), [])], schema)
+    out = drop_nested_fields(df, {"s": ["b", "zz"], "items": ["y"]})
+    assert out.schema["s"].dataType.simpleString() == "struct<a:int>"
+    assert out.schema["items"].dataType.simpleString() == "array<struct<x:int>>"
+    got = {r.id: (r.s, r["items"]) for r in out.collect()}
+    assert got[1][0].a == 1 and [i.x for i in got[1][1]] == [1, 2]
+    assert got[2] == (None, None)
+    assert got[3][1] == []
