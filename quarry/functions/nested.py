@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _without(names: Sequence[str]) -> Callable[[Column], Column]:
+    """A one-argument function that drops ``names`` from a struct, for ``transform``."""
+    fields = tuple(names)
+    return lambda item: item.dropFields(*fields)
+
+
 def drop_nested_fields(df: DataFrame, spec: Mapping[str, Sequence[str]]) -> DataFrame:
     """Remove fields from struct columns, or from the structs of array columns, by a ``{column: [field, ...]}`` map.
 
@@ -28,7 +34,7 @@ def drop_nested_fields(df: DataFrame, spec: Mapping[str, Sequence[str]]) -> Data
         if len(drop) == len(present):
             raise ValueError(f"removing {drop} would leave struct {col_name!r} without fields")
         if drop and in_array:
-            replacements[col_name] = F.transform(F.col(col_name), lambda item, d=tuple(drop): item.dropFields(*d))
+            replacements[col_name] = F.transform(F.col(col_name), _without(drop))
         elif drop:
             replacements[col_name] = F.col(col_name).dropFields(*drop)
     return df.withColumns(replacements) if replacements else df
