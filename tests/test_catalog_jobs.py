@@ -134,3 +134,26 @@ def test_drop_nested_fields_inside_arrays(spark):
     assert got[1][0].a == 1 and [i.x for i in got[1][1]] == [1, 2]
     assert got[2] == (None, None)
     assert got[3][1] == []
+
+
+def test_flatten_nested_expands_and_explodes(spark):
+    from quarry.functions.nested import flatten_nested
+
+    schema = "id int, doc struct<lang:string, geo:struct<city:string>, edits:array<struct<page:string, n:int>>>, tags array<string>"
+    rows = [
+        (1, ("en", ("Oslo",), [("A", 1), ("B", 2)]), ["x"]),
+        (2, ("de", None, []), None),
+        (3, None, None),
+    ]
+    df = spark.createDataFrame(rows, schema)
+    flat = flatten_nested(df, explode="doc.edits", position="edit_pos")
+    assert flat.columns == ["id", "doc_lang", "doc_geo_city", "tags", "edit_pos", "doc_edits_page", "doc_edits_n"]
+    got = sorted((tuple(r) for r in flat.collect()), key=repr)
+    assert got == sorted([
+        (1, "en", "Oslo", ["x"], 0, "A", 1),
+        (1, "en", "Oslo", ["x"], 1, "B", 2),
+        (2, "de", None, None, None, None, None),
+        (3, None, None, None, None, None, None),
+    ], key=repr)
+    with pytest.raises(ValueError):
+        flatten_nested(df, explode="doc.lang")
