@@ -97,13 +97,25 @@ def json_scan_multiline(
 
 
 def parse_json_array_rows(
-    df: DataFrame, col: str, element: T.StructType | str, keep: Sequence[str] = ()
+    df: DataFrame, col: str, element: T.StructType | str | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """JSON text holding one array of objects per row to one row per element.
 
-    Absent fields are NULL and an empty array gives no rows.
+    Absent fields are NULL and an empty array gives no rows. Without a declared
+    ``element`` type, the type is inferred from one non-NULL value of ``col``
+    (one row reaches the driver); declare it when values differ in their fields.
     """
-    elem = T.StructType.fromDDL(element) if isinstance(element, str) else element
+    if element is None:
+        sample = df.where(F.col(col).isNotNull()).select(col).limit(1).collect()
+        if not sample:
+            raise ValueError(f"column {col!r} has no value to infer the JSON type from")
+        inferred = df.sparkSession.range(1).select(F.schema_of_json(F.lit(sample[0][0]))).first()[0]
+        array_type = T.DataType.fromDDL(inferred)
+        if not isinstance(array_type, T.ArrayType) or not isinstance(array_type.elementType, T.StructType):
+            raise ValueError(f"column {col!r} does not hold arrays of objects: {inferred}")
+        elem = array_type.elementType
+    else:
+        elem = T.StructType.fromDDL(element) if isinstance(element, str) else element
     parsed = F.from_json(F.col(col), T.ArrayType(elem))
     return df.select(*keep, F.inline(parsed))
 

@@ -138,3 +138,14 @@ def test_quantity_fold_in_small_chunks_matches_brute_force(spark):
            for r in retail.invoice_quantity_fold(lines, chunk_rows=4).collect()}
     # NULL quantities are skipped; a group with none set folds to zero
     assert got == {7: (39, sum(range(1, 40))), None: (2, 2), 8: (1, 0), 9: (2, 2)}
+
+
+def test_json_array_rows_with_inferred_type(spark):
+    from quarry.sources.files import parse_json_array_rows
+
+    df = spark.createDataFrame([(1, '[{"a": 1, "b": "x"}, {"a": 2}]'), (2, None), (3, "[]")], "id int, j string")
+    out = parse_json_array_rows(df, "j", keep=["id"])
+    assert out.schema.simpleString() == "struct<id:int,a:bigint,b:string>"
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 1, "x"), (1, 2, None)]
+    with pytest.raises(ValueError):
+        parse_json_array_rows(spark.createDataFrame([(1, '{"a": 1}')], "id int, j string"), "j")
