@@ -213,6 +213,27 @@ def vacuum_candidates(
     return unused.where(F.col("modified") < F.lit(cutoff))
 
 
+def value_file_spread(table: DataFrame, column: str, value) -> DataFrame:
+    """How far one value of ``column`` is spread over a table's files, in one row.
+
+    ``files``: data files of the table. ``files_admitting``: files whose
+    minimum-to-maximum range of the column contains the value; these are the
+    files a lookup cannot skip by their statistics. ``files_holding``: files
+    with at least one matching row. ``rows``: the matching rows. One pass,
+    aggregated per file first, so only one row per file is shuffled.
+    """
+    per_file = table.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.min(column).alias("lo"), F.max(column).alias("hi"), F.count_if(F.col(column) == F.lit(value)).alias("hits")
+    )
+    v = F.lit(value)
+    return per_file.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if((F.col("lo") <= v) & (F.col("hi") >= v)).alias("files_admitting"),
+        F.count_if(F.col("hits") > 0).alias("files_holding"),
+        F.coalesce(F.sum("hits"), F.lit(0)).cast("bigint").alias("rows"),
+    )
+
+
 # --- rewrites ---------------------------------------------------------------
 
 

@@ -97,6 +97,31 @@ def stream_daily_distinct(spark: SparkSession, src: str, sink: str, checkpoint:
     return spark.read.parquet(sink).select("event_date", F.col("events").cast("bigint"))
 
 
+# upper bounds, in seconds, of the lateness bands of ``lateness_bands``, in order
+LATENESS_BANDS = [(3600, "within an hour"), (86400, "within a day")]
+
+
+def lateness_bands(events: DataFrame) -> DataFrame:
+    """Delivered rows and distinct events per (UTC event date, lateness band).
+
+    Lateness is the whole seconds from the event's time to its arrival. Bands:
+    ``early`` (arrived before its own time: a device clock ahead), ``within an
+    hour``, ``within a day`` and ``later``; a NULL time has no date and no band.
+    ``max_lateness_s`` is the largest lateness in the group. The table shows how
+    long a stream must wait before it may treat a day's counts as final.
+    """
+    lateness = F.unix_seconds(F.col("ingest_time")) - F.col("time")
+    band = F.when(F.col("time").isNull(), F.lit(None).cast("string")).when(lateness < 0, F.lit("early"))
+    for bound, label in LATENESS_BANDS:
+        band = band.when(lateness < bound, F.lit(label))
+    band = band.otherwise(F.lit("later"))
+    return events.groupBy(epoch_to_utc_date("time").alias("event_date"), band.alias("lateness")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("event_id").cast("bigint").alias("events"),
+        F.max(lateness).alias("max_lateness_s"),
+    )
+
+
 # --- named queries ---------------------------------------------------------
 
 
@@ -108,6 +133,10 @@ def device_events_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
     return dedupe(device_events(spark, base_dir))
 
 
+def device_events_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lateness_bands(device_events(spark, base_dir))
+
+
 def device_events_epoch_format(spark: SparkSession, base_dir: str, unit: str = "s") -> DataFrame:
     return epoch_texts(device_events(spark, base_dir), unit)
 
@@ -132,3 +161,12 @@ SELECT event_id, time, strftime(ts, '%Y-%m-%d %H:%M:%S') AS ts_text, strftime(ts
        strftime(ts, '%m-%d-%Y') AS us_short, CAST(ts AS DATE) AS event_date
 FROM (SELECT *, to_timestamp(time) AT TIME ZONE 'UTC' AS ts FROM device_events)
 """
+
+LATENESS_SQL = """
+SELECT CAST(to_timestamp(time) AT TIME ZONE 'UTC' AS DATE) AS event_date,
+       CASE WHEN time IS NULL THEN NULL WHEN lat < 0 THEN 'early' WHEN lat < 3600 THEN 'within an hour'
+            WHEN lat < 86400 THEN 'within a day' ELSE 'later' END AS lateness,
+       COUNT(*) AS rows, COUNT(DISTINCT event_id) AS events, MAX(lat) AS max_lateness_s
+FROM (SELECT *, CAST(floor(epoch_us(ingest_time) / 1000000) AS BIGINT) - time AS lat FROM device_events)
+GROUP BY ALL
+"""

@@ -28,6 +28,7 @@ from quarry.operators.maintenance import (
     merge_upsert,
     register_partitioned_table,
     vacuum_candidates,
+    value_file_spread,
 )
 from quarry.plans.retail import DEFAULT_STOCK_CODE, RETAIL_COLUMNS, RETAIL_DDL, stock_lookup
 from quarry.session import load_table, scratch_dir
@@ -170,6 +171,24 @@ def cluster_and_lookup(
     return stock_lookup(clustered, code)
 
 
+def lookup_file_spread(
+    spark: SparkSession, src: str, dest: str, table: str, code: str = DEFAULT_STOCK_CODE
+) -> DataFrame:
+    """Files a stock-code lookup must read, before and after clustering by stock code.
+
+    Measures the table at ``src``, clusters it into ``dest`` (registered as
+    ``table``) and measures again: one row per layout, as in
+    :func:`quarry.operators.maintenance.value_file_spread`.
+    """
+    before = value_file_spread(spark.read.parquet(src), "stock_code", code)
+    cluster_files(spark, src, dest, PARTITION_COLS, "stock_code")
+    clustered = register_partitioned_table(spark, table, dest, retail_schema(), PARTITION_COLS)
+    after = value_file_spread(clustered, "stock_code", code)
+    return before.select(F.lit("before clustering").alias("layout"), "*").unionByName(
+        after.select(F.lit("after clustering").alias("layout"), "*")
+    )
+
+
 def vacuum_report(
     spark: SparkSession, root: str, table: str, retain: dt.timedelta = dt.timedelta(days=7),
     now: dt.datetime | None = None,

@@ -36,6 +36,7 @@ CASES = [
     (device_events.device_events_daily_counts, device_events.DAILY_COUNTS_SQL),
     (device_events.device_events_dedupe, device_events.DEDUPE_SQL),
     (device_events.device_events_epoch_format, device_events.EPOCH_FORMAT_SQL),
+    (device_events.device_events_lateness, device_events.LATENESS_SQL),
 ]
 
 
