@@ -21,6 +21,7 @@ from quarry.operators.maintenance import (
     check_unique_source_matches,
     cluster_files,
     compact_files,
+    file_listing,
     file_stats,
     history,
     live_files,
@@ -197,6 +198,38 @@ def vacuum_report(
     return vacuum_candidates(spark, root, live_files(spark.table(table)), retain, now)
 
 
+def clean_up_file_counts(
+    spark: SparkSession, root: str, old: str, new: str, table: str,
+    retain: dt.timedelta = dt.timedelta(days=7), now: dt.datetime | None = None,
+) -> DataFrame:
+    """Files and bytes at each step of compaction and clean-up under the table folder ``root``.
+
+    One row per step: the superseded version at ``old``, the compacted version
+    at ``new``, the files the registered ``table`` reads now, and the files a
+    clean-up would remove (unused and older than ``retain``). Every count is a
+    distributed listing aggregated on the cluster.
+    """
+    def totals(step: str, files: DataFrame) -> DataFrame:
+        return files.agg(
+            F.lit(step).alias("step"),
+            F.count(F.lit(1)).alias("files"),
+            F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+        )
+
+    live = live_files(spark.table(table))
+    listed = file_listing(spark, root)
+    steps = [
+        totals("before compaction", file_listing(spark, old)),
+        totals("after compaction", file_listing(spark, new)),
+        totals("read by the table", listed.join(live, on="path", how="left_semi")),
+        totals("clean-up candidates", vacuum_candidates(spark, root, live, retain, now)),
+    ]
+    out = steps[0]
+    for step in steps[1:]:
+        out = out.unionByName(step)
+    return out
+
+
 # --- named queries over a folder of tables ---------------------------------
 
 
