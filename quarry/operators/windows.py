@@ -189,5 +189,13 @@ def first_last_by_peers(
     )
     firsts = df.groupBy(*keys).agg(F.min(first_key)["v"].alias("first_amt"))
     lasts = df.groupBy(*keys, order_col).agg(F.max(value_col).alias("last_amt"))
-    out = _join_back(df, firsts, list(keys), ["first_amt"])
-    return _join_back(out, lasts, [*keys, order_col], ["last_amt"])
+    if not keys:
+        # one first value for the whole table: a one-row table, joined on a constant
+        one = F.lit(0)
+        with_first = _join_back(df.withColumn("__one", one), firsts.withColumn("__one", one), ["__one"], ["first_amt"])
+        return _join_back(with_first, lasts, [order_col], ["last_amt"]).drop("__one")
+    # both tables are small next to the input: pair them first, then join the input once
+    both = lasts.join(firsts, on=[lasts[k].eqNullSafe(firsts[k]) for k in keys], how="inner").select(
+        *[lasts[k] for k in keys], lasts[order_col], "first_amt", "last_amt"
+    )
+    return _join_back(df, both, [*keys, order_col], ["first_amt", "last_amt"])

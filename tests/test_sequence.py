@@ -84,3 +84,29 @@ def test_frame_rows_gather_the_rows_before(spark):
     assert got[(1, 1)] == [(0, 1.0)]
     assert got[(1, 5)] == [(-2, 3.0), (-1, 4.0), (0, 5.0)]
     assert got[(None, 1)] == [(0, 9.0)]
+
+
+@pytest.mark.parametrize("keys", [["k"], []])
+def test_first_last_by_peers_matches_brute_force(spark, keys):
+    from quarry.operators.windows import first_last_by_peers
+
+    rows = _rows()
+    df = spark.createDataFrame(rows, "k int, d int, a double").repartition(5)
+    got = sorted((tuple(r) for r in first_last_by_peers(df, keys, "d", "a").collect()), key=repr)
+
+    def group(r):
+        return r[0] if keys else None
+
+    def order(r):
+        return ((r[1] is not None, r[1] or 0), (r[2] is not None, r[2] or 0.0))
+
+    first = {}
+    for r in sorted(rows, key=order):
+        first.setdefault(group(r), r[2])
+    last = {}
+    for r in rows:
+        g = (group(r), r[1])
+        if r[2] is not None and (last.get(g) is None or r[2] > last[g]):
+            last[g] = r[2]
+    exp = sorted(((*r, first[group(r)], last.get((group(r), r[1]))) for r in rows), key=repr)
+    assert got == exp
