@@ -37,6 +37,11 @@ _KEY = "__seq_key"
 _RUNNING_FUNCS = ("sum", "count", "min", "max")
 
 
+def quoted(name: str) -> Column:
+    """A column by its exact name, even one holding dots, spaces or brackets."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _bucket_count(df: DataFrame, num_buckets: int | None) -> int:
     if num_buckets:
         return int(num_buckets)
@@ -81,7 +86,7 @@ def sequence_rows(
     for name, (_, expr) in running.items():
         tagged = tagged.withColumn(value_cols[name], expr)
 
-    key_sort = [F.col(k).asc_nulls_first() for k in keys]
+    key_sort = [quoted(k).asc_nulls_first() for k in keys]
     bucketed = tagged.repartitionByRange(n, *key_sort, *order, F.col(_TAG)).withColumn(
         _BUCKET, F.spark_partition_id()
     )
@@ -96,7 +101,7 @@ def sequence_rows(
     # the same (bucket, key) columns, and the large side keeps the partitioning
     # its window gave it instead of being shuffled again for the join.
     if keys:
-        bucketed = bucketed.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
+        bucketed = bucketed.withColumn(_KEY, F.struct(*[quoted(k) for k in keys]))
     slice_cols = [_BUCKET, _KEY] if keys else [_BUCKET]
 
     w_in = (
@@ -137,7 +142,7 @@ def sequence_rows(
         else:
             val = F.greatest(cur, prev)
         out = out.withColumn(name, val)
-    return out.select(*df.columns, position, *running.keys())
+    return out.select(*[quoted(c) for c in df.columns], position, *running.keys())
 
 
 def frame_rows(
@@ -163,15 +168,15 @@ def frame_rows(
     """
     if preceding < 0 or following < 0:
         raise ValueError("frame bounds must be non-negative")
-    key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    row = F.struct(*[F.col(c) for c in df.columns])
+    key = F.struct(*[quoted(k) for k in keys]) if keys else F.lit(0)
+    row = F.struct(*[quoted(c) for c in df.columns])
     none_row = F.lit(None).cast(T.StructType([df.schema[c] for c in df.columns]))
     # a row at p belongs to the frames of rows p + j, where it sits at offset -j;
     # the copy for its own frame (j = 0) also carries the whole row
     copies = F.array(
         *[
             F.struct(
-                (F.col(position) + F.lit(j)).alias("p"),
+                (quoted(position) + F.lit(j)).alias("p"),
                 (row if j == 0 else none_row).alias("row"),
                 F.struct(F.lit(-j).alias("offset"), value.alias("value")).alias("item"),
             )

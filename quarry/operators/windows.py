@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.sequence import frame_rows, sequence_rows
+from quarry.operators.sequence import frame_rows, quoted, sequence_rows
 
 _PARTIAL = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
 # how the running value combines the per-peer partials
@@ -29,6 +29,11 @@ def _order_spec(col: str, ascending: bool, nulls_first: bool) -> Column:
     return c.desc_nulls_first() if nulls_first else c.desc_nulls_last()
 
 
+def _whole_row(df: DataFrame) -> Column:
+    """Every column of ``df`` in one struct, names quoted so dots and spaces survive."""
+    return F.struct(*[quoted(c) for c in df.columns])
+
+
 def _join_back(df: DataFrame, table: DataFrame, on: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Join ``table`` (one row per ``on`` values) to ``df``, matching NULLs, adding ``keep``."""
     renamed = table.select(*[F.col(c).alias(f"__jb_{i}") for i, c in enumerate(on)], *keep)
@@ -101,7 +106,7 @@ def sliding_stats(
     n = F.size(nonnull).cast("bigint")
     total = F.aggregate(nonnull, F.lit(0.0).cast("double"), lambda acc, v: acc + v.cast("double"))
     return framed.select(
-        *df.columns,
+        *[quoted(c) for c in df.columns],
         F.when(n > 0, total / n).alias(f"{prefix}_avg"),
         n.alias(f"{prefix}_count"),
         F.array_min(nonnull).alias(f"{prefix}_min"),
@@ -115,7 +120,7 @@ def first_last_rows(df: DataFrame, keys: Sequence[str], position: str, value: Co
     framed = frame_rows(df, keys, position, value, preceding=rows - 1)
     # the frame array is sorted by offset, earliest row first
     return framed.select(
-        *df.columns,
+        *[quoted(c) for c in df.columns],
         F.get(F.col("__frame"), 0)["value"].alias("first_amt"),
         F.element_at(F.col("__frame"), -1)["value"].alias("last_amt"),
     )
@@ -131,12 +136,12 @@ def lead_lag(df: DataFrame, keys: Sequence[str], position: str, value: Column, o
     """
     if offset < 1:
         raise ValueError("offset must be at least 1")
-    key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    pos, val = F.col(position), value
+    key = F.struct(*[quoted(k) for k in keys]) if keys else F.lit(0)
+    pos, val = quoted(position), value
     none_row = F.lit(None).cast(T.StructType([df.schema[c] for c in df.columns]))
     none_val = F.lit(None).cast(df.select(value).schema[0].dataType)
     entries = F.array(
-        F.struct(pos.alias("p"), F.struct(*df.columns).alias("row"), none_val.alias("prev"), none_val.alias("next")),
+        F.struct(pos.alias("p"), _whole_row(df).alias("row"), none_val.alias("prev"), none_val.alias("next")),
         F.struct((pos + offset).alias("p"), none_row.alias("row"), val.alias("prev"), none_val.alias("next")),
         F.struct((pos - offset).alias("p"), none_row.alias("row"), none_val.alias("prev"), val.alias("next")),
     )

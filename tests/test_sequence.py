@@ -110,3 +110,17 @@ def test_first_last_by_peers_matches_brute_force(spark, keys):
             last[g] = r[2]
     exp = sorted(((*r, first[group(r)], last.get((group(r), r[1]))) for r in rows), key=repr)
     assert got == exp
+
+
+def test_neighbours_and_frames_keep_awkward_column_names(spark):
+    from quarry.operators.windows import lead_lag, sliding_stats
+
+    df = spark.createDataFrame([(1, 1, 10.0, "x"), (1, 2, None, "y"), (1, 3, 30.0, "z")],
+                               "`acct.id` int, pos bigint, `amount usd` double, `note [1]` string")
+    keys = ["acct.id"]
+    nb = lead_lag(df, keys, "pos", F.col("`amount usd`"))
+    assert nb.columns == [*df.columns, "prev_amt", "next_amt"]
+    got = {r["pos"]: (r["prev_amt"], r["next_amt"], r["note [1]"]) for r in nb.collect()}
+    assert got == {1: (None, None, "x"), 2: (10.0, 30.0, "y"), 3: (None, None, "z")}
+    sl = sliding_stats(df, keys, "pos", F.col("`amount usd`"), rows=3)
+    assert {r["pos"]: r["sliding_sum"] for r in sl.collect()} == {1: 10.0, 2: 10.0, 3: 40.0}
