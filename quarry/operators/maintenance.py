@@ -266,8 +266,8 @@ def compact_files(
     for c in partition_cols:
         m = data[c].eqNullSafe(sized[f"__p_{c}"])
         cond = m if cond is None else cond & m
-    # one row per partition folder: a bounded, broadcast table
-    with_slots = data.join(F.broadcast(sized), on=cond, how="inner")
+    # one row per partition folder; adaptive execution broadcasts it when its measured size is small
+    with_slots = data.join(sized, on=cond, how="inner")
     slot = F.pmod(F.xxhash64(*[F.col(c) for c in data.columns], F.monotonically_increasing_id()), F.col("__slots"))
     spread = with_slots.withColumn("__slot", slot).repartition(*[F.col(c) for c in partition_cols], F.col("__slot"))
     spread.select(*data.columns).write.mode("errorifexists").partitionBy(*partition_cols).parquet(dest)

@@ -183,6 +183,7 @@ def partition_row_counts(df: DataFrame, partitions: int) -> DataFrame:
     spark = df.sparkSession
     counts = df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("rows"))
     ids = spark.range(partitions).select(F.col("id").cast("int").alias("partition_id"))
+    # at most ``partitions`` rows: one per partition id
     return ids.join(F.broadcast(counts), on="partition_id", how="left").select(
         "partition_id", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
     )
