@@ -27,30 +27,41 @@ def csv_scan_header(spark: SparkSession, path: str, sep: str = ",") -> DataFrame
     return spark.read.option("sep", sep).option("header", True).csv(path)
 
 
-def csv_scan_infer(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Header names and types inferred by a pass over the data."""
+def csv_scan_infer(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = True) -> DataFrame:
+    """Header names and types inferred by a pass over the data.
+
+    ``multi_line`` allows line breaks inside quoted fields; each file is then
+    read whole by one task, so parallelism comes from the number of files. Pass
+    ``False`` for one very large file whose fields hold no line breaks.
+    """
     return (
         spark.read.option("sep", sep)
         .option("header", True)
         .option("inferSchema", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .csv(path)
     )
 
 
 def csv_scan_schema(
-    spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",", header: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str,
+    sep: str = ",",
+    header: bool = True,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Declared types bound by position; the header line, if any, is skipped. Starts no job.
 
-    Blanks around values are kept as they are.
+    Blanks around values are kept as they are. ``multi_line`` is as in
+    :func:`csv_scan_infer`.
     """
     return (
         spark.read.schema(schema)
         .option("sep", sep)
         .option("header", header)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
