@@ -186,14 +186,12 @@ def first_last_by_peers(
     this row's order value is the largest value there, or NULL if all are NULL.
     Both come from partial aggregates, so no group is sorted in one task.
     """
+    order, value = quoted(order_col), quoted(value_col)
     first_key = F.struct(
-        F.col(order_col).isNotNull().alias("o_set"),
-        F.col(order_col).alias("o"),
-        F.col(value_col).isNotNull().alias("v_set"),
-        F.col(value_col).alias("v"),
+        order.isNotNull().alias("o_set"), order.alias("o"), value.isNotNull().alias("v_set"), value.alias("v")
     )
     firsts = df.groupBy(*keys).agg(F.min(first_key)["v"].alias("first_amt"))
-    lasts = df.groupBy(*keys, order_col).agg(F.max(value_col).alias("last_amt"))
+    lasts = df.groupBy(*keys, order_col).agg(F.max(value).alias("last_amt"))
     if not keys:
         # one first value for the whole table: a one-row table, joined on a constant
         one = F.lit(0)
