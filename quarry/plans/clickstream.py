@@ -69,14 +69,17 @@ def top_targets(clicks: DataFrame, k: int = 10) -> DataFrame:
 
 
 def clickstream_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and clicks per link type."""
     return type_counts(clickstream(spark, base_dir))
 
 
 def clickstream_top_targets(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k most clicked target pages, each with its strongest referrer."""
     return top_targets(clickstream(spark, base_dir), k)
 
 
 def clickstream_contract_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clickstream checked against its column contract: presence, position, type, NOT NULL breaks."""
     return check_contract(clickstream(spark, base_dir), CLICKSTREAM_CONTRACT)
 
 

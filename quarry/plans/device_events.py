@@ -126,18 +126,22 @@ def lateness_bands(events: DataFrame) -> DataFrame:
 
 
 def device_events_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered rows and distinct events per event date and action."""
     return daily_counts(device_events(spark, base_dir))
 
 
 def device_events_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Device events with redelivered copies removed."""
     return dedupe(device_events(spark, base_dir))
 
 
 def device_events_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and distinct events per event date and lateness band, to size stream watermarks."""
     return lateness_bands(device_events(spark, base_dir))
 
 
 def device_events_epoch_format(spark: SparkSession, base_dir: str, unit: str = "s") -> DataFrame:
+    """Event epoch times as text in three patterns and as a date, with an explicit unit."""
     return epoch_texts(device_events(spark, base_dir), unit)
 
 

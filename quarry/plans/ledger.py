@@ -140,46 +140,57 @@ def parsed_dates(raw: DataFrame) -> DataFrame:
 
 
 def ledger_running_total(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running balance of each account in date order; entries of one date share their total."""
     return running_total(ledger(spark, base_dir))
 
 
 def ledger_running_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running mean, count, minimum, maximum and sum of each account's amounts in date order."""
     return running_stats(ledger(spark, base_dir))
 
 
 def ledger_sliding_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statistics over each entry and the two before it in its account, with the entry's position."""
     return sliding(ledger(spark, base_dir))
 
 
 def ledger_row_number(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Position of each entry within its account, by date then amount."""
     return row_numbers(ledger(spark, base_dir)).select(ACCOUNT, "row_num", "tran_date", "tran_amt")
 
 
 def ledger_lead_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Previous and next amount of each entry within its account."""
     return neighbours(ledger(spark, base_dir))
 
 
 def ledger_first_last_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last amount among each entry and the three before it in its account."""
     return first_last_of_rows(ledger(spark, base_dir))
 
 
 def ledger_first_last_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First amount of each account, and last amount among the entries of each entry's date."""
     return first_last_range(ledger(spark, base_dir))
 
 
 def ledger_dense_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dense rank of each amount within its account, largest first, NULLs last."""
     return amount_rank(ledger(spark, base_dir))
 
 
 def ledger_global_running_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running total over the whole ledger in one order (date, account, amount), one total per row."""
     return global_running_rows(ledger(spark, base_dir))
 
 
 def ledger_global_running_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running total over the whole ledger by date; all entries of one date share it."""
     return global_running_range(ledger(spark, base_dir))
 
 
 def ledger_parse_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger date text read by ISO rule, by pattern or as a bare year, with its UTC midnight."""
     return parsed_dates(load_table(spark, base_dir, "account_txns"))
 
 

@@ -32,6 +32,7 @@ def save_then_drop(
 
 
 def namespace_tables(spark: SparkSession, base_dir: str, free_form: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """A namespace from a free-form name, three tables saved there, two dropped by list, the rest listed."""
     tables = {name: load_table(spark, base_dir, name) for name in ("products", "order_headers", "ratings")}
     return save_then_drop(spark, free_form, tables, ["order_headers", "ratings"])
 

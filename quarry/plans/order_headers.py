@@ -62,6 +62,7 @@ def top_k_subtotal(orders: DataFrame, k: int = 5) -> DataFrame:
 
 
 def order_udfs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-order helper values as built-in expressions: a pair mean, a plain account number and an integer quotient."""
     return helper_columns(order_headers(spark, base_dir))
 
 
@@ -79,14 +80,17 @@ def order_udf_sql(spark: SparkSession, base_dir: str, view: str = "order_headers
 
 
 def order_tax_freight_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summary statistics of tax and freight over all orders, in one row."""
     return tax_freight_stats(order_headers(spark, base_dir))
 
 
 def order_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NULL count of every order-header column, in one row."""
     return null_counts(order_headers(spark, base_dir))
 
 
 def order_top_k(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The k orders with the largest subtotal, ties by order id."""
     return top_k_subtotal(order_headers(spark, base_dir), k)
 
 
@@ -96,6 +100,7 @@ def orders_parquet_declared(spark: SparkSession, base_dir: str, ddl: str = ORDER
 
 
 def order_fingerprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count and an order-independent fingerprint of chosen order columns."""
     return table_fingerprint(order_headers(spark, base_dir), FINGERPRINT_COLUMNS)
 
 

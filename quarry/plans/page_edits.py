@@ -117,6 +117,7 @@ def read_edition_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def page_edits_geo_select(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channel, page and location fields of the edits that carry a geolocated city."""
     edits = page_edits(spark, base_dir)
     return edits.where(F.col("geocoding.city").isNotNull()).select(
         "edit_id", "channel", "page", "geocoding.city", "geocoding.latitude", "geocoding.longitude"
@@ -124,30 +125,36 @@ def page_edits_geo_select(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def page_edits_drop_nested_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Edits with chosen fields removed from their nested geolocation."""
     edits = page_edits(spark, base_dir).select("edit_id", "page", "geocoding")
     return drop_nested_fields(edits, DROPPED_GEO_FIELDS)
 
 
 def page_edits_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Edits with their nested geolocation flattened into top-level columns."""
     edits = page_edits(spark, base_dir).select("edit_id", "page", "user", "delta", "geocoding")
     return flatten_struct(edits, "geocoding", "geo_")
 
 
 def page_edits_timestamp_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each edit's timestamp text, in either of its two forms, parsed to an instant and an hour."""
     ts = edit_time()
     hour = F.floor(F.pmod(epoch_seconds(ts), F.lit(86400)) / 3600).cast("int")
     return page_edits(spark, base_dir).select("edit_id", "timestamp", ts.alias("edit_ts"), hour.alias("edit_hour"))
 
 
 def page_edits_language_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per language edition: edits by kind of editor, bytes added and removed, distinct pages."""
     return language_stats(page_edits(spark, base_dir))
 
 
 def page_edits_top_pages(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The k most edited pages of each language edition."""
     return top_pages(page_edits(spark, base_dir), k)
 
 
 def page_edits_to_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each edit row, nested fields included, as one JSON text."""
     edits = page_edits(spark, base_dir)
     return rows_to_json(edits, "body", keep=["edit_id"])
 

@@ -65,10 +65,12 @@ def clean_people(p: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
 
 
 def people_top_first_name(spark: SparkSession, base_dir: str, k: int = 1) -> DataFrame:
+    """The k most common first names among people, with their counts."""
     return top_first_names(people(spark, base_dir), k)
 
 
 def people_age(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
+    """Each person's birth date and age in whole years at ``as_of``."""
     birth = birth_date()
     return people(spark, base_dir).select(
         "imdb_name_id", birth.alias("birth_date"), age_years(birth, as_of).alias("age_years")
@@ -76,10 +78,12 @@ def people_age(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_O
 
 
 def people_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All people sorted by name, then id, numbered from 1, in that order."""
     return sorted_people(people(spark, base_dir))
 
 
 def people_clean(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """People cleaned for reporting: run stamp, height in feet, age, no biography, title-cased names, sorted."""
     return clean_people(people(spark, base_dir), as_of)
 
 

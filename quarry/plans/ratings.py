@@ -31,6 +31,7 @@ def histogram_scores(r: DataFrame) -> DataFrame:
 
 
 def ratings_summary(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Rating rows stamped with the run time, with the mean of the ten vote-count columns and its whole part."""
     mean = row_mean(VOTE_COLUMNS)
     return ratings(spark, base_dir).select(
         "imdb_title_id",
@@ -41,14 +42,17 @@ def ratings_summary(spark: SparkSession, base_dir: str, as_of: dt.datetime | Non
 
 
 def ratings_row_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median of the ten vote-count columns of each rating row, NULLs skipped."""
     return ratings(spark, base_dir).select("imdb_title_id", row_median(VOTE_COLUMNS).alias("votes_row_median"))
 
 
 def ratings_histogram_mean_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and median score of each title from its per-score vote counts."""
     return histogram_scores(ratings(spark, base_dir))
 
 
 def ratings_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each title's histogram mean and median lie from its published weighted average."""
     r = ratings(spark, base_dir)
     return r.select(
         "imdb_title_id",
@@ -59,6 +63,7 @@ def ratings_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ratings_gender_compare(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average rating by women against that by men over all titles, and which is higher."""
     r = ratings(spark, base_dir)
     avgs = r.agg(
         F.avg("females_allages_avg_vote").alias("female_avg"), F.avg("males_allages_avg_vote").alias("male_avg")
@@ -73,6 +78,7 @@ def ratings_gender_compare(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ratings_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rating rows whose title is missing from the films table."""
     films = load_table(spark, base_dir, "films")
     return anti_join(ratings(spark, base_dir), films, "imdb_title_id").select(
         "imdb_title_id", "weighted_average_vote", "total_votes"

@@ -165,10 +165,12 @@ def parse_invoice_lines(invoices: DataFrame) -> DataFrame:
 
 
 def retail_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of retail lines."""
     return retail_lines(spark, base_dir).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def retail_limit_rows(spark: SparkSession, base_dir: str, n: int = 1000) -> DataFrame:
+    """Any n retail lines, with no order promised."""
     return retail_lines(spark, base_dir).limit(n)
 
 
@@ -190,43 +192,53 @@ def partition_row_counts(df: DataFrame, partitions: int) -> DataFrame:
 
 
 def retail_partition_row_counts(spark: SparkSession, base_dir: str, partitions: int = 16) -> DataFrame:
+    """Rows per partition after hashing lines on stock code, empty partitions included, to show skew."""
     by_code = retail_lines(spark, base_dir).repartition(partitions, "stock_code")
     return partition_row_counts(by_code, partitions)
 
 
 def retail_line_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retail lines with a line total and a renamed invoice column, the description dropped."""
     return line_totals(retail_lines(spark, base_dir))
 
 
 def retail_cast_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retail lines with prices truncated to whole numbers and quantity and customer as text."""
     return cast_prices(retail_lines(spark, base_dir))
 
 
 def retail_invoice_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each line's invoice time parsed, with epoch seconds and calendar parts."""
     return invoice_dates(retail_lines(spark, base_dir))
 
 
 def retail_time_zones(spark: SparkSession, base_dir: str, zone: str = "America/Los_Angeles") -> DataFrame:
+    """Invoice times converted between a named zone and UTC in both directions."""
     return time_zones(retail_lines(spark, base_dir), zone)
 
 
 def retail_country_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retail lines joined to a small literal table of sales regions, broadcast after a size check."""
     return country_regions(retail_lines(spark, base_dir))
 
 
 def retail_invoice_quantity_fold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per invoice, its line count and the fold of its quantities into a total."""
     return invoice_quantity_fold(retail_lines(spark, base_dir))
 
 
 def retail_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines and revenue per country and day, with each country's running revenue."""
     return daily_revenue(retail_lines(spark, base_dir))
 
 
 def retail_stock_lookup(spark: SparkSession, base_dir: str, code: str = DEFAULT_STOCK_CODE) -> DataFrame:
+    """Every line of one stock code; the filter reaches the Parquet scan."""
     return stock_lookup(retail_lines(spark, base_dir), code)
 
 
 def retail_sql_view(spark: SparkSession, base_dir: str, view: str = "retail_lines_view") -> DataFrame:
+    """Retail lines named as a session view and queried in SQL per country."""
     sql = f"""
         SELECT country, COUNT(*) AS lines, CAST(SUM(quantity) AS BIGINT) AS total_quantity,
                SUM(quantity * unit_price) AS revenue
@@ -244,12 +256,14 @@ def retail_formula_columns(spark: SparkSession, lines: DataFrame, formula_file:
 def retail_parquet_roundtrip(
     spark: SparkSession, base_dir: str, dest: str | None = None, codec: str = "snappy"
 ) -> DataFrame:
+    """Retail lines written as compressed Parquet and read back unchanged."""
     return parquet_roundtrip(retail_lines(spark, base_dir), dest or scratch_dir(spark, "retail-parquet"), codec)
 
 
 def retail_orc_lookup(
     spark: SparkSession, base_dir: str, code: str = DEFAULT_STOCK_CODE, dest: str | None = None
 ) -> DataFrame:
+    """Retail lines stored as ORC with a bloom filter on stock code, then one code looked up."""
     path = dest or scratch_dir(spark, "retail-orc")
     orc_sink_with_bloom(retail_lines(spark, base_dir), path, ["stock_code"])
     return orc_lookup(spark, path, "stock_code", code)

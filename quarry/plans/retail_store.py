@@ -234,6 +234,7 @@ def clean_up_file_counts(
 
 
 def retail_upsert(spark: SparkSession, base_dir: str, table: str = "retail_lines_merged") -> DataFrame:
+    """Retail lines merged with the change batch on (invoice, stock code), stored by country and registered."""
     target = load_table(spark, base_dir, "retail_lines")
     source = load_table(spark, base_dir, "retail_changes")
     dest = f"{scratch_dir(spark, 'retail-merged')}/lines"
@@ -241,6 +242,7 @@ def retail_upsert(spark: SparkSession, base_dir: str, table: str = "retail_lines
 
 
 def customer_counts_build(spark: SparkSession, base_dir: str, table: str = "customer_counts") -> DataFrame:
+    """Lines per (customer, country), stored by country and registered."""
     counts = customer_counts(load_table(spark, base_dir, "retail_lines"))
     return store_counts(spark, counts, f"{scratch_dir(spark, 'customer-counts')}/v0", table)
 
