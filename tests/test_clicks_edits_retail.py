@@ -150,3 +150,21 @@ def test_json_array_rows_with_inferred_type(spark):
     assert sorted(tuple(r) for r in out.collect()) == [(1, 1, "x"), (1, 2, None)]
     with pytest.raises(ValueError):
         parse_json_array_rows(spark.createDataFrame([(1, '{"a": 1}')], "id int, j string"), "j")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [retail.retail_time_zones, retail.retail_invoice_dates, retail.retail_daily_revenue,
+     device_events.device_events_epoch_format, page_edits.page_edits_timestamp_parse],
+    ids=lambda f: f.__name__,
+)
+def test_results_do_not_depend_on_the_session_time_zone(spark, job):
+    base = data_dir("sf0.001")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = [tuple(r) for r in job(spark, base).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    plain = [tuple(r) for r in job(spark, base).collect()]
+    assert sorted(shifted, key=repr) == sorted(plain, key=repr)
