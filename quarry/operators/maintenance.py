@@ -62,15 +62,27 @@ def refuse_nested_destination(src: str, dest: str) -> None:
 # --- merges ----------------------------------------------------------------
 
 
-def check_unique_source_matches(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
-    """Fail when one target key matches two or more source rows (NULL keys never match)."""
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    repeated = source.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    clash = repeated.join(target.select(*keys), on=list(keys), how="left_semi").limit(1).collect()
-    if clash:
-        raise ValueError(f"a target key matches {clash[0]['n']} source rows: {[clash[0][k] for k in keys]}")
+def _merge_key(keys: Sequence[str]) -> Column:
+    """The merge keys as one struct. Struct equality counts NULL fields as equal, so joins on
+    it are NULL-safe; rows with a NULL key are filtered out first where NULLs must not match."""
+    return F.struct(*[F.col(f"`{k}`") for k in keys])
+
+
+def check_unique_source_matches(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = False
+) -> None:
+    """Fail when one target key matches two or more source rows.
+
+    NULL keys never match unless ``null_safe``. The repeated source keys are
+    found first; when there are none, adaptive execution skips reading the target.
+    """
+    src = source if null_safe else source.where(_keys_set(keys))
+    repeated = src.groupBy(_merge_key(keys).alias("__mk")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    candidates = target if null_safe else target.where(_keys_set(keys))
+    clash = repeated.join(candidates.select(_merge_key(keys).alias("__mk")), on="__mk", how="left_semi")
+    found = clash.limit(1).collect()
+    if found:
+        raise ValueError(f"a target key matches {found[0]['n']} source rows: {list(found[0]['__mk'])}")
 
 
 def _keys_set(keys: Sequence[str]) -> Column:
@@ -86,14 +98,19 @@ MERGE_COPY_CHUNK = 100_000
 
 
 def merge_upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], copy_chunk: int = MERGE_COPY_CHUNK
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    copy_chunk: int = MERGE_COPY_CHUNK,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys`` with SQL MERGE semantics.
 
     A target row whose key equals a source row's key is replaced by that whole
     source row (so repeated target keys each get a copy); a source row that
-    matches nothing is inserted; other target rows stay. NULL keys never match.
-    Adds a boolean ``__from_source`` column that marks replaced and inserted rows.
+    matches nothing is inserted; other target rows stay. NULL keys never match,
+    unless ``null_safe``, where NULL equals NULL. Adds a boolean
+    ``__from_source`` column that marks replaced and inserted rows.
 
     Built so that no key gathers its rows in one task:
 
@@ -108,42 +125,53 @@ def merge_upsert(
     if copy_chunk < 1:
         raise ValueError("copy_chunk must be at least 1")
     cols = target.columns
-    t_keyed, s_keyed = target.where(_keys_set(keys)), source.where(_keys_set(keys))
-    t_null = target.where(~_keys_set(keys)).select(*cols, F.lit(False).alias("__from_source"))
-    s_null = source.where(~_keys_set(keys)).select(*cols, F.lit(True).alias("__from_source"))
-
-    source_keys = s_keyed.select(*keys).distinct().withColumn("__hit", F.lit(True))
-    marked = t_keyed.join(source_keys, on=list(keys), how="left")
+    key = _merge_key(keys)
+    if null_safe:
+        t_keyed, s_keyed, bypass = target, source, []
+    else:
+        t_keyed, s_keyed = target.where(_keys_set(keys)), source.where(_keys_set(keys))
+        bypass = [
+            target.where(~_keys_set(keys)).select(*cols, F.lit(False).alias("__from_source")),
+            source.where(~_keys_set(keys)).select(*cols, F.lit(True).alias("__from_source")),
+        ]
+
+    source_keys = s_keyed.select(key.alias("__mk")).distinct().withColumn("__hit", F.lit(True))
+    marked = t_keyed.withColumn("__mk", key).join(source_keys, on="__mk", how="left")
     kept = marked.where(F.col("__hit").isNull()).select(*cols, F.lit(False).alias("__from_source"))
-    per_key = marked.where(F.col("__hit")).groupBy(*keys).agg(F.count(F.lit(1)).alias("__matches"))
+    per_key = marked.where(F.col("__hit")).groupBy("__mk").agg(F.count(F.lit(1)).alias("__matches"))
 
     copies = F.greatest(F.coalesce(F.col("__matches"), F.lit(0)), F.lit(1))
-    counted = s_keyed.join(per_key, on=list(keys), how="left").withColumn("__copies", copies)
+    counted = s_keyed.withColumn("__mk", key).join(per_key, on="__mk", how="left").withColumn("__copies", copies)
     chunk = F.lit(copy_chunk)
     chunked = counted.withColumn(
         "__chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("__copies") - 1) / chunk)))
     )
-    spread = chunked.repartition(*[F.col(k) for k in keys], F.col("__chunk"))
+    spread = chunked.repartition(F.col("__mk"), F.col("__chunk"))
     in_chunk = F.least(chunk, F.col("__copies") - F.col("__chunk") * chunk)
     replaced = spread.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("bigint"), in_chunk))).select(
         *cols, F.lit(True).alias("__from_source")
     )
-    return kept.unionByName(replaced).unionByName(t_null).unionByName(s_null)
+    out = kept.unionByName(replaced)
+    for part in bypass:
+        out = out.unionByName(part)
+    return out
 
 
 def merge_accumulate(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], measures: Sequence[str]
+    target: DataFrame, source: DataFrame, keys: Sequence[str], measures: Sequence[str], null_safe: bool = False
 ) -> DataFrame:
     """Fold ``source`` into ``target``: a matched key adds the measures, a new key is inserted.
 
-    NULL keys never match, so a key with a NULL can appear from both sides.
-    Not idempotent: folding the same batch twice counts it twice.
+    NULL keys never match unless ``null_safe``, so a key with a NULL can appear
+    from both sides. Both inputs are meant to be aggregates with one row per
+    key, so the full outer join meets no repeated key. Not idempotent: folding
+    the same batch twice counts it twice.
     """
     t = target.select(*[F.col(c).alias(f"__t_{c}") for c in target.columns], F.lit(True).alias("__t"))
     s = source.select(*[F.col(c).alias(f"__s_{c}") for c in source.columns], F.lit(True).alias("__s"))
     cond = None
     for k in keys:
-        c = t[f"__t_{k}"] == s[f"__s_{k}"]
+        c = t[f"__t_{k}"].eqNullSafe(s[f"__s_{k}"]) if null_safe else t[f"__t_{k}"] == s[f"__s_{k}"]
         cond = c if cond is None else cond & c
     joined = t.join(s, on=cond, how="full_outer")
     has_target = F.col("__t").isNotNull()

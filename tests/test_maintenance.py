@@ -32,11 +32,11 @@ SOURCE = [
 ]
 
 
-def brute_upsert(target, source):
+def brute_upsert(target, source, null_safe=False):
     """SQL MERGE by hand: replace every matched target row, insert unmatched source rows."""
 
     def key(r):
-        return (r[0], r[1]) if r[0] is not None and r[1] is not None else None
+        return (r[0], r[1]) if null_safe or (r[0] is not None and r[1] is not None) else None
 
     src_by_key = {key(s): s for s in source if key(s) is not None}
     out = []
@@ -59,6 +59,19 @@ def test_upsert_matches_brute_force(spark, chunk):
     assert Counter(tuple(r) for r in got.collect()) == brute_upsert(TARGET, SOURCE)
 
 
+def test_null_safe_upsert_matches_null_keys(spark):
+    source = [s for s in SOURCE if s[:2] != (5, "e")] + [(None, None, 410)]
+    target = spark.createDataFrame(TARGET, SCHEMA)
+    got = merge_upsert(target, spark.createDataFrame(source, SCHEMA), ["k1", "k2"], copy_chunk=2, null_safe=True)
+    expected = brute_upsert(TARGET, source, null_safe=True)
+    assert Counter(tuple(r) for r in got.collect()) == expected
+    # the NULL-keyed target rows were replaced by the NULL-keyed source rows
+    assert expected[(None, "a", 400, True)] == 1 and expected[(None, None, 410, True)] == 1
+    with pytest.raises(ValueError):
+        check_unique_source_matches(target, spark.createDataFrame(source + [(None, None, 411)], SCHEMA),
+                                    ["k1", "k2"], null_safe=True)
+
+
 def test_upsert_empty_sides(spark):
     target = spark.createDataFrame(TARGET, SCHEMA)
     empty = spark.createDataFrame([], SCHEMA)
@@ -89,3 +102,12 @@ def test_accumulate_matches_brute_force(spark):
     expected = Counter([(1, "UK", 5), (2, "UK", 1), (None, "UK", 5), (3, None, 2), (4, "FR", 1), (None, "UK", 7),
                         (3, None, 1)])
     assert Counter(tuple(r) for r in got.collect()) == expected
+
+
+def test_null_safe_accumulate_folds_null_keys(spark):
+    schema = "c bigint, country string, n bigint"
+    base = [(1, "UK", 3), (None, "UK", 5)]
+    batch = [(None, "UK", 7), (2, None, 1)]
+    got = merge_accumulate(spark.createDataFrame(base, schema), spark.createDataFrame(batch, schema),
+                           ["c", "country"], ["n"], null_safe=True)
+    assert Counter(tuple(r) for r in got.collect()) == Counter([(1, "UK", 3), (None, "UK", 12), (2, None, 1)])
