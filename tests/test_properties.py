@@ -66,3 +66,39 @@ def test_upsert_matches_brute_force(spark, target, source, chunk):
         spark.createDataFrame(t_rows, schema), spark.createDataFrame(unique_source, schema), ["k1", "k2"], copy_chunk=chunk
     )
     assert Counter(tuple(r) for r in got.collect()) == brute_upsert(t_rows, unique_source)
+
+
+def _neighbours_brute(rows, offset):
+    """Per key, rows numbered by (day NULLs first, amount NULLs first): the amounts ``offset`` before and after."""
+    by_key = {}
+    for r in _brute(rows):
+        by_key.setdefault(r[0], []).append(r)
+    out = []
+    for items in by_key.values():
+        items.sort(key=lambda r: r[3])
+        for i, r in enumerate(items):
+            prev = items[i - offset][2] if i - offset >= 0 else None
+            nxt = items[i + offset][2] if i + offset < len(items) else None
+            window = [x[2] for x in items[max(0, i - 2): i + 1] if x[2] is not None]
+            out.append((r[0], r[3], r[2], prev, nxt, sum(window) if window else None, len(window)))
+    return sorted(out, key=repr)
+
+
+@SETTINGS
+@given(rows=ledger_rows, offset=st.integers(1, 3), buckets=st.integers(1, 6))
+def test_neighbours_and_sliding_match_brute_force(spark, rows, offset, buckets):
+    from quarry.operators.windows import lead_lag, positions, sliding_stats
+
+    df = spark.createDataFrame(rows, "k int, d int, a double").repartition(3)
+    numbered = positions(df, ["k"], [F.col("d").asc_nulls_first(), F.col("a").asc_nulls_first()],
+                         name="pos", num_buckets=buckets)
+    nb = lead_lag(numbered, ["k"], "pos", F.col("a"), offset=offset)
+    sl = sliding_stats(numbered, ["k"], "pos", F.col("a"), rows=3)
+    got_nb = {(r.k, r.pos): (r.a, r.prev_amt, r.next_amt) for r in nb.collect()}
+    got_sl = {(r.k, r.pos): (r.sliding_sum, r.sliding_count) for r in sl.collect()}
+    exp = _neighbours_brute(rows, offset)
+    assert len(got_nb) == len(got_sl) == len(exp) == len(rows)
+    for k, pos, a, prev, nxt, total, count in exp:
+        assert got_nb[(k, pos)] == (a, prev, nxt)
+        s, c = got_sl[(k, pos)]
+        assert c == count and ((s is None and total is None) or abs(s - total) < 1e-9)
