@@ -124,3 +124,20 @@ def test_neighbours_and_frames_keep_awkward_column_names(spark):
     assert got == {1: (None, None, "x"), 2: (10.0, 30.0, "y"), 3: (None, None, "z")}
     sl = sliding_stats(df, keys, "pos", F.col("`amount usd`"), rows=3)
     assert {r["pos"]: r["sliding_sum"] for r in sl.collect()} == {1: 10.0, 2: 10.0, 3: 40.0}
+
+
+def test_window_operators_accept_empty_input(spark):
+    from quarry.operators.windows import dense_rank_by, first_last_by_peers, lead_lag, positions, running_by_peers
+
+    empty = spark.createDataFrame([], "k int, d int, a double")
+    numbered = positions(empty, ["k"], [F.col("d").asc()], name="p")
+    outs = [
+        numbered,
+        positions(empty, [], [F.col("d").asc()], name="p"),
+        running_by_peers(empty, ["k"], "d", F.col("a"), {"s": "sum"}),
+        dense_rank_by(empty, ["k"], "a"),
+        first_last_by_peers(empty, ["k"], "d", "a"),
+        lead_lag(numbered, ["k"], "p", F.col("a")),
+        frame_rows(numbered, ["k"], "p", F.col("a"), preceding=2),
+    ]
+    assert [o.count() for o in outs] == [0] * len(outs)
