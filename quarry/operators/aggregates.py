@@ -11,15 +11,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.columns import quoted, quoted_name
+
 
 def group_count(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
     """Rows per distinct key combination; NULL is a group of its own."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return df.groupBy(*[quoted(k) for k in keys]).agg(F.count(F.lit(1)).alias(name))
 
 
 def null_counts(df: DataFrame) -> DataFrame:
     """One row: per column, the number of rows where it is NULL (NaN is not NULL)."""
-    return df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).cast("bigint").alias(c) for c in df.columns])
+    return df.agg(*[F.count_if(quoted(c).isNull()).cast("bigint").alias(c) for c in df.columns])
 
 
 def pearson(a: Column, b: Column) -> Column:
@@ -43,6 +45,6 @@ def group_agg_map(
     names = dict(names or {})
     aggs = []
     for col, fn in spec.items():
-        expr = F.expr(f"{fn}(`{col}`)")
+        expr = F.expr(f"{fn}({quoted_name(col)})")
         aggs.append(expr.alias(names.get(col, f"{fn}_{col}")))
-    return df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*[quoted(k) for k in keys]).agg(*aggs)

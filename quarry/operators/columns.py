@@ -5,10 +5,20 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def quoted_name(name: str) -> str:
+    """A column name in back quotes, so dots, spaces and brackets are part of the name, not a path."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quoted(name: str) -> Column:
+    """A column by its exact name, even one holding dots, spaces or brackets."""
+    return F.col(quoted_name(name))
+
+
 def title_case_name(name: str) -> str:
     """``date_of_birth`` -> ``Date Of Birth``: underscores to spaces, each word capitalised."""
     return " ".join(word.capitalize() for word in name.replace("_", " ").lower().split(" "))
@@ -27,7 +37,7 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
     Fractions are dropped toward zero when a number becomes a whole number.
     """
-    return df.withColumns({name: F.col(name).try_cast(t) for name, t in types.items()})
+    return df.withColumns({name: quoted(name).try_cast(t) for name, t in types.items()})
 
 
 def fill_nulls(df: DataFrame, value, subset: Sequence[str] | None = None) -> DataFrame:
@@ -36,18 +46,18 @@ def fill_nulls(df: DataFrame, value, subset: Sequence[str] | None = None) -> Dat
     A text constant fills only text columns and a number only numeric ones.
     """
     if isinstance(value, Mapping):
-        return df.na.fill(dict(value))
-    return df.na.fill(value, subset=list(subset) if subset else None)
+        return df.na.fill({quoted_name(c): v for c, v in value.items()})
+    return df.na.fill(value, subset=[quoted_name(c) for c in subset] if subset else None)
 
 
 def replace_values(df: DataFrame, mapping: Mapping, subset: Sequence[str]) -> DataFrame:
     """Substitute whole values in the chosen columns; others and NULLs stay."""
-    return df.na.replace(dict(mapping), subset=list(subset))
+    return df.na.replace(dict(mapping), subset=[quoted_name(c) for c in subset])
 
 
 def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Keep rows whose chosen columns (default: all) are all set and not NaN."""
-    return df.na.drop(how="any", subset=list(subset) if subset else None)
+    return df.na.drop(how="any", subset=[quoted_name(c) for c in subset] if subset else None)
 
 
 def read_formulas(spark: SparkSession, path: str) -> list[tuple[str, str]]:

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.columns import quoted
 from quarry.session import checkpoint_root
 
 _TAG = "__seq_tag"
@@ -37,11 +38,6 @@ _KEY = "__seq_key"
 _RUNNING_FUNCS = ("sum", "count", "min", "max")
 
 
-def quoted(name: str) -> Column:
-    """A column by its exact name, even one holding dots, spaces or brackets."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _bucket_count(df: DataFrame, num_buckets: int | None) -> int:
     if num_buckets:
         return int(num_buckets)

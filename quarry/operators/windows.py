@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.sequence import frame_rows, quoted, sequence_rows
+from quarry.operators.columns import quoted
+from quarry.operators.sequence import frame_rows, sequence_rows
 
 _PARTIAL = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
 # how the running value combines the per-peer partials
