@@ -58,16 +58,19 @@ def run_complete_to_table(aggregated: DataFrame, sink: str, checkpoint: str, nam
     query.awaitTermination()
 
 
-def run_append_to_files(stream: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet") -> None:
-    """Append a stream to a file sink, exactly once, over everything available now."""
-    query = (
-        stream.writeStream.format(fmt)
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+def run_append_to_files(
+    stream: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet", partition_by: Sequence[str] = ()
+) -> None:
+    """Append a stream to a file sink, exactly once, over everything available now.
+
+    The sink's own log makes each micro-batch's files visible at once or not at
+    all; ``partition_by`` writes a folder per value, so one query can fill
+    several outputs from a single read of its input.
+    """
+    writer = stream.writeStream.format(fmt).option("path", sink).option("checkpointLocation", checkpoint)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    query = writer.outputMode("append").trigger(availableNow=True).start()
     query.awaitTermination()
 
 
