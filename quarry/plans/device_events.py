@@ -85,14 +85,21 @@ def ingest_events(
     return stored.select("event_id", "time", "action", "ingest_time", "event_date", "device_id")
 
 
-def stream_daily_distinct(spark: SparkSession, src: str, sink: str, checkpoint: str) -> DataFrame:
+def stream_daily_distinct(
+    spark: SparkSession, src: str, sink: str, checkpoint: str, max_copy_delay: str | None = None
+) -> DataFrame:
     """Stream stored event files (one file per micro-batch) into running distinct counts per UTC date.
 
     Late events count toward their own date and copies count once. The complete
     counts are kept at ``sink``; a restart from ``checkpoint`` reads only new files.
+    ``max_copy_delay`` (such as ``"2 days"``) bounds the de-duplication state by
+    the ingest time, for feeds whose copies are known to arrive within it.
     """
     events = stream_files(spark, src, DEVICE_EVENT_DDL, fmt="parquet", files_per_batch=1)
-    counts = distinct_counts(events, F.col("event_id"), {"event_date": epoch_to_utc_date("time")}, "events")
+    counts = distinct_counts(
+        events, F.col("event_id"), {"event_date": epoch_to_utc_date("time")}, "events",
+        arrival=F.col("ingest_time"), max_copy_delay=max_copy_delay,
+    )
     run_complete_to_table(counts, sink, checkpoint)
     return spark.read.parquet(sink).select("event_date", F.col("events").cast("bigint"))
 

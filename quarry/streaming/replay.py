@@ -5,11 +5,12 @@ micro-batch. Progress (which files were read) and operator state live in the
 checkpoint folder, so a stopped job restarts where it left off and never reads
 a file twice.
 
-Running distinct counts keep every key ever seen in the de-duplication state,
-because a copy may arrive at any time: no watermark can bound it. On a
-cluster, give such jobs the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) so the state lives on
-local disk rather than in executor memory.
+Running distinct counts keep every key ever seen in the de-duplication state
+by default, because a copy may arrive at any time. On a cluster, give such
+jobs the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``)
+so the state lives on local disk rather than in executor memory; where copies
+are known to arrive within a bounded delay, a watermark on the arrival time
+bounds the state instead.
 """
 
 from __future__ import annotations
@@ -31,13 +32,32 @@ def stream_files(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).format(fmt).load(path)
 
 
-def distinct_counts(stream: DataFrame, key: Column, groups: dict[str, Column], name: str) -> DataFrame:
-    """Running count of distinct ``key`` values per group; a repeated key counts once, however late.
+def distinct_counts(
+    stream: DataFrame,
+    key: Column,
+    groups: dict[str, Column],
+    name: str,
+    arrival: Column | None = None,
+    max_copy_delay: str | None = None,
+) -> DataFrame:
+    """Running count of distinct ``key`` values per group; a repeated key counts once.
 
     The groups must be functions of the key (copies of a key fall in one group).
+    By default every key ever seen stays in the de-duplication state, so a copy
+    counts once however late it comes. When copies are known to arrive within
+    ``max_copy_delay`` (such as ``"2 days"``) of the first delivery, pass it with
+    the ``arrival`` time column: the state then keeps each key only that long.
+    ``arrival`` must be the time the store received the row, growing with the
+    stream: rows more than the delay behind the newest arrival are dropped.
     """
-    keyed = stream.select(key.alias("__key"), *[c.alias(n) for n, c in groups.items()])
-    unique = keyed.dropDuplicates(["__key"])
+    cols = [key.alias("__key"), *[c.alias(n) for n, c in groups.items()]]
+    if max_copy_delay is None:
+        unique = stream.select(*cols).dropDuplicates(["__key"])
+    else:
+        if arrival is None:
+            raise ValueError("max_copy_delay needs the arrival time column")
+        keyed = stream.select(*cols, arrival.alias("__arrival")).withWatermark("__arrival", max_copy_delay)
+        unique = keyed.dropDuplicatesWithinWatermark(["__key"])
     return unique.groupBy(*groups).agg(F.count(F.lit(1)).alias(name))
 
 
