@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from quarry.operators.columns import quoted
 from quarry.operators.sequence import frame_rows, sequence_rows
+from quarry.session import checkpoint_root
 
 _PARTIAL = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
 # how the running value combines the per-peer partials
@@ -37,9 +38,10 @@ def _whole_row(df: DataFrame) -> Column:
 
 def _join_back(df: DataFrame, table: DataFrame, on: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Join ``table`` (one row per ``on`` values) to ``df``, matching NULLs, adding ``keep``."""
-    renamed = table.select(*[F.col(c).alias(f"__jb_{i}") for i, c in enumerate(on)], *keep)
-    cond = [df[c].eqNullSafe(renamed[f"__jb_{i}"]) for i, c in enumerate(on)]
-    return df.join(renamed, on=cond, how="inner").select(df["*"], *[renamed[c] for c in keep])
+    renamed = table.select(*[quoted(c).alias(f"__jb_{i}") for i, c in enumerate(on)], *[quoted(c) for c in keep])
+    cond = [quoted(c).eqNullSafe(F.col(f"__jb_{i}")) for i, c in enumerate(on)]
+    # every output name is unique, so columns are picked by name on both sides
+    return df.join(renamed, on=cond, how="inner").select(*[quoted(c) for c in df.columns], *[quoted(c) for c in keep])
 
 
 def running_by_peers(
@@ -188,18 +190,26 @@ def first_last_by_peers(
     Both come from partial aggregates, so no group is sorted in one task.
     """
     order, value = quoted(order_col), quoted(value_col)
-    first_key = F.struct(
-        order.isNotNull().alias("o_set"), order.alias("o"), value.isNotNull().alias("v_set"), value.alias("v")
+    # one row per (key, order value): the peers' last value and their first, NULL first
+    per_peer = df.groupBy(*keys, order_col).agg(
+        F.max(value).alias("last_amt"),
+        F.min(F.struct(value.isNotNull().alias("v_set"), value.alias("v"))).alias("__peer_first"),
     )
-    firsts = df.groupBy(*keys).agg(F.min(first_key)["v"].alias("first_amt"))
-    lasts = df.groupBy(*keys, order_col).agg(F.max(value).alias("last_amt"))
-    if not keys:
+    # both results come from this table; checkpointing it once means the input is read
+    # twice (here and in the join back), not once more for each result
+    checkpoint_root(df.sparkSession)
+    per_peer = per_peer.checkpoint(eager=True)
+    # the key's first row lies in its earliest peer group, NULL order values first
+    first_key = F.struct(order.isNotNull().alias("o_set"), order.alias("o"), F.col("__peer_first").alias("p"))
+    renamed = [quoted(k).alias(f"__fk_{i}") for i, k in enumerate(keys)] or [F.lit(0).alias("__fk_0")]
+    firsts = per_peer.groupBy(*renamed).agg(F.min(first_key)["p"]["v"].alias("first_amt"))
+    if keys:
+        cond = [quoted(k).eqNullSafe(F.col(f"__fk_{i}")) for i, k in enumerate(keys)]
+    else:
         # one first value for the whole table: a one-row table, joined on a constant
-        one = F.lit(0)
-        with_first = _join_back(df.withColumn("__one", one), firsts.withColumn("__one", one), ["__one"], ["first_amt"])
-        return _join_back(with_first, lasts, [order_col], ["last_amt"]).drop("__one")
-    # both tables are small next to the input: pair them first, then join the input once
-    both = lasts.join(firsts, on=[lasts[k].eqNullSafe(firsts[k]) for k in keys], how="inner").select(
-        *[lasts[k] for k in keys], lasts[order_col], "first_amt", "last_amt"
+        per_peer = per_peer.withColumn("__one", F.lit(0))
+        cond = [F.col("__one") == F.col("__fk_0")]
+    both = per_peer.join(firsts, on=cond, how="inner").select(
+        *[quoted(k) for k in keys], order, "first_amt", "last_amt"
     )
     return _join_back(df, both, [*keys, order_col], ["first_amt", "last_amt"])
