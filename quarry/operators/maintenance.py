@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.columns import quoted
 from quarry.sources.catalog import qualified, quote_ident
 from quarry.sources.files import partitioned_sink
 
@@ -157,6 +158,110 @@ def merge_upsert(
     return out
 
 
+def touched_partition_values(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], partition_cols: Sequence[str]
+) -> list[tuple]:
+    """Partition values a merge of ``source`` into ``target`` changes.
+
+    Those of the source rows, and those of target rows whose key a source row
+    matches (a replaced row may move to another partition). Found with a
+    narrow join on the keys; one row per partition reaches the driver.
+    """
+    key = _merge_key(keys)
+    source_keys = source.where(_keys_set(keys)).select(key.alias("__mk")).distinct()
+    matched = (
+        target.where(_keys_set(keys))
+        .select(key.alias("__mk"), *[quoted(c) for c in partition_cols])
+        .join(source_keys, on="__mk", how="left_semi")
+        .select(*[quoted(c) for c in partition_cols])
+    )
+    values = source.select(*[quoted(c) for c in partition_cols]).unionByName(matched).distinct()
+    return [tuple(r) for r in values.collect()]
+
+
+def in_partitions(partition_cols: Sequence[str], values: Sequence[tuple]) -> Column:
+    """True for rows whose partition values are one of ``values``, NULL matching NULL; never NULL.
+
+    It refers only to partition columns, so a scan reads just those folders.
+    """
+    if len(partition_cols) == 1:
+        col = quoted(partition_cols[0])
+        present = [v[0] for v in values if v[0] is not None]
+        cond = F.coalesce(col.isin(present), F.lit(False)) if present else F.lit(False)
+        return cond | col.isNull() if any(v[0] is None for v in values) else cond
+    cond = F.lit(False)
+    for vals in values:
+        row = F.lit(True)
+        for c, v in zip(partition_cols, vals):
+            row = row & quoted(c).eqNullSafe(F.lit(v))
+        cond = cond | row
+    return cond
+
+
+def _sql_literal(value) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    if isinstance(value, dt.date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    raise ValueError(f"no SQL literal for partition value {value!r}")
+
+
+def partition_folders(table: DataFrame, partition_cols: Sequence[str]) -> list[tuple]:
+    """``(partition values..., folder)`` for every partition a table reads; one row per partition."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    folder = F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
+    return [tuple(r) for r in table.select(*[quoted(c) for c in partition_cols], folder).distinct().collect()]
+
+
+def attach_partitions(spark: SparkSession, name: str, partition_cols: Sequence[str], folders: Sequence[tuple]) -> None:
+    """Point partitions of the registered table ``name`` at existing folders, given as ``(values..., folder)``."""
+    specs = []
+    for entry in folders:
+        *vals, folder = entry
+        spec = ", ".join(f"{quote_ident(c)}={_sql_literal(v)}" for c, v in zip(partition_cols, vals))
+        specs.append(f"PARTITION ({spec}) LOCATION {_sql_literal(folder)}")
+    if specs:
+        spark.sql(f"ALTER TABLE {qualified(None, name)} ADD IF NOT EXISTS " + " ".join(specs))
+    spark.catalog.refreshTable(name)
+
+
+def merge_touched_partitions(
+    spark: SparkSession,
+    table: str,
+    source: DataFrame,
+    keys: Sequence[str],
+    partition_cols: Sequence[str],
+    dest: str,
+    new_table: str,
+    schema: T.StructType,
+) -> DataFrame:
+    """MERGE ``source`` into the partitioned table ``table``, rewriting only the partitions it touches.
+
+    The result equals :func:`merge_upsert` over the whole table. Rows of the
+    touched partitions are read (the other folders are pruned from the scan),
+    merged and written to the new folder ``dest``. ``new_table`` is registered
+    there, and its other partitions point at their existing folders, so a small
+    change batch rewrites a small part of a large table. Fails before writing
+    when a target key matches several source rows.
+    """
+    target = spark.table(table).select(*schema.names)
+    check_unique_source_matches(target, source, keys)
+    touched = touched_partition_values(target, source, keys, partition_cols)
+    inside = in_partitions(partition_cols, touched)
+    merged = merge_upsert(target.where(inside), source.select(*schema.names), keys).select(*schema.names)
+    partitioned_sink(merged, dest, partition_cols)
+    kept = partition_folders(target.where(~inside), partition_cols)
+    register_partitioned_table(spark, new_table, dest, schema, partition_cols)
+    attach_partitions(spark, new_table, partition_cols, kept)
+    return spark.table(new_table).select(*schema.names)
+
+
 def merge_accumulate(
     target: DataFrame, source: DataFrame, keys: Sequence[str], measures: Sequence[str], null_safe: bool = False
 ) -> DataFrame:

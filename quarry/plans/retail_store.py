@@ -26,6 +26,7 @@ from quarry.operators.maintenance import (
     history,
     live_files,
     merge_accumulate,
+    merge_touched_partitions,
     merge_upsert,
     register_partitioned_table,
     vacuum_candidates,
@@ -117,6 +118,18 @@ def upsert(
     return register_partitioned_table(spark, table, dest, retail_schema(), PARTITION_COLS)
 
 
+def upsert_touched(spark: SparkSession, table: str, source: DataFrame, dest: str, new_table: str) -> DataFrame:
+    """Merge ``source`` into the stored table ``table`` on (invoice_no, stock_code), rewriting only touched countries.
+
+    Same rows as :func:`upsert`; the countries the batch does not touch keep
+    their folders, and only the touched ones are written to ``dest``.
+    """
+    batch = source.select(*RETAIL_COLUMNS)
+    return merge_touched_partitions(
+        spark, table, batch, MERGE_KEYS, PARTITION_COLS, dest, new_table, retail_schema()
+    )
+
+
 def customer_counts(lines: DataFrame) -> DataFrame:
     """Lines (not distinct invoices) per (customer, country); NULLs form groups."""
     return lines.groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("total_orders"))

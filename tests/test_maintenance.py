@@ -111,3 +111,21 @@ def test_null_safe_accumulate_folds_null_keys(spark):
     got = merge_accumulate(spark.createDataFrame(base, schema), spark.createDataFrame(batch, schema),
                            ["c", "country"], ["n"], null_safe=True)
     assert Counter(tuple(r) for r in got.collect()) == Counter([(1, "UK", 3), (None, "UK", 12), (2, None, 1)])
+
+
+def test_touched_partitions_and_filter(spark):
+    from quarry.operators.maintenance import in_partitions, touched_partition_values
+
+    schema = "k1 int, k2 string, v int, part string"
+    target = spark.createDataFrame(
+        [(1, "a", 1, "p1"), (2, "b", 2, "p2"), (3, "c", 3, None), (4, "d", 4, "p4"), (None, "a", 5, "p5")], schema
+    )
+    # (3, "c") matches a row of the NULL partition and moves to p3; (9, "z") is new in p1; NULL keys match nothing
+    source = spark.createDataFrame([(3, "c", 30, "p3"), (9, "z", 90, "p1"), (None, "a", 50, "p6")], schema)
+    touched = set(touched_partition_values(target, source, ["k1", "k2"], ["part"]))
+    assert touched == {("p3",), ("p1",), ("p6",), (None,)}
+    inside = in_partitions(["part"], sorted(touched, key=repr))
+    assert sorted(r.v for r in target.where(inside).collect()) == [1, 3]
+    assert sorted(r.v for r in target.where(~inside).collect()) == [2, 4, 5]
+    two = in_partitions(["k2", "part"], [("a", "p1"), ("c", None)])
+    assert sorted(r.v for r in target.where(two).collect()) == [1, 3]
