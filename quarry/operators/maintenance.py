@@ -213,7 +213,11 @@ def _sql_literal(value) -> str:
 
 
 def partition_folders(table: DataFrame, partition_cols: Sequence[str]) -> list[tuple]:
-    """``(partition values..., folder)`` for every partition a table reads; one row per partition."""
+    """``(partition values..., folder)`` for every partition a table reads; one row per partition.
+
+    Only partition values and file metadata are selected, so no data page is
+    decoded: the scan costs about as much as listing the files.
+    """
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     folder = F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
     return [tuple(r) for r in table.select(*[quoted(c) for c in partition_cols], folder).distinct().collect()]
