@@ -10,6 +10,7 @@ only after the write has finished.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -53,9 +54,18 @@ def check_same_schema(expected: T.StructType, batch: DataFrame) -> None:
         raise ValueError(f"batch schema {got} does not match the table schema {want}")
 
 
+def _comparable_path(path: str) -> str:
+    """A folder path without a local-file scheme and with one trailing slash, for prefix tests."""
+    for scheme in ("file://", "file:"):
+        if path.startswith(scheme):
+            path = path[len(scheme):]
+            break
+    return "/" + path.strip("/") + "/" if not re.match(r"^[a-zA-Z][a-zA-Z0-9+.-]*://", path) else path.rstrip("/") + "/"
+
+
 def refuse_nested_destination(src: str, dest: str) -> None:
     """A rewrite may not write into (or over) its own source folder."""
-    s, d = src.rstrip("/") + "/", dest.rstrip("/") + "/"
+    s, d = _comparable_path(src), _comparable_path(dest)
     if d.startswith(s) or s.startswith(d):
         raise ValueError(f"destination {dest!r} overlaps the source {src!r}")
 
@@ -374,6 +384,24 @@ def value_file_spread(table: DataFrame, column: str, value) -> DataFrame:
 # --- rewrites ---------------------------------------------------------------
 
 
+def read_rewrite_source(spark: SparkSession, src: str, dest: str, partition_cols: Sequence[str]) -> DataFrame:
+    """The rows a rewrite reads: ``src`` is a Parquet folder or the name of a registered table.
+
+    A registered table may keep partitions in several folders (after a
+    partition-aware merge); it is read through the catalog, and ``dest`` may
+    overlap none of its folders.
+    """
+    if "/" not in src and spark.catalog.tableExists(src):
+        data = spark.table(src)
+        location = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(None, src)}").where("col_name = 'Location'").first()
+        folders = [folder for *_, folder in partition_folders(data, partition_cols)]
+        for folder in folders + ([location["data_type"]] if location else []):
+            refuse_nested_destination(folder, dest)
+        return data
+    refuse_nested_destination(src, dest)
+    return spark.read.parquet(src)
+
+
 def compact_files(
     spark: SparkSession,
     src: str,
@@ -381,14 +409,13 @@ def compact_files(
     partition_cols: Sequence[str],
     target_bytes: int = DEFAULT_TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """Rewrite a partitioned Parquet folder into few files of about ``target_bytes`` per partition.
+    """Rewrite a partitioned Parquet folder or table into few files of about ``target_bytes`` per partition.
 
-    Each partition gets ``max(1, floor(bytes / target))`` file slots and rows are
+    ``src`` is a folder or a registered table name. Each partition gets ``max(1, floor(bytes / target))`` file slots and rows are
     hashed over them, so a large partition is written by many tasks in
     parallel while a small one becomes a single file. Rows are unchanged.
     """
-    refuse_nested_destination(src, dest)
-    data = spark.read.parquet(src)
+    data = read_rewrite_source(spark, src, dest, partition_cols)
     sized = (
         data.select(*partition_cols, F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("b"))
         .distinct()
@@ -419,15 +446,16 @@ def cluster_files(
     cluster_col: str,
     tasks: int | None = None,
 ) -> DataFrame:
-    """Rewrite a partitioned folder with rows of equal ``cluster_col`` stored together.
+    """Rewrite a partitioned folder or table with rows of equal ``cluster_col`` stored together.
+
+    ``src`` is a folder or a registered table name.
 
     Rows are range-partitioned on (partitions, cluster value, a row tag) and
     sorted inside each task, so every file covers a narrow, ordered range of
     the cluster column and its Parquet statistics let a lookup skip the rest.
     The row tag splits a very common value over several files instead of one task.
     """
-    refuse_nested_destination(src, dest)
-    data = spark.read.parquet(src)
+    data = read_rewrite_source(spark, src, dest, partition_cols)
     n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tag = F.xxhash64(*[F.col(c) for c in data.columns], F.monotonically_increasing_id())
     ordered = (
