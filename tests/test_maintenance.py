@@ -129,3 +129,13 @@ def test_touched_partitions_and_filter(spark):
     assert sorted(r.v for r in target.where(~inside).collect()) == [2, 4, 5]
     two = in_partitions(["k2", "part"], [("a", "p1"), ("c", None)])
     assert sorted(r.v for r in target.where(two).collect()) == [1, 3]
+
+
+def test_destination_overlap_is_found_whatever_the_scheme():
+    from quarry.operators.maintenance import refuse_nested_destination
+
+    for src, dest in [("file:/data/t/v1", "/data/t/v1/x"), ("/data/t/v1/", "file:///data/t"), ("/data/t", "/data/t")]:
+        with pytest.raises(ValueError):
+            refuse_nested_destination(src, dest)
+    for src, dest in [("file:/data/t/v1", "/data/t/v10"), ("s3a://b/t/v1", "s3a://b/t/v2"), ("/data/a", "/data/b")]:
+        refuse_nested_destination(src, dest)
