@@ -262,9 +262,10 @@ def merge_touched_partitions(
     merged and written to the new folder ``dest``. ``new_table`` is registered
     there, and its other partitions point at their existing folders, so a small
     change batch rewrites a small part of a large table. Fails before writing
-    when a target key matches several source rows.
+    when a target key matches several source rows, or when ``dest`` lies in
+    one of the table's folders.
     """
-    target = spark.table(table).select(*schema.names)
+    target = read_rewrite_source(spark, table, dest, partition_cols).select(*schema.names)
     check_unique_source_matches(target, source, keys)
     touched = touched_partition_values(target, source, keys, partition_cols)
     inside = in_partitions(partition_cols, touched)
