@@ -102,3 +102,37 @@ def test_neighbours_and_sliding_match_brute_force(spark, rows, offset, buckets):
         assert got_nb[(k, pos)] == (a, prev, nxt)
         s, c = got_sl[(k, pos)]
         assert c == count and ((s is None and total is None) or abs(s - total) < 1e-9)
+
+
+count_rows = st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 4)), st.sampled_from(["UK", "FR", None])),
+                      max_size=30)
+
+
+@SETTINGS
+@given(base=count_rows, batch=count_rows, null_safe=st.booleans())
+def test_accumulate_equals_a_recount(spark, base, batch, null_safe):
+    from quarry.operators.maintenance import merge_accumulate
+
+    schema = "c int, country string"
+
+    def counts(rows):
+        return spark.createDataFrame(rows, schema).groupBy("c", "country").agg(F.count(F.lit(1)).alias("n"))
+
+    folded = merge_accumulate(counts(base), counts(batch), ["c", "country"], ["n"], null_safe=null_safe)
+    got = Counter(tuple(r) for r in folded.collect())
+    recount = Counter(base + batch)
+    if null_safe:
+        # NULL matches NULL: every key appears once, with the count over both inputs
+        assert got == Counter({(*k, n): 1 for k, n in recount.items()})
+    else:
+        # keys with a NULL never match, so they come once from each side that has them
+        full = {k: n for k, n in recount.items() if None not in k}
+        assert {k[:2]: k[2] for k in got if None not in k[:2]} == full
+        partial = Counter(base) + Counter(batch)
+        expected_null = Counter()
+        for side in (Counter(base), Counter(batch)):
+            for k, n in side.items():
+                if None in k:
+                    expected_null[(*k, n)] += 1
+        assert Counter({k: v for k, v in got.items() if None in k[:2]}) == expected_null
+        assert sum(n for *_, n in got.elements()) == sum(partial.values())
