@@ -103,8 +103,12 @@ def rows_of(records, columns):
 
 
 def _key_part(x):
-    if isinstance(x, (int, float)) and not isinstance(x, bool):
-        return (False, "num", f"{float(x):.6g}")
+    # numbers sort by value: whole numbers exactly, others to six significant digits so that
+    # values equal up to rounding stay next to each other on both sides
+    if isinstance(x, int) and not isinstance(x, bool):
+        return (False, "num", float(x))
+    if isinstance(x, float):
+        return (False, "num", float(f"{x:.6g}"))
     return (x is None, str(type(x)), str(x))
 
 
