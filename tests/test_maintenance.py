@@ -139,3 +139,21 @@ def test_destination_overlap_is_found_whatever_the_scheme():
             refuse_nested_destination(src, dest)
     for src, dest in [("file:/data/t/v1", "/data/t/v10"), ("s3a://b/t/v1", "s3a://b/t/v2"), ("/data/a", "/data/b")]:
         refuse_nested_destination(src, dest)
+
+
+def test_attached_partitions_keep_awkward_values(spark, tmp_path):
+    from quarry.operators.maintenance import attach_partitions, partition_folders, register_partitioned_table
+    from pyspark.sql import types as T
+
+    # made-up partition values with a quote, a backslash, a blank and NULL
+    rows = [(1, "Côte d'Ivoire"), (2, "back\\slash"), (3, "trailing "), (4, None)]
+    df = spark.createDataFrame(rows, "id int, country string")
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    df.write.partitionBy("country").parquet(old)
+    df.where("id = 1").write.partitionBy("country").parquet(new)
+    schema = T.StructType.fromDDL("id int, country string")
+    register_partitioned_table(spark, "awkward_old", old, schema, ["country"])
+    register_partitioned_table(spark, "awkward_new", new, schema, ["country"])
+    kept = partition_folders(spark.table("awkward_old").where("id <> 1"), ["country"])
+    attach_partitions(spark, "awkward_new", ["country"], kept)
+    assert sorted(tuple(r) for r in spark.table("awkward_new").collect()) == sorted(rows, key=lambda r: r[0])
