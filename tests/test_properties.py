@@ -136,3 +136,30 @@ def test_accumulate_equals_a_recount(spark, base, batch, null_safe):
                     expected_null[(*k, n)] += 1
         assert Counter({k: v for k, v in got.items() if None in k[:2]}) == expected_null
         assert sum(n for *_, n in got.elements()) == sum(partial.values())
+
+
+@SETTINGS
+@given(rows=ledger_rows, keyed=st.booleans())
+def test_first_last_by_peers_matches_brute_force(spark, rows, keyed):
+    from quarry.operators.windows import first_last_by_peers
+
+    keys = ["k"] if keyed else []
+    df = spark.createDataFrame(rows, "k int, d int, a double").repartition(3)
+    got = Counter(tuple(r) for r in first_last_by_peers(df, keys, "d", "a").collect())
+
+    def group(r):
+        return r[0] if keyed else None
+
+    def order(r):
+        return ((r[1] is not None, r[1] or 0), (r[2] is not None, r[2] or 0.0))
+
+    first = {}
+    for r in sorted(rows, key=order):
+        first.setdefault(group(r), r[2])
+    last = {}
+    for r in rows:
+        g = (group(r), r[1])
+        last.setdefault(g, None)
+        if r[2] is not None and (last[g] is None or r[2] > last[g]):
+            last[g] = r[2]
+    assert got == Counter((*r, first[group(r)], last[(group(r), r[1])]) for r in rows)
