@@ -4,7 +4,8 @@ These are plain Spark jobs, not a table format. Every rewrite goes to a new
 folder that is then registered as the table, because overwriting a path the
 plan is still reading destroys the input. There is one writer per table and
 no atomic switch or time travel: the catalog entry moves to the new folder
-only after the write has finished.
+only after the write has finished. The partition-aware merge writes only the
+partitions it changes to the new folder and registers the others where they are.
 """
 
 from __future__ import annotations
