@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,10 @@ WINDOW_WORDS = 50
 MAX_FILTER_BITS = 1 << 30
 
 
+#: A hash sets one bit for each of these shifts.
+SHIFTS = (0, 17, 34)
+
+
 class HashFilter:
     """A bit table of hashes: has all it was built from, and a few others by chance."""
 
@@ -35,13 +40,17 @@ class HashFilter:
         self.mask = np.uint64(8 * len(table) - 1)
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
-        bit = hashes & self.mask
-        return (self.table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & np.uint8(1) == 1
+        found = np.ones(len(hashes), np.bool_)
+        for shift in SHIFTS:
+            at = np.flatnonzero(found)  # most hashes are ruled out by their first bit
+            bit = (hashes[at] >> np.uint64(shift)) & self.mask
+            found[at] = (self.table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & np.uint8(1) == 1
+        return found
 
 
-def hash_filter(hashes: DataFrame, count: int) -> HashFilter:
-    """A ``HashFilter`` of column ``h``; its size is fixed by ``count`` up to ``MAX_FILTER_BITS``."""
-    bits = min(MAX_FILTER_BITS, 1 << max(20, (16 * count).bit_length()))
+def hash_filter(hashes: DataFrame, count: int, bits_per_hash: int = 16) -> HashFilter:
+    """A ``HashFilter`` of column ``h``; its size follows ``count`` up to ``MAX_FILTER_BITS``."""
+    bits = min(MAX_FILTER_BITS, 1 << max(20, (bits_per_hash * count).bit_length()))
     chunk_bits = min(bits, 1 << 23)
 
     def chunk(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,10 +60,10 @@ def hash_filter(hashes: DataFrame, count: int) -> HashFilter:
         packed = np.packbits(own, bitorder="little").tobytes()
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int64()), pa.array([packed], pa.binary())], ["chunk", "bits"])
 
-    bit = F.col("h").bitwiseAND(F.lit(bits - 1))
-    placed = hashes.select(F.floor(bit / chunk_bits).cast("long").alias("chunk"), (bit % chunk_bits).alias("bit")).distinct()
+    places = F.explode(F.array(*(F.shiftrightunsigned("h", shift).bitwiseAND(F.lit(bits - 1)) for shift in SHIFTS)))
+    placed = hashes.select(places.alias("bit")).select(F.floor(F.col("bit") / chunk_bits).cast("long").alias("chunk"), (F.col("bit") % chunk_bits).alias("bit"))
     table = np.zeros(bits // 8, np.uint8)
-    for row in placed.groupBy("chunk").applyInArrow(chunk, "chunk long, bits binary").toLocalIterator():
+    for row in placed.distinct().groupBy("chunk").applyInArrow(chunk, "chunk long, bits binary").toLocalIterator():
         at = row.chunk * chunk_bits // 8
         table[at : at + chunk_bits // 8] = np.frombuffer(row.bits, np.uint8)
     return HashFilter(table)
@@ -112,10 +121,10 @@ def repeated_windows(keyed: DataFrame, window: int) -> DataFrame:
     """
     block = (window + 1) // 2
     shared = materialize(shared_blocks(keyed, block), "shared-blocks")
-    anchors = keyed.sparkSession.sparkContext.broadcast(hash_filter(shared, shared.count()))
+    anchors = keyed.sparkSession.sparkContext.broadcast(hash_filter(shared, shared.count(), 64))
     parts = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sent = pa.schema(
-        [("part", pa.int32()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("hashes", pa.binary()), ("starts", pa.binary())]
+        [("part", pa.int32()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int64()), ("hashes", pa.binary())]
     )
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,15 +142,13 @@ def repeated_windows(keyed: DataFrame, window: int) -> DataFrame:
                 at, hashes = at[near], hashes[near]
                 if not len(at):
                     continue
-                text, part = stream.text_of(at), (hashes % np.uint64(parts)).astype(np.int64)
-                order = np.lexsort((part, text))
-                at, hashes, text, part = at[order], hashes[order], text[order], part[order]
-                cut = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (part[1:] != part[:-1])))
-                begin, ends = (at - stream.starts[text]).astype("<u4"), np.append(cut[1:], len(at))
-                spans = list(zip(cut.tolist(), ends.tolist()))
+                # one row per run of neighbouring windows with the same route
+                text, part = stream.text_of(at), (stream.routes(window)[at] % np.uint64(parts)).astype(np.int64)
+                cut = np.flatnonzero(np.append(True, (np.diff(at) > 1) | (np.diff(text) > 0) | (np.diff(part) != 0)))
+                ends = np.append(cut[1:], len(at))
                 yield _batch(
-                    sent, part[cut], doc_ids[first + text[cut]], keys[first + text[cut]],
-                    [hashes[a:b].tobytes() for a, b in spans], [begin[a:b].tobytes() for a, b in spans],
+                    sent, part[cut], doc_ids[first + text[cut]], keys[first + text[cut]], at[cut] - stream.starts[text[cut]],
+                    [hashes[a:b].tobytes() for a, b in zip(cut.tolist(), ends.tolist())],
                 )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,10 +156,10 @@ def repeated_windows(keyed: DataFrame, window: int) -> DataFrame:
         seen, owner = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             doc_ids, keys = batch.column(1).to_numpy(), batch.column(2).to_numpy()
-            hashes = [np.frombuffer(x.as_py(), np.uint64) for x in batch.column(3)]
-            starts = np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in batch.column(4)])
-            row = np.repeat(np.arange(len(hashes)), [len(x) for x in hashes])
-            hashes = np.concatenate(hashes)
+            hashes = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint64)
+            sizes = pc.binary_length(batch.column(4)).to_numpy() // 8
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            starts = (np.arange(len(hashes)) + np.repeat(batch.column(3).to_numpy() - np.cumsum(sizes) + sizes, sizes)).astype("<u4")
             new, at = np.unique(hashes, return_index=True)
             place = np.searchsorted(seen, new)
             fresh = np.append(seen, np.uint64(0))[place] != new
@@ -167,7 +174,7 @@ def repeated_windows(keyed: DataFrame, window: int) -> DataFrame:
                 )
 
     replies = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("starts", pa.binary())])
-    windows = keyed.mapInArrow(extend, "part int, doc_id long, text_key long, hashes binary, starts binary")
+    windows = keyed.mapInArrow(extend, "part int, doc_id long, text_key long, start long, hashes binary")
     return (
         windows.repartitionById(parts, "part").sortWithinPartitions("doc_id")
         .mapInArrow(compare, "doc_id long, text_key long, starts binary")

@@ -64,6 +64,20 @@ class WordStream:
         at = np.arange(full.sum()) + np.repeat(skipped, full)
         return at, _rolling(self.hashes, at, at + size, WORD_BASE)
 
+    def routes(self, size: int, unit: int = 4) -> np.ndarray:
+        """For the window of ``size`` words at each place the smallest hash of its ``unit``-word stretches.
+
+        Equal windows have equal routes, and most neighbours share one. Places from which no
+        window fits into its text have no meaningful route.
+        """
+        at = np.arange(max(0, len(self.hashes) - unit + 1))
+        least, width, wanted = _rolling(self.hashes, at, at + unit, WORD_BASE), 1, size - unit + 1
+        while width < wanted:
+            step = min(width, wanted - width)
+            least = np.minimum(least[: len(least) - step], least[step:])
+            width += step
+        return least
+
     def text_of(self, at: np.ndarray) -> np.ndarray:
         """The number of the text that holds each word."""
         return np.searchsorted(self.starts, at, side="right") - 1
