@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import functools
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-from tokenizers import Tokenizer, normalizers
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
+# tasks already share a machine's cores
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 #: Mixed case, digits, marks and runs of blanks: shows whether a tokenizer treats words one by one.
 PROBE = "It's  42 WORDS,\n\tnée Été—done! don't\r\n x"
 #: Texts are split into words in groups of this many characters, to bound memory.
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 8_000_000
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -34,15 +39,23 @@ class TextEncoder:
     row. ``PROBE`` tests this, and a tokenizer that fails it gets whole texts instead.
     """
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 250_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.unnormalized = Tokenizer.from_file(path)
         if self.tokenizer.normalizer is not None:
             self.unnormalized.normalizer = normalizers.Sequence([])
         self.max_words = max_words
+        # words seen lately, and those of the time before: frequent words move on, rare ones go
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.by_word = self._ids(PROBE) == [i for w in PROBE.encode().split() for i in self._ids(w.decode())]
         self.folds_case = self._ids("AaÉ") == self._ids("aaé")
+        self.splits_marks = all(self._ids(w + m) == self._ids(w) + self._ids(m) for w in ("done", "x", "7") for m in ",.")
+
+        # byte-level vocabularies split no run of letters, so their model can take it directly
+        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = ["done", "x", "été", "straße"]
+        self.takes_letters = self._model_ids(letters) == [self._ids(w) for w in letters]
 
     @property
     def vocabulary_size(self) -> int:
@@ -51,6 +64,11 @@ class TextEncoder:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _model_ids(self, words: list[str]) -> list[list[int]]:
+        mapped = self.as_bytes.pre_tokenize_str(" ".join(words))[0][0].split(self.as_bytes.pre_tokenize_str(" ")[0][0])
+        tokenize = self.tokenizer.model.tokenize
+        return [[token.id for token in tokenize(word)] for word in mapped]
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers; a null text has none."""
         group: list[str] = []
@@ -68,26 +86,67 @@ class TextEncoder:
             for text in texts:
                 yield np.array(self._ids(text), "<u4").tobytes()
             return
-        words = [self._words(text) for text in texts]
-        if len(self.known) > self.max_words:
-            self.known.clear()
-        new = set().union(*words).difference(self.known)
-        if new:
-            self._learn(list(new))
-        for own in words:
-            yield b"".join(map(self.known.__getitem__, own))
-
-    def _words(self, text: str) -> list[bytes]:
+        words = pc.ascii_split_whitespace(pa.array(map(self._folded, texts), pa.large_string()))
+        coded = words.values.dictionary_encode()
+        ids = self._lookup(coded.dictionary.cast(pa.large_binary()).to_pylist())
+        # each word's ids are a slice of all distinct words' ids; gather the slices in text order
+        joined, sizes = np.frombuffer(b"".join(ids), "<u4"), np.array([len(x) // 4 for x in ids], np.int64)
+        at = coded.indices.to_numpy()
+        lengths = sizes[at]
+        ends = np.cumsum(lengths)
+        slices = np.repeat((np.cumsum(sizes) - sizes)[at] - (ends - lengths), lengths)
+        found = joined[slices + np.arange(len(slices))]
+        bounds = np.append(0, ends)[words.offsets.to_numpy()].tolist()
+        for start, end in zip(bounds, bounds[1:]):
+            yield found[start:end].tobytes()
+
+    def _folded(self, text: str) -> str:
         # lower case first where that cannot change the ids: no combining marks, no special token
         if self.folds_case and "<" not in text and (text.isascii() or max(text) < "\u0300"):
-            text = text.lower()
-        return text.encode().split()
+            return text.lower()
+        return text
+
+    def _lookup(self, words: list[bytes]) -> list[bytes]:
+        if len(self.known) > self.max_words:
+            self.older, self.known = self.known, {}
+        found = list(map(self.known.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if missing:
+            self._learn([words[i] for i in missing])
+            for i in missing:
+                found[i] = self.known[words[i]]
+        return found
 
     def _learn(self, words: list[bytes]) -> None:
+        marked, unknown = [], set()
+        for word in words:
+            if word in self.older:
+                self.known[word] = self.older[word]
+            elif self.splits_marks and word[-1:] in (b",", b".") and word[-2:-1].isalnum():
+                marked.append(word)
+                unknown.update((word[:-1], word[-1:]))
+            else:
+                unknown.add(word)
+        if new := [w for w in unknown if w not in self.known]:
+            self._encode_words(new)
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+
+    def _encode_words(self, words: list[bytes]) -> None:
         texts = [w.decode() for w in words]
         joined = " ".join(texts)
         normalizer = self.tokenizer.normalizer
         normal = normalizer is None or normalizer.normalize_str(joined) == joined
+        if normal and self.takes_letters:
+            letters = [t for t in texts if t.isalpha()]
+            if letters:
+                for text, ids in zip(letters, self._model_ids(letters)):
+                    self.known[text.encode()] = array("I", ids).tobytes()
+            texts = [t for t in texts if not t.isalpha()]
+            words = [t.encode() for t in texts]
         encoder = self.unnormalized if normal else self.tokenizer
-        for word, found in zip(words, encoder.encode_batch(texts, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        found = encoder.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        bounds = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(texts) + 1)).tolist()
+        for word, start, end in zip(words, bounds, bounds[1:]):
+            self.known[word] = ids[start:end].tobytes()
