@@ -68,6 +68,8 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and its mean probability for each text; ``und`` and 0 for texts without a letter."""
+        if not self.languages or not texts:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         total = np.zeros((len(texts), len(self.languages)))
         raws = [t.encode() if t and any(map(str.isalpha, t)) else b"" for t in texts]
         waiting: list[np.ndarray] = []
@@ -87,8 +89,6 @@ class LanguageModel:
                 waiting, owners, stretches = [], [], 0
         if waiting:
             self._label(np.concatenate(waiting), np.concatenate(owners), total)
-        if not self.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         best = total.argmax(axis=1)
         names = [self.languages[b] if raw else UNDETERMINED for b, raw in zip(best, raws)]
         lengths = np.array([max(1, len(raw)) for raw in raws])
