@@ -385,6 +385,19 @@ def value_file_spread(table: DataFrame, column: str, value) -> DataFrame:
 
 # --- rewrites ---------------------------------------------------------------
 
+#: How many times the target size of source bytes each compacted file takes in
+SLOT_TARGETS = 4
+
+
+def read_partitioned(spark: SparkSession, path: str, partition_cols: Sequence[str]) -> DataFrame:
+    """A partitioned Parquet folder with its partition values as the text in the folder names.
+
+    Left to guess, Spark would read ``007`` and ``7`` as the same number.
+    """
+    fields = spark.read.parquet(path).schema.fields
+    as_text = [T.StructField(f.name, T.StringType()) if f.name in partition_cols else f for f in fields]
+    return spark.read.schema(T.StructType(as_text)).parquet(path)
+
 
 def read_rewrite_source(spark: SparkSession, src: str, dest: str, partition_cols: Sequence[str]) -> DataFrame:
     """The rows a rewrite reads: ``src`` is a Parquet folder or the name of a registered table.
@@ -401,7 +414,7 @@ def read_rewrite_source(spark: SparkSession, src: str, dest: str, partition_cols
             refuse_nested_destination(folder, dest)
         return data
     refuse_nested_destination(src, dest)
-    return spark.read.parquet(src)
+    return read_partitioned(spark, src, partition_cols)
 
 
 def compact_files(
@@ -413,8 +426,9 @@ def compact_files(
 ) -> DataFrame:
     """Rewrite a partitioned Parquet folder or table into few files of about ``target_bytes`` per partition.
 
-    ``src`` is a folder or a registered table name. Each partition gets ``max(1, floor(bytes / target))`` file slots and rows are
-    hashed over them, so a large partition is written by many tasks in
+    ``src`` is a folder or a registered table name. Each partition gets one file slot per ``SLOT_TARGETS`` times the target, so that
+    slots stay above it although rewritten files shrink, and rows are
+    hashed over them: a large partition is written by many tasks in
     parallel while a small one becomes a single file. Rows are unchanged.
     """
     data = read_rewrite_source(spark, src, dest, partition_cols)
@@ -425,7 +439,7 @@ def compact_files(
         .agg(F.sum("b").alias("bytes"))
         .select(
             *[F.col(c).alias(f"__p_{c}") for c in partition_cols],
-            F.greatest(F.lit(1), F.floor(F.col("bytes") / F.lit(target_bytes))).cast("int").alias("__slots"),
+            F.greatest(F.lit(1), F.floor(F.col("bytes") / F.lit(SLOT_TARGETS * target_bytes))).cast("int").alias("__slots"),
         )
     )
     cond = None
@@ -437,7 +451,7 @@ def compact_files(
     slot = F.pmod(F.xxhash64(*[F.col(c) for c in data.columns], F.monotonically_increasing_id()), F.col("__slots"))
     spread = with_slots.withColumn("__slot", slot).repartition(*[F.col(c) for c in partition_cols], F.col("__slot"))
     spread.select(*data.columns).write.mode("errorifexists").partitionBy(*partition_cols).parquet(dest)
-    return spark.read.parquet(dest)
+    return read_partitioned(spark, dest, partition_cols)
 
 
 def cluster_files(
@@ -467,7 +481,7 @@ def cluster_files(
         .drop("__tag")
     )
     ordered.write.mode("errorifexists").partitionBy(*partition_cols).parquet(dest)
-    return spark.read.parquet(dest)
+    return read_partitioned(spark, dest, partition_cols)
 
 
 # --- audit history ----------------------------------------------------------

@@ -14,7 +14,8 @@ from quarry.functions.dates import epoch_seconds, epoch_to_utc_date, local_to_ut
 from quarry.functions.nested import array_fold
 from quarry.operators.columns import cast_columns, formula_columns, read_formulas
 from quarry.operators.joins import broadcast_join
-from quarry.session import load_table, scratch_dir
+from quarry.operators.maintenance import read_partitioned
+from quarry.session import checkpoint_root, load_table, scratch_dir
 from quarry.sources.catalog import temp_view_sql
 from quarry.sources.files import orc_lookup, orc_sink_with_bloom, parquet_roundtrip, parse_json_array_rows
 
@@ -154,7 +155,7 @@ def read_partition(spark: SparkSession, path: str, column: str, value: str) -> D
 
     The filter is on the partition column, so only that partition's files are listed and read.
     """
-    table = spark.read.parquet(path).where(F.col(column) == F.lit(value))
+    table = read_partitioned(spark, path, [column]).where(F.col(column) == F.lit(value))
     return table.select(*RETAIL_COLUMNS)
 
 
@@ -175,9 +176,14 @@ def retail_limit_rows(spark: SparkSession, base_dir: str, n: int = 1000) -> Data
 
 
 def retail_repartition(spark: SparkSession, base_dir: str, n: int = 16) -> DataFrame:
-    """Round-robin redistribution into ``n`` partitions, balanced whatever the key skew."""
-    spread = retail_lines(spark, base_dir).repartition(n)
-    return spread.agg(F.lit(n).cast("int").alias("partitions"), F.count(F.lit(1)).alias("rows"))
+    """Round-robin redistribution of whole lines into ``n`` partitions, balanced whatever the key skew.
+
+    The redistributed lines are written to the checkpoint folder; the partitions are counted there.
+    """
+    checkpoint_root(spark)
+    spread = retail_lines(spark, base_dir).repartition(n).checkpoint()
+    partitions = spread.rdd.getNumPartitions()
+    return spread.agg(F.lit(partitions).cast("int").alias("partitions"), F.count(F.lit(1)).alias("rows"))
 
 
 def partition_row_counts(df: DataFrame, partitions: int) -> DataFrame:

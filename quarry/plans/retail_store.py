@@ -22,7 +22,6 @@ from quarry.operators.maintenance import (
     cluster_files,
     compact_files,
     file_listing,
-    file_stats,
     history,
     live_files,
     merge_accumulate,
@@ -34,6 +33,7 @@ from quarry.operators.maintenance import (
 )
 from quarry.plans.retail import DEFAULT_STOCK_CODE, RETAIL_COLUMNS, RETAIL_DDL, stock_lookup
 from quarry.session import load_table, scratch_dir
+from quarry.sources.catalog import qualified
 from quarry.sources.files import csv_scan_schema, partitioned_sink
 
 log = logging.getLogger(__name__)
@@ -166,14 +166,16 @@ def compact_table(
 ) -> DataFrame:
     """Rewrite the table at ``src`` into few large files per partition at ``dest`` and register it.
 
-    File counts before and after are logged at INFO level; listing them costs
-    two small jobs, so they run only when that level is on.
+    File counts before and after are logged and kept with the table, as its properties
+    ``files_before`` and ``files_after``.
     """
     compact_files(spark, src, dest, PARTITION_COLS, target_bytes)
-    if log.isEnabledFor(logging.INFO):
-        before, after = (file_stats(spark, p).agg(F.sum("files")).collect()[0][0] for p in (src, dest))
-        log.info("compacted %s: %s files before, %s after", table, before, after)
-    return register_partitioned_table(spark, table, dest, retail_schema(), PARTITION_COLS)
+    source = spark.table(src) if "/" not in src else spark.read.parquet(src)
+    before, after = (live_files(rows).count() for rows in (source, spark.read.parquet(dest)))
+    log.info("compacted %s: %s files before, %s after", table, before, after)
+    compacted = register_partitioned_table(spark, table, dest, retail_schema(), PARTITION_COLS)
+    spark.sql(f"ALTER TABLE {qualified(None, table)} SET TBLPROPERTIES ('files_before' = '{before}', 'files_after' = '{after}')")
+    return compacted
 
 
 def cluster_and_lookup(
