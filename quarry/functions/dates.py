@@ -54,7 +54,10 @@ def epoch_to_seconds(col: Column | str, unit: str = "s") -> Column:
         raise ValueError(f"unknown epoch unit {unit!r}; expected one of {sorted(EPOCH_UNITS)}")
     div = EPOCH_UNITS[unit]
     c = _col(col).cast("bigint")
-    return c if div == 1 else F.floor(c / F.lit(div)).cast("bigint")
+    if div == 1:
+        return c
+    # whole-number division: doubles can't hold nanoseconds
+    return F.call_function("div", c - F.pmod(c, F.lit(div).cast("bigint")), F.lit(div).cast("bigint"))
 
 
 def epoch_to_utc_date(col: Column | str, unit: str = "s") -> Column:

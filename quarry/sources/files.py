@@ -19,12 +19,12 @@ PARQUET_CODECS = ("snappy", "gzip", "zstd", "lz4", "none", "uncompressed")
 
 def csv_scan_raw(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Delimited text with no header handling: string columns ``_c0``.., a header line is data."""
-    return spark.read.option("sep", sep).csv(path)
+    return spark.read.option("sep", sep).option("escape", '"').csv(path)
 
 
 def csv_scan_header(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Names from the first line, every column a string."""
-    return spark.read.option("sep", sep).option("header", True).csv(path)
+    return spark.read.option("sep", sep).option("header", True).option("escape", '"').csv(path)
 
 
 def csv_scan_infer(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = True) -> DataFrame:
@@ -79,9 +79,14 @@ def assert_schema(df: DataFrame, expected: T.StructType | str) -> DataFrame:
     return df
 
 
-def read_validated(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = "\t") -> DataFrame:
-    """Read headed delimited text with a declared schema, then assert names and types in order."""
-    return assert_schema(csv_scan_schema(spark, path, schema, sep=sep, header=True), schema)
+def read_validated(
+    spark: SparkSession, path: str, schema: T.StructType | str, sep: str = "\t", multi_line: bool = True
+) -> DataFrame:
+    """Read headed delimited text with a declared schema, then assert names and types in order.
+
+    ``multi_line`` is as in :func:`csv_scan_infer`.
+    """
+    return assert_schema(csv_scan_schema(spark, path, schema, sep=sep, header=True, multi_line=multi_line), schema)
 
 
 def json_scan_infer(spark: SparkSession, path: str) -> DataFrame:
@@ -113,15 +118,14 @@ def parse_json_array_rows(
     """JSON text holding one array of objects per row to one row per element.
 
     Absent fields are NULL and an empty array gives no rows. Without a declared
-    ``element`` type, the type is inferred from one non-NULL value of ``col``
-    (one row reaches the driver); declare it when values differ in their fields.
+    ``element`` type, the type is merged from all values of ``col``, which
+    costs a pass over them.
     """
     if element is None:
-        sample = df.where(F.col(col).isNotNull()).select(col).limit(1).collect()
-        if not sample:
+        inferred = df.where(F.col(col).isNotNull()).agg(F.schema_of_variant_agg(F.parse_json(col))).first()[0]
+        if inferred in (None, "VOID"):
             raise ValueError(f"column {col!r} has no value to infer the JSON type from")
-        inferred = df.sparkSession.range(1).select(F.schema_of_json(F.lit(sample[0][0]))).first()[0]
-        array_type = T.DataType.fromDDL(inferred)
+        array_type = T.DataType.fromDDL(inferred.replace("OBJECT<", "STRUCT<"))
         if not isinstance(array_type, T.ArrayType) or not isinstance(array_type.elementType, T.StructType):
             raise ValueError(f"column {col!r} does not hold arrays of objects: {inferred}")
         elem = array_type.elementType
