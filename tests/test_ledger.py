@@ -33,15 +33,15 @@ def test_ledger_matches_sql(spark, which, query, sql):
 
 def test_hand_worked_account(spark):
     # one account of six entries with hand-computed running and three-entry totals
-    rows = [(1, "2024-01-01", 500.0), (1, "2024-01-02", 50.0), (1, "2024-01-03", 250.0),
-            (1, "2024-01-04", 75.0), (1, "2024-01-05", 125.0), (1, "2024-01-06", 175.0)]
+    rows = [(1, "2024-03-02", 12.5), (1, "2024-03-09", -4.0), (1, "2024-03-11", 31.0),
+            (1, "2024-04-01", 0.5), (1, "2024-04-20", -18.0), (1, "2024-05-07", 9.25)]
     txns = spark.createDataFrame(rows, "account_id bigint, tran_date string, tran_amt double").select(
         "account_id", F.to_date("tran_date").alias("tran_date"), "tran_amt"
     )
     got = ledger.running_total(txns).orderBy("tran_date").collect()
-    assert [r.running_total for r in got] == [500, 550, 800, 875, 1000, 1175]
+    assert [r.running_total for r in got] == [12.5, 8.5, 39.5, 40.0, 22.0, 31.25]
     slid = ledger.sliding(txns).orderBy("row_num").collect()
-    assert [r.sliding_sum for r in slid] == [500, 550, 800, 375, 450, 375]
+    assert [r.sliding_sum for r in slid] == [12.5, 8.5, 39.5, 27.5, 13.5, -8.25]
 
 
 def test_hot_key_split_over_buckets(spark):
