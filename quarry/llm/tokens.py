@@ -55,7 +55,8 @@ class TextEncoder:
         # byte-level vocabularies split no run of letters, so their model can take it directly
         self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         letters = ["done", "x", "été", "straße"]
-        self.takes_letters = self._model_ids(letters) == [self._ids(w) for w in letters]
+        direct = list(self._model_ids([*letters[:2], *self._mapped(letters[2:])]))
+        self.takes_letters = direct == [np.array(self._ids(w), "<u4").tobytes() for w in letters]
 
     @property
     def vocabulary_size(self) -> int:
@@ -64,10 +65,16 @@ class TextEncoder:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _model_ids(self, words: list[str]) -> list[list[int]]:
-        mapped = self.as_bytes.pre_tokenize_str(" ".join(words))[0][0].split(self.as_bytes.pre_tokenize_str(" ")[0][0])
+    def _model_ids(self, words: Iterable[str]) -> Iterator[bytes]:
+        # ids leave as bytes at once: many small lists would keep the garbage collector busy
         tokenize = self.tokenizer.model.tokenize
-        return [[token.id for token in tokenize(word)] for word in mapped]
+        for word in words:
+            yield array("I", [token.id for token in tokenize(word)]).tobytes()
+
+    def _mapped(self, words: list[str]) -> list[str]:
+        """Words in the characters by which byte-level vocabularies write bytes; ASCII letters stay."""
+        blank = self.as_bytes.pre_tokenize_str(" ")[0][0]
+        return self.as_bytes.pre_tokenize_str(" ".join(words))[0][0].split(blank) if words else []
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers; a null text has none."""
@@ -133,15 +140,18 @@ class TextEncoder:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
 
     def _encode_words(self, words: list[bytes]) -> None:
+        if self.takes_letters:
+            # lower-case ASCII letters are normal already and written as they are
+            plain = [w for w in words if w.isalpha() and w.islower()]
+            self.known.update(zip(plain, self._model_ids(map(bytes.decode, plain))))
+            words = [w for w in words if w not in self.known]
         texts = [w.decode() for w in words]
         joined = " ".join(texts)
         normalizer = self.tokenizer.normalizer
         normal = normalizer is None or normalizer.normalize_str(joined) == joined
         if normal and self.takes_letters:
             letters = [t for t in texts if t.isalpha()]
-            if letters:
-                for text, ids in zip(letters, self._model_ids(letters)):
-                    self.known[text.encode()] = array("I", ids).tobytes()
+            self.known.update(zip(map(str.encode, letters), self._model_ids(self._mapped(letters))))
             texts = [t for t in texts if not t.isalpha()]
             words = [t.encode() for t in texts]
         encoder = self.unnormalized if normal else self.tokenizer
