@@ -14,7 +14,7 @@ import numpy as np
 #: Odd multipliers of the rolling hashes over the bytes of a word and the words of a window.
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 #: Texts are hashed in groups of this many characters, to bound memory.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 500_000
 
 
 @functools.lru_cache(maxsize=8)
