@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -17,6 +18,8 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 #: Mixed case, digits, marks and runs of blanks: shows whether a tokenizer treats words one by one.
 PROBE = "It's  42 WORDS,\n\tnée Été—done! don't\r\n x"
+#: From here on come combining marks and scripts whose case rules depend on the place in a word.
+BEYOND_LATIN = re.compile("[\u0300-\U0010ffff]")
 #: Texts are split into words in groups of this many characters, to bound memory.
 GROUP_CHARS = 8_000_000
 
@@ -39,7 +42,7 @@ class TextEncoder:
     row. ``PROBE`` tests this, and a tokenizer that fails it gets whole texts instead.
     """
 
-    def __init__(self, path: str, max_words: int = 250_000):
+    def __init__(self, path: str, max_words: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.unnormalized = Tokenizer.from_file(path)
         if self.tokenizer.normalizer is not None:
@@ -109,7 +112,7 @@ class TextEncoder:
 
     def _folded(self, text: str) -> str:
         # lower case first where that cannot change the ids: no combining marks, no special token
-        if self.folds_case and "<" not in text and (text.isascii() or max(text) < "\u0300"):
+        if self.folds_case and "<" not in text and (text.isascii() or not BEYOND_LATIN.search(text)):
             return text.lower()
         return text
 
@@ -117,27 +120,24 @@ class TextEncoder:
         if len(self.known) > self.max_words:
             self.older, self.known = self.known, {}
         found = list(map(self.known.get, words))
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        if missing:
-            self._learn([words[i] for i in missing])
-            for i in missing:
-                found[i] = self.known[words[i]]
-        return found
+        missing = [word for word, ids in zip(words, found) if ids is None]
+        if not missing:
+            return found
+        recalled = list(map(self.older.get, missing))
+        self.known.update((word, ids) for word, ids in zip(missing, recalled) if ids is not None)
+        self._learn([word for word, ids in zip(missing, recalled) if ids is None])
+        return list(map(self.known.__getitem__, words))
 
     def _learn(self, words: list[bytes]) -> None:
-        marked, unknown = [], set()
-        for word in words:
-            if word in self.older:
-                self.known[word] = self.older[word]
-            elif self.splits_marks and word[-1:] in (b",", b".") and word[-2:-1].isalnum():
-                marked.append(word)
-                unknown.update((word[:-1], word[-1:]))
-            else:
-                unknown.add(word)
-        if new := [w for w in unknown if w not in self.known]:
-            self._encode_words(new)
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+        if not self.splits_marks:
+            self._encode_words(words)
+            return
+        marked = [w for w in words if w.endswith((b",", b".")) and w[-2:-1].isalnum()]
+        unmarked = set(words).difference(marked)
+        unmarked.update(word[:-1] for word in marked)
+        unmarked.update((b",", b"."))
+        self._encode_words([word for word in unmarked if word not in self.known])
+        self.known.update((word, self.known[word[:-1]] + self.known[word[-1:]]) for word in marked)
 
     def _encode_words(self, words: list[bytes]) -> None:
         if self.takes_letters:
