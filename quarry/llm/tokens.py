@@ -21,7 +21,7 @@ PROBE = "It's  42 WORDS,\n\tnée Été—done! don't\r\n x"
 #: From here on come combining marks and scripts whose case rules depend on the place in a word.
 BEYOND_LATIN = re.compile("[\u0300-\U0010ffff]")
 #: Texts are split into words in groups of this many characters, to bound memory.
-GROUP_CHARS = 8_000_000
+GROUP_CHARS = 4_000_000
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -42,7 +42,7 @@ class TextEncoder:
     row. ``PROBE`` tests this, and a tokenizer that fails it gets whole texts instead.
     """
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.unnormalized = Tokenizer.from_file(path)
         if self.tokenizer.normalizer is not None:
