@@ -10,7 +10,7 @@ copies cover together, so the order beyond that prefix would change nothing and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import materialize
@@ -59,22 +59,29 @@ def without_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataF
     the text) is taken out of ``text``. Blank lines don't count and stay. Rows without an id or a text are
     left alone; rows that repeat an id and a text stay alike.
     """
-    lines = materialize(text_lines(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))), "lines")
-    suffixes = repeated_prefixes(lines.distinct(), min_lines)
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    lines = materialize(text_lines(texts).distinct(), "lines")
+    suffixes = repeated_prefixes(lines, min_lines)
     place = F.struct(*PLACE)
     first = suffixes.groupBy("rank").agg(F.min(place).alias("first"))
     copies = suffixes.join(first, "rank").where(place > F.col("first"))
     covered = copies.select("doc_id", "text_key", F.explode(F.sequence(F.col("at"), F.col("at") + min_lines - 1)).alias("at")).distinct()
     removed = (
-        lines.distinct().join(covered, PLACE).groupBy("doc_id", "text_key")
+        lines.join(covered, PLACE).groupBy("doc_id", "text_key")
         .agg(F.collect_list("line").alias("removed"))
         .select(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text"), "removed")
     )
     whole = docs.select(F.struct("*").alias("doc"))  # keeps columns of any name apart from the names used here
     joined = whole.join(removed, (F.col("doc.doc_id") == F.col("in_doc")) & (F.xxhash64("doc.text") == F.col("in_text")), "left")
     own = F.split("doc.text", "\n")
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(own) - 1), "removed"), lambda i: F.get(own, i))
-    text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
+
+    def without_removed(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    # as an argument of the function the text is split once, and not again for each line
+    cut = F.transform(F.array(own), without_removed)[0]
+    text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(cut)
     return joined.select(
         F.col("doc").withField("text", text).alias("doc"),
         F.coalesce(F.size(F.filter(own, lambda x: F.trim(x) != "")), F.lit(0)).alias("n_lines"),
