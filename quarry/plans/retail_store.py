@@ -41,13 +41,6 @@ log = logging.getLogger(__name__)
 PARTITION_COLS = ["country"]
 MERGE_KEYS = ["invoice_no", "stock_code"]
 COUNT_KEYS = ["customer_id", "country"]
-COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("country", T.StringType()),
-        T.StructField("total_orders", T.LongType()),
-    ]
-)
 
 
 def retail_schema() -> T.StructType:
@@ -136,8 +129,20 @@ def customer_counts(lines: DataFrame) -> DataFrame:
 
 
 def store_counts(spark: SparkSession, counts: DataFrame, dest: str, table: str) -> DataFrame:
-    partitioned_sink(counts.select(*COUNTS_SCHEMA.names), dest, ["country"])
-    return register_partitioned_table(spark, table, dest, COUNTS_SCHEMA, ["country"])
+    """Write counts partitioned by country to a new folder and register it as ``table``.
+
+    A partition folder can't tell an empty country from a NULL one, so the rows carry a flag.
+    """
+    flagged = counts.select("customer_id", "total_orders", (F.col("country") == "").alias("country_is_empty"), "country")
+    partitioned_sink(flagged, dest, ["country"])
+    register_partitioned_table(spark, table, dest, flagged.schema, ["country"])
+    return read_counts(spark, table)
+
+
+def read_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The counts that ``store_counts`` registered, with empty countries as they were."""
+    country = F.when(F.col("country_is_empty"), F.lit("")).otherwise(F.col("country"))
+    return spark.table(table).select("customer_id", country.alias("country"), "total_orders")
 
 
 def refresh_counts(
@@ -154,7 +159,7 @@ def refresh_counts(
     NULLs never match. The new counts go to ``counts_dest`` and the counts table
     is moved there once they are written.
     """
-    base = spark.table(counts_table).select(*COUNTS_SCHEMA.names)
+    base = read_counts(spark, counts_table)
     folded = merge_accumulate(base, customer_counts(batch), COUNT_KEYS, ["total_orders"])
     refreshed = store_counts(spark, folded, counts_dest, counts_table)
     append_batch(spark, batch, lines_table, lines_path)
@@ -268,9 +273,9 @@ def customer_counts_refresh(
     """Store the lines and their counts, then fold in the change batch and append it to the lines."""
     root = scratch_dir(spark, "customer-refresh")
     lines_path = f"{root}/lines"
-    store_lines(spark, load_table(spark, base_dir, "retail_lines"), lines_path, lines_table)
-    counts = customer_counts(spark.table(lines_table))
-    store_counts(spark, counts, f"{root}/counts_v0", counts_table)
+    lines = load_table(spark, base_dir, "retail_lines")
+    store_lines(spark, lines, lines_path, lines_table)
+    store_counts(spark, customer_counts(lines), f"{root}/counts_v0", counts_table)
     batch = load_table(spark, base_dir, "retail_changes").select(*RETAIL_COLUMNS)
     return refresh_counts(spark, counts_table, f"{root}/counts_v1", lines_table, lines_path, batch)
 
