@@ -153,6 +153,14 @@ def test_repeated_lines(docs, rows, no_docs):
     assert without_repeated_lines(no_docs).count() == 0
 
 
+def test_repeated_lines_of_a_long_text(spark):
+    lines = [f"line {i}" for i in range(20_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(["new", *lines, "", "end"]))], "doc_id long, text string")
+    found = {r.doc_id: r for r in without_repeated_lines(docs).collect()}
+    assert found[1].text == "\n".join(lines) and found[1].n_removed == 0
+    assert (found[2].text, found[2].n_lines, found[2].n_removed) == ("new\n\nend", 20_002, 20_000)
+
+
 def test_benchmark_passages(spark, docs, rows, no_docs):
     items = [(1, " ".join(PASSAGE.split()[5:30]).upper()), (2, "Ünïcode ñandú"), (3, ""), (4, None), (None, "one"), (1, PASSAGE)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
