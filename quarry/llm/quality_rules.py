@@ -79,16 +79,17 @@ def plain_words(words: list[bytes]) -> list[bytes]:
     return [w.strip(MARKS) for w in b" ".join(words).lower().split()]
 
 
-def common_words(docs: DataFrame, share: float = COMMON_SHARE) -> dict[str, list[bytes]]:
-    """Per language of ``docs`` (text, lang), candidates for its common words.
+def common_words(docs: DataFrame, share: float = COMMON_SHARE) -> list[bytes]:
+    """Candidates for the common words of the languages of ``docs`` (text, lang), sorted.
 
-    A word with a share of all words has at least that share in some task, so what each task
-    finds frequent includes every common word. Tasks track a bounded number of words: when there
+    Every word with at least ``share`` of all words of a language is among them, however the rows
+    are split into tasks, and few others are. Tasks count a bounded number of words: when there
     are too many, all counts fall by that of the first one beyond the bound, which costs a word
-    at most one part in ``TRACKED_WORDS`` of the task's words.
+    at most one part in ``TRACKED_WORDS`` of the task's words. They report the words with a tenth
+    of ``share`` or more of their own, so a word's sum over all tasks lacks little more than that tenth.
     """
 
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = {}
         totals: Counter = Counter()
         for batch in batches:
@@ -100,16 +101,18 @@ def common_words(docs: DataFrame, share: float = COMMON_SHARE) -> dict[str, list
                 if len(own) > 4 * TRACKED_WORDS:
                     cut = sorted(own.values(), reverse=True)[TRACKED_WORDS]
                     counts[lang] = Counter({w: n - cut for w, n in own.items() if n > cut})
-        found = [(lang, w) for lang, own in counts.items() for w, n in own.items() if w and n >= totals[lang] * (share - 1 / TRACKED_WORDS)]
+        found = [(lang, None, n) for lang, n in totals.items()]
+        found += [(lang, w, n) for lang, own in counts.items() for w, n in own.items() if w and n >= totals[lang] * share / 10]
         if found:
-            langs, words = zip(*found)
-            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(words, pa.binary())], ["lang", "word"])
+            langs, words, n = zip(*found)
+            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(words, pa.binary()), pa.array(n, pa.int64())], ["lang", "word", "n"])
 
     known = docs.where("text is not null and lang is not null").select(F.col("text").cast("string"), F.col("lang").cast("string"))
-    by_lang: dict[str, list[bytes]] = {}
-    for row in known.mapInArrow(frequent, "lang string, word binary").distinct().collect():  # at most 1 / share per language and task
-        by_lang.setdefault(row.lang, []).append(bytes(row.word))
-    return {lang: sorted(words) for lang, words in by_lang.items()}
+    counts = materialize(known.mapInArrow(counted, "lang string, word binary, n long"), "word-counts")
+    totals = counts.where("word is null").groupBy("lang").agg(F.sum("n").alias("total"))
+    words = counts.where("word is not null").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    frequent = words.join(F.broadcast(totals), "lang").where(F.col("n") >= F.col("total") * (0.9 * share - 2 / TRACKED_WORDS))
+    return sorted(bytes(r.word) for r in frequent.select("word").distinct().collect())  # little more than 1 / share per language
 
 
 def divergence(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -136,8 +139,7 @@ def apply_quality_rules(
     whole table there is nothing to compare with, and only the base rules count. Null texts have no words.
     """
     plain = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
-    common = common_words(plain)
-    place = {w: i for i, w in enumerate(sorted({w for words in common.values() for w in words}))}
+    place = {w: i for i, w in enumerate(common_words(plain))}
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     schema = pa.schema(
         [("doc_id", pa.int64()), ("lang", pa.string())] + [(n, pa.int64()) for n in names]
@@ -168,6 +170,18 @@ def apply_quality_rules(
     for row in totals.collect():  # one row per language
         values = np.array(row[1:], np.float64)
         references[row.lang] = {"classes": values[:CLASSES], "common": values[CLASSES:]}
+    # these sums cover all documents, so they settle which candidates are common
+    is_common = np.zeros(len(place), np.bool_)
+    for reference in references.values():
+        is_common |= reference["common"][:-1] >= max(1, COMMON_SHARE * reference["common"].sum())
+
+    def common_only(counts: np.ndarray) -> np.ndarray:
+        """Word counts with those of the other candidates added to the last one, that of all other words."""
+        rest = counts.sum(axis=-1, keepdims=True) - counts[..., :-1][..., is_common].sum(axis=-1, keepdims=True)
+        return np.concatenate([counts[..., :-1][..., is_common], rest], axis=-1)
+
+    for reference in references.values():
+        reference["common"] = common_only(reference["common"])
 
     verdicts = pa.schema(
         [("doc_id", pa.int64())] + [(n, pa.int64()) for n in names]
@@ -184,6 +198,7 @@ def apply_quality_rules(
             best = {"classes": np.full(len(langs), np.inf), "common": np.full(len(langs), np.inf)}
             for name in best:
                 counts = np.stack(batch.column(name).to_numpy(zero_copy_only=False)).astype(np.float64)
+                counts = common_only(counts) if name == "common" else counts
                 for lang, reference in references.items():
                     near = divergence(counts, reference[name])
                     best[name] = np.where(langs == lang, near, np.where(np.isin(langs, list(references)), best[name], np.minimum(best[name], near)))

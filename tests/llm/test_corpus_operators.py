@@ -238,6 +238,12 @@ def test_quality_rules(docs, rows, no_docs):
     assert apply_quality_rules(no_docs).count() == 0
 
 
+def test_quality_rules_do_not_depend_on_the_split(spark):
+    texts = spark.createDataFrame([(i, prose(150), "en" if i % 8 else "xx") for i in range(80)], "doc_id long, text string, lang string").cache()
+    columns = ["doc_id", "kept", "class_distance", "word_distance"]
+    assert bag(apply_quality_rules(texts.repartition(40)), *columns) == bag(apply_quality_rules(texts.coalesce(1)), *columns)
+
+
 def test_quality_classifier_tells_noise_from_prose(spark, no_docs):
     noise = ["### $$$ " * 60, "Again " * 90, " | ".join(WORDS[:80]).upper()]
     rows = [(i, noise[i % 3] if i % 5 == 0 else "The " + prose(120) + " of the and to in the that is"* 2) for i in range(200)] + [(None, None)]
