@@ -6,6 +6,7 @@ the ranks tell prefixes of ``min_lines`` lines apart, suffixes of equal rank are
 the suffix array whose longest common prefix has at least that many lines. The first suffix of
 an interval stays and the others are later copies. A maximal repeated run is what overlapping
 copies cover together, so the order beyond that prefix would change nothing and isn't computed.
+A long line is a passage of its own and counts as a run, whatever stands next to it.
 """
 
 from __future__ import annotations
@@ -18,16 +19,21 @@ from quarry.operators.sequence import sequence_rows
 from quarry.session import load_table
 
 MIN_LINES = 2
+#: Words from which a single line is a run.
+LONG_LINE_WORDS = 50
 PLACE = ["doc_id", "text_key", "at"]
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
     """The lines of ``docs`` (doc_id, text) that aren't blank: doc_id, text_key, at (0, 1, ...), line (its number
-    in the text) and line_id, a hash of the line without blanks around it."""
+    in the text), line_id, a hash of the line without blanks around it, and is_long (``LONG_LINE_WORDS`` or more)."""
     trimmed = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line"), F.trim(x).alias("words")))
     known = docs.where("doc_id is not null and text is not null")
     lines = known.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.filter(trimmed, lambda x: x["words"] != "")))
-    return lines.select("doc_id", "text_key", F.col("pos").alias("at"), "col.line", F.xxhash64("col.words").alias("line_id"))
+    is_long = F.col("col.words").rlike(rf"^\s*+(?:\S++\s++){{{LONG_LINE_WORDS - 1}}}\S")  # reads no further than the last word it needs
+    return lines.select(
+        "doc_id", "text_key", F.col("pos").alias("at"), "col.line", F.xxhash64("col.words").alias("line_id"), is_long.alias("is_long")
+    )
 
 
 def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
@@ -55,17 +61,18 @@ def repeated_prefixes(lines: DataFrame, min_lines: int) -> DataFrame:
 def without_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with two more: n_lines and n_removed.
 
-    A run of at least ``min_lines`` lines that equals an earlier one (by doc_id, then place in
-    the text) is taken out of ``text``. Blank lines don't count and stay. Rows without an id or a text are
+    A run of at least ``min_lines`` lines, or a line of at least ``LONG_LINE_WORDS`` words, that
+    equals an earlier one (by doc_id, then place in the text) is taken out of ``text``. Blank lines don't count and stay. Rows without an id or a text are
     left alone; rows that repeat an id and a text stay alike.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     lines = materialize(text_lines(texts).distinct(), "lines")
-    suffixes = repeated_prefixes(lines, min_lines)
+    runs = repeated_prefixes(lines, min_lines).select(*PLACE, "rank", F.lit(min_lines).alias("length"))
+    runs = runs.unionByName(lines.where("is_long").select(*PLACE, F.col("line_id").alias("rank"), F.lit(1).alias("length")))
     place = F.struct(*PLACE)
-    first = suffixes.groupBy("rank").agg(F.min(place).alias("first"))
-    copies = suffixes.join(first, "rank").where(place > F.col("first"))
-    covered = copies.select("doc_id", "text_key", F.explode(F.sequence(F.col("at"), F.col("at") + min_lines - 1)).alias("at")).distinct()
+    first = runs.groupBy("length", "rank").agg(F.min(place).alias("first"))
+    copies = runs.join(first, ["length", "rank"]).where(place > F.col("first"))
+    covered = copies.select("doc_id", "text_key", F.explode(F.sequence(F.col("at"), F.col("at") + F.col("length") - 1)).alias("at")).distinct()
     removed = (
         lines.join(covered, PLACE).groupBy("doc_id", "text_key")
         .agg(F.collect_list("line").alias("removed"))

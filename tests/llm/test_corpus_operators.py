@@ -161,6 +161,15 @@ def test_repeated_lines_of_a_long_text(spark):
     assert (found[2].text, found[2].n_lines, found[2].n_removed) == ("new\n\nend", 20_002, 20_000)
 
 
+def test_a_long_line_is_a_run(spark):
+    long, short = " ".join(WORDS[:50]), " ".join(WORDS[:49])
+    texts = [f"a\n{long}\nb\n{short}\nc", f"d\n {long}\ne\n{short}\nf", long, short]
+    found = without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in found} == {
+        0: (texts[0], 0), 1: (f"d\ne\n{short}\nf", 1), 2: ("", 1), 3: (short, 0)
+    }
+
+
 def test_benchmark_passages(spark, docs, rows, no_docs):
     items = [(1, " ".join(PASSAGE.split()[5:30]).upper()), (2, "Ünïcode ñandú"), (3, ""), (4, None), (None, "one"), (1, PASSAGE)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
