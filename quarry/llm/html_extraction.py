@@ -8,6 +8,7 @@ of content lines, and the page regions that hold such a cluster are the main tex
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,11 +27,12 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end when another of their kind begins.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
-#: Elements whose text never belongs to an article.
+#: Elements whose text never belongs to an article. A form's doesn't either, unless the form holds most of the page.
 SKIPPED = frozenset(
-    "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split()
+    "aside button canvas dialog footer head iframe menu nav noscript object script select style svg template textarea title".split()
 )
-#: Words in a class, id or role that mark such text in any element.
+#: Classes, ids and roles that mark such text in any element, alone or before a hyphen or underscore. Further back in a
+#: name they often belong to a wrapper of the whole page, such as "has-sidebar" or "no-comments".
 SKIPPED_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disqus footer menu nav navbar navigation newsletter notice notices popup promo promoted related respond search share "
@@ -42,24 +44,28 @@ REACH, SPREAD = 4, 1.5
 
 
 class LineParser(HTMLParser):
-    """Collects a page's lines as (text, tags, region); skipped ones have no region."""
+    """Collects a page's lines as (text, tags, region, form); skipped ones have no region, those outside forms have form 0.
+
+    An article or main element inside a skipped wrapper or a form starts afresh, unless its own
+    name marks it, as in a list of comments, or an element that never holds an article is around it.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int | None]] = []
-        self.open: list[tuple[str, bool, int]] = []  # element, whether its text is skipped, its region
+        self.lines: list[tuple[str, int, int | None, int]] = []
+        self.open: list[tuple[str, bool, int, int]] = []  # element, whether its text is skipped, its region, its form
         self.parts: list[str] = []
-        self.tags = self.regions = 0
+        self.tags = self.regions = self.forms = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text or self.tags:
-            _, skipped, region = self.open[-1] if self.open else ("", False, 0)
-            self.lines.append((text, self.tags, None if skipped else region))
+            _, skipped, region, form = self.open[-1] if self.open else ("", False, 0, 0)
+            self.lines.append((text, self.tags, None if skipped else region, form))
         self.parts, self.tags = [], 0
 
     def _close(self, depth: int) -> None:
-        if any(tag in BLOCKS for tag, _, _ in self.open[depth:]) or any(x[1] for x in self.open[depth:]):
+        if any(x[0] in BLOCKS for x in self.open[depth:]) or any(x[1] for x in self.open[depth:]):
             self._end_line()
         del self.open[depth:]
 
@@ -71,14 +77,15 @@ class LineParser(HTMLParser):
                     break
                 if self.open[depth][0] in REGIONS or self.open[depth][0] in ("ul", "ol", "table"):
                     break
-        _, skipped, region = self.open[-1] if self.open else ("", False, 0)
+        _, skipped, region, form = self.open[-1] if self.open else ("", False, 0, 0)
         names = {
-            word for name, value in attrs if name in ("class", "id", "role") and value
-            for word in value.lower().replace("-", " ").replace("_", " ").split()
+            word.replace("_", "-").split("-")[0] for name, value in attrs if name in ("class", "id", "role") and value
+            for word in value.lower().split()
         }
         in_article = any(x[0] in ("article", "main") for x in self.open)
         skip = tag not in ("html", "body", "article", "main") and (
-            tag in SKIPPED or not names.isdisjoint(SKIPPED_NAMES) or (tag == "header" or "banner" in names) and not in_article
+            tag in SKIPPED or not names.isdisjoint(SKIPPED_NAMES) or tag == "header" and not in_article
+            or tag == "form" and in_article
         )
         if tag in BLOCKS or skip and not skipped:
             self._end_line()
@@ -90,7 +97,13 @@ class LineParser(HTMLParser):
         if tag in REGIONS and not in_article:
             self.regions += 1
             region = self.regions
-        self.open.append((tag, skipped or skip, region))
+        afresh = tag in ("article", "main") and not in_article and names.isdisjoint(SKIPPED_NAMES)
+        if afresh and not any(x[0] in SKIPPED for x in self.open):
+            skipped, form = False, 0
+        elif tag == "form" and not form and not in_article:
+            self.forms += 1
+            form = self.forms
+        self.open.append((tag, skipped or skip, region, form))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -124,7 +137,11 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser._close(0)
     parser._end_line()
-    lines = [x for x in parser.lines if x[0]]
+    sizes = Counter()
+    for text, _, region, form in parser.lines:
+        sizes[form] += len(text) if region is not None else 0
+    wrappers = {form for form, size in sizes.items() if not form or 2 * size > sizes.total()}
+    lines = [(text, tags, region if form in wrappers else None) for text, tags, region, form in parser.lines if text]
     ratios = np.array([len(text) / max(1, tags) if region is not None else 0.0 for text, tags, region in lines])
     if not ratios.any():
         return ""

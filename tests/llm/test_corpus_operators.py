@@ -292,6 +292,19 @@ def test_main_text(spark):
     )
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class='content-sidebar-wrap'", "div class='has-sidebar'", "div class='site no-comments'", "div class='sidebar-layout'", "form id=page"
+])
+def test_main_text_inside_a_page_wrapper(wrapper):
+    text = "A plain paragraph of the article, long enough to count as text."
+    end = wrapper.split()[0]
+    parts = "<div class='comments-area'><p>A reader says much about this article here.</p></div><footer><article>Imprint</article></footer>"
+    assert main_text(f"<body><{wrapper}><article><p>{text}</article>{parts}</{end}></body>") == text
+    if wrapper != "div class='sidebar-layout'":
+        assert main_text(f"<body><{wrapper}><div><p>{text}</div>{parts}</{end}></body>") == text
+    assert main_text(f"<div><p>{text}</div><form><p>Your name and address</p></form>") == text
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 13, 16, 17, 31, 32])
 def test_bit_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1003, dtype=np.uint64).astype("<u4")
