@@ -41,6 +41,8 @@ SKIPPED_NAMES = frozenset(
 REGIONS = frozenset("article main section div td body".split())
 #: Lines on each side that smoothing covers, and its standard deviation in lines.
 REACH, SPREAD = 4, 1.5
+#: Characters per tag of plain prose. Longer lines count no more, so one of them can't lift the threshold above the others.
+PROSE_RATIO = 50.0
 
 
 class LineParser(HTMLParser):
@@ -142,7 +144,7 @@ def main_text(html: str | None) -> str:
         sizes[form] += len(text) if region is not None else 0
     wrappers = {form for form, size in sizes.items() if not form or 2 * size > sizes.total()}
     lines = [(text, tags, region if form in wrappers else None) for text, tags, region, form in parser.lines if text]
-    ratios = np.array([len(text) / max(1, tags) if region is not None else 0.0 for text, tags, region in lines])
+    ratios = np.array([min(PROSE_RATIO, len(text) / max(1, tags)) if region is not None else 0.0 for text, tags, region in lines])
     if not ratios.any():
         return ""
     smooth = smoothed(ratios)

@@ -305,6 +305,13 @@ def test_main_text_inside_a_page_wrapper(wrapper):
     assert main_text(f"<div><p>{text}</div><form><p>Your name and address</p></form>") == text
 
 
+@pytest.mark.parametrize("longest", [300, 3_000, 10_000, 60_000])
+def test_main_text_beside_a_very_long_paragraph(longest):
+    paragraphs = [f"{i} ".ljust(longest if i == 30 else 300, "x") for i in range(60)]
+    page = "<ul><li><a>Home</a><li><a>News</a></ul>" + "".join(f"<div><p>{p}</p></div>" for p in paragraphs)
+    assert main_text(page).split("\n\n")[-60:] == paragraphs
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 13, 16, 17, 31, 32])
 def test_bit_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1003, dtype=np.uint64).astype("<u4")
