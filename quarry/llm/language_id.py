@@ -31,15 +31,17 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def training_texts(docs: DataFrame, per_language: int = TRAINING_TEXTS) -> list[tuple[str, str]]:
-    """(lang, part of a text) for about ``per_language`` documents of each language, chosen by a hash of their text."""
+    """(lang, part of a text) for about ``per_language`` different texts of each language, chosen by their hash."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row per language
+    different = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n"))
+    counts = {r.lang: max(1, r.n) for r in different.collect()}  # one row per language
     if not counts:
         return []
     chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     share = F.coalesce(*(F.when(F.col("lang") == lang, F.lit(int(1e6 * per_language / n) + 1)) for lang, n in counts.items()))
     start = F.lit(1) + F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.char_length("text") - TRAINING_CHARS, F.lit(1)))
-    rows = labelled.where(chance < share).select("lang", F.substring("text", start.cast("int"), F.lit(TRAINING_CHARS)).alias("part")).collect()
+    part = F.substring("text", start.cast("int"), F.lit(TRAINING_CHARS)).alias("part")
+    rows = labelled.where(chance < share).select("lang", part).distinct().collect()  # copies of a text count once
     return sorted((r.lang, r.part) for r in rows)
 
 

@@ -128,11 +128,18 @@ class QualityClassifier:
         return float(1 / (1 + np.exp(-(values @ self.weights[numbers] + self.weights[-1]))))
 
 
+def training_sample(texts: DataFrame, size: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """About ``size`` different texts of ``texts`` (text) by their hash, each once however many copies it has."""
+    different = texts.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
+    share = min(1_000_000, int(1_000_000 * size / max(1, different)) + 1)
+    return texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).distinct()
+
+
 def fit_quality_classifier(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> QualityClassifier:
     """Learn from all texts of ``docs`` how far to trust each heuristic, and a scorer from a sample of them.
 
-    The sample takes texts by their hash, about ``training_documents`` of them. Without any text
-    the classifier calls everything good.
+    The sample has about ``training_documents`` different texts. Without any text the classifier
+    calls everything good.
     """
     texts = docs.where("text is not null").select(F.col("text").cast("string"))
 
@@ -148,8 +155,7 @@ def fit_quality_classifier(docs: DataFrame, training_documents: int = TRAINING_D
         return QualityClassifier(np.append(np.zeros(FEATURES), 10.0))
     patterns = np.array([list(map(int, v)) for v in found["votes"]])
     good = dict(zip(found["votes"], vote_reliability(patterns, found["n"].to_numpy(np.float64))))
-    share = min(1_000_000, int(1_000_000 * training_documents / found["n"].sum()) + 1)
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
+    sample = training_sample(texts, training_documents)
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from quarry.llm.components import connected_components
 from quarry.llm.decontamination import contamination_report, decontaminate
 from quarry.llm.html_extraction import extract_main_text, main_text
-from quarry.llm.language_id import identify_languages
+from quarry.llm.language_id import identify_languages, training_texts
 from quarry.llm.line_dedup import without_repeated_lines
 from quarry.llm.packing import best_fit_plan, pack
-from quarry.llm.quality_classifier import keep_good_documents, score_quality
+from quarry.llm.quality_classifier import keep_good_documents, score_quality, training_sample
 from quarry.llm.quality_rules import apply_quality_rules
 from quarry.llm.simhash import near_duplicate_groups
 from quarry.llm.substring_dedup import remove_repeated_passages
@@ -275,6 +275,13 @@ def test_languages(spark, no_docs):
     assert {r.lang_pred for r in identify_languages(docs, no_docs).collect()} == {"und"}
 
 
+def test_training_takes_copies_of_a_text_once(spark):
+    texts = [prose(20) for _ in range(30)]
+    docs = spark.createDataFrame([(t, "xa") for t in texts + texts[:1] * 500], "text string, lang string")
+    assert training_texts(docs) == sorted(("xa", t) for t in texts)
+    assert bag(training_sample(docs.select("text")), "text") == Counter((t,) for t in texts)
+
+
 def test_main_text(spark):
     page = (
         "<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><ul><li><a href=x>Home</a></ul></nav>"
