@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import one_of_each_group
 from quarry.llm.components import connected_components
 from quarry.llm.decontamination import contamination_report, decontaminate
 from quarry.llm.html_extraction import extract_main_text, main_text
@@ -223,6 +224,13 @@ def test_near_duplicates(docs, rows, no_docs):
     assert near_duplicate_groups(no_docs).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    a, b, c = prose(100), prose(100), prose(100)
+    rows = [(7, a), (3, a), (3, a), (None, a), (None, b), (None, b), (3, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert bag(one_of_each_group(spark, docs, ""), "doc_id", "text") == Counter([(3, a), (None, b), (3, c)])
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(40).select((F.col("id") + 1).alias("a"), F.col("id").alias("b")).where("b <> 20")
     assert bag(connected_components(edges), "node", "component") == Counter((i, 0 if i <= 20 else 21) for i in range(41))
