@@ -19,6 +19,9 @@ from quarry.llm.simhash import near_duplicate_groups
 from quarry.llm.storage import materialize
 from quarry.session import load_table
 
+#: Documents, or pieces of long ones, that share a training sequence at most.
+SEQUENCE_DOCUMENTS = 64
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -51,8 +54,11 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens placed in training sequences."""
-    return pack(docs)
+    """The documents' tokens placed in training sequences of at most ``SEQUENCE_DOCUMENTS`` pieces.
+
+    Attention cost has a weight but no limit of its own: a piece that fills a sequence costs as much as any sequence can.
+    """
+    return pack(docs, max_documents=SEQUENCE_DOCUMENTS, weights=(1.0, 1.0, 1.0))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from corpus_pipeline import one_of_each_group
+from corpus_pipeline import one_of_each_group, packed_sequences
 from quarry.llm.components import connected_components
 from quarry.llm.decontamination import contamination_report, decontaminate
 from quarry.llm.html_extraction import extract_main_text, main_text
@@ -101,6 +101,12 @@ def test_packing_places_every_token_once(docs, rows, no_docs):
     assert pack(no_docs).count() == 0
 
 
+def test_sequences_hold_a_limited_number_of_documents(spark):
+    docs = spark.createDataFrame([(i, "one") for i in range(150)], "doc_id long, text string")
+    packed = packed_sequences(spark, docs, "")
+    assert sorted(r["count"] for r in packed.groupBy("sequence_id").count().collect()) == [22, 64, 64]
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit_respects_every_capacity(rule):
     lengths, counts = np.array([3, 10, 25, 60, 99]), np.array([500, 40, 33, 20, 5])
