@@ -6,8 +6,8 @@ A file holds, one after another:
 - an index: document ids, their null flags, where each document starts, and each block's offset;
 - a trailer of fixed length (``TRAILER``) with the counts and the index's offset.
 
-A line feed follows each block, the index and the trailer: files are written by Spark's text
-writer, so they reach any storage that Spark reaches and are committed once per task.
+Each file is one record of Spark's text writer, which adds a line feed: so files reach any
+storage that Spark reaches, are committed once per task and hold a bounded number of ids.
 """
 
 from __future__ import annotations
@@ -27,9 +27,13 @@ from quarry.llm.tokens import text_encoder
 from quarry.session import load_table, scratch_dir
 
 BLOCK_IDS = 65_536
+#: A file is closed once it holds this many ids; only a longer document makes a larger one.
+FILE_IDS = 1 << 24
+#: Encoded documents leave a worker in batches of about this many bytes.
+BATCH_BYTES = 8_000_000
 #: magic, bits per id, shard number, ids, documents, blocks, offset of the index
-TRAILER = struct.Struct("<8sIIQQQQ")
-MAGIC = b"TOKBITS1"
+TRAILER = struct.Struct("<8sIQQQQQ")
+MAGIC = b"TOKBITS2"
 END_OF_DOCUMENT = 2
 
 
@@ -63,44 +67,48 @@ def unpack_bits(packed: bytes | memoryview, count: int, bits: int) -> np.ndarray
 
 
 class ShardWriter:
-    """Turns documents' ids into the records of one file."""
+    """Collects documents' ids and makes the content of one file of them."""
 
     def __init__(self, shard: int, bits: int):
         self.shard, self.bits = shard, bits
         self.waiting: list[np.ndarray] = []
-        self.waiting_ids = self.written_ids = self.at = 0
+        self.waiting_ids = self.ids = self.at = 0
         self.documents: list[int | None] = []
         self.starts: list[int] = []
         self.blocks: list[int] = []
+        self.packed: list[bytes] = []
 
-    def add(self, doc_id: int | None, ids: np.ndarray) -> Iterator[bytes]:
+    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
         self.documents.append(doc_id)
-        self.starts.append(self.written_ids + self.waiting_ids)
+        self.starts.append(self.ids)
         self.waiting.append(ids)
+        self.ids += len(ids)
         self.waiting_ids += len(ids)
         if self.waiting_ids >= BLOCK_IDS:
-            ids = np.concatenate(self.waiting)
-            whole = len(ids) // BLOCK_IDS * BLOCK_IDS
-            for at in range(0, whole, BLOCK_IDS):
-                yield self._block(ids[at : at + BLOCK_IDS])
-            self.waiting, self.waiting_ids = [ids[whole:]], len(ids) - whole
+            self._pack_whole_blocks()
 
-    def close(self) -> Iterator[bytes]:
+    def content(self) -> bytes:
+        """Everything added, in the file's format."""
+        self._pack_whole_blocks()
         if self.waiting_ids:
-            yield self._block(np.concatenate(self.waiting))
+            self._pack(self.waiting[0])
         doc_ids = np.array([d or 0 for d in self.documents], "<i8")
         nulls = np.array([d is None for d in self.documents], np.uint8)
-        yield b"".join(
-            (doc_ids.tobytes(), nulls.tobytes(), np.array(self.starts, "<u8").tobytes(), np.array(self.blocks, "<u8").tobytes())
-        )
-        yield TRAILER.pack(MAGIC, self.bits, self.shard, self.written_ids, len(doc_ids), len(self.blocks), self.at)
-
-    def _block(self, ids: np.ndarray) -> bytes:
-        packed = pack_bits(ids, self.bits)
+        trailer = TRAILER.pack(MAGIC, self.bits, self.shard, self.ids, len(doc_ids), len(self.blocks), self.at)
+        starts, blocks = np.array(self.starts, "<u8"), np.array(self.blocks, "<u8")
+        return b"".join((*self.packed, doc_ids.tobytes(), nulls.tobytes(), starts.tobytes(), blocks.tobytes(), trailer))
+
+    def _pack_whole_blocks(self) -> None:
+        ids = np.concatenate(self.waiting)
+        whole = len(ids) // BLOCK_IDS * BLOCK_IDS
+        for at in range(0, whole, BLOCK_IDS):
+            self._pack(ids[at : at + BLOCK_IDS])
+        self.waiting, self.waiting_ids = [ids[whole:]], len(ids) - whole
+
+    def _pack(self, ids: np.ndarray) -> None:
+        self.packed.append(pack_bits(ids, self.bits))
         self.blocks.append(self.at)
-        self.at += len(packed) + 1
-        self.written_ids += len(ids)
-        return packed
+        self.at += len(self.packed[-1])
 
 
 class ShardReader:
@@ -136,39 +144,74 @@ class ShardReader:
         return parts[0] if len(parts) == 1 else np.concatenate([np.zeros(0, "<u4"), *parts])
 
 
-def write_token_files(docs: DataFrame, folder: str, end_id: int = END_OF_DOCUMENT, tokenizer: str | None = None) -> None:
-    """Tokenize ``docs`` (doc_id, text) and write their ids, ``end_id`` after each, to new files in ``folder``.
+def encoded_documents(docs: DataFrame, end_id: int = END_OF_DOCUMENT, tokenizer: str | None = None) -> DataFrame:
+    """Tokenize ``docs`` (doc_id, text) as they are read: doc_id, row (tells rows apart), ids and bits.
 
-    Documents are in ascending doc_id order within a file and from file to file (shard numbers
-    rise); null ids come first, a null text is an empty document. Repeated rows stay.
+    ``ids`` are bytes, ``end_id`` last: two for each id if ``bits``, those that an id needs, allow it, and four otherwise.
     """
+    schema = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("ids", pa.binary()), ("bits", pa.int32())])
 
-    def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
-        last = np.array([end_id], "<u4").tobytes()
         bits = max(int(encoder.vocabulary_size - 1).bit_length(), end_id.bit_length())
-        writer = ShardWriter(TaskContext.get().partitionId(), bits)
+        width = id_type(bits)
+        last = np.array([end_id], width).tobytes()
+        row, size, rows = TaskContext.get().partitionId() << 40, 0, []
         for batch in batches:
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
-                for record in writer.add(doc_id, np.frombuffer(ids + last, "<u4")):
-                    yield pa.RecordBatch.from_arrays([pa.array([record], pa.binary())], ["record"])
-        if writer.documents:
-            yield pa.RecordBatch.from_arrays([pa.array(list(writer.close()), pa.binary())], ["record"])
-
-    ordered = (
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+                rows.append((doc_id, row, np.frombuffer(ids, "<u4").astype(width).tobytes() + last, bits))
+                row += 1
+                size += len(rows[-1][2])
+                if size >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(zip(*rows), schema)], schema=schema)
+                    size, rows = 0, []
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(zip(*rows), schema)], schema=schema)
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        encode, "doc_id long, row long, ids binary, bits int"
     )
-    ordered.mapInArrow(shard, "record binary").select(F.col("record").cast("string")).write.text(folder)
+
+
+def id_type(bits: int) -> str:
+    return "<u2" if bits <= 16 else "<u4"
+
+
+def write_token_files(
+    docs: DataFrame, folder: str, end_id: int = END_OF_DOCUMENT, tokenizer: str | None = None, file_ids: int = FILE_IDS
+) -> None:
+    """Tokenize ``docs`` (doc_id, text) and write their ids, ``end_id`` after each, to new files in ``folder``.
+
+    Documents are in ascending doc_id order within a file and from file to file (shard numbers
+    rise); null ids come first, a null text is an empty document. Repeated rows stay. A file ends
+    with the document that brings it to ``file_ids`` ids, also where many rows share a doc_id.
+    """
+
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, writer = TaskContext.get().partitionId() << 32, None
+        for batch in batches:
+            for doc_id, ids, bits in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                writer = writer or ShardWriter(shard, bits)
+                writer.add(doc_id, np.frombuffer(ids.as_buffer(), id_type(bits)))
+                if writer.ids >= file_ids:
+                    yield pa.RecordBatch.from_arrays([pa.array([writer.content()], pa.binary())], ["content"])
+                    shard, writer = shard + 1, None
+        if writer:
+            yield pa.RecordBatch.from_arrays([pa.array([writer.content()], pa.binary())], ["content"])
+
+    # the ids are stored first: finding the ranges and shuffling then never tokenize again
+    encoded = materialize(encoded_documents(docs, end_id, tokenizer), "encoded-documents")
+    ordered = encoded.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row").select("doc_id", "ids", "bits")
+    files = ordered.mapInArrow(shards, "content binary").select(F.col("content").cast("string"))
+    files.write.option("maxRecordsPerFile", 1).text(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = False) -> DataFrame:
     """One row per document in the files of ``folder``: doc_id, start (ids of all documents before it),
     n_tokens, ids_crc32, and with ``with_ids`` the ids."""
-    columns = "shard int, doc_id long, shard_start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
+    columns = "shard long, doc_id long, shard_start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
     schema = pa.schema(
-        [("shard", pa.int32()), ("doc_id", pa.int64()), ("shard_start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())]
+        [("shard", pa.int64()), ("doc_id", pa.int64()), ("shard_start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())]
         + [("ids", pa.list_(pa.int32()))] * with_ids
     )
 

@@ -358,3 +358,16 @@ def test_token_files(spark, docs, rows, no_docs):
     empty = f"{scratch_dir(spark, 'tokens')}/files"
     write_token_files(no_docs, empty)
     assert read_token_files(spark, empty).count() == 0
+
+
+def test_token_files_stay_small_when_rows_share_an_id(spark):
+    texts = [prose(30) for _ in range(300)]
+    folder = f"{scratch_dir(spark, 'tokens')}/files"
+    write_token_files(spark.createDataFrame([(7, t) for t in texts], "doc_id long, text string"), folder, file_ids=500)
+    found = read_token_files(spark, folder, with_ids=True).orderBy("start").collect()
+    encoder = text_encoder()
+    expected = [np.frombuffer(ids, "<u4").tolist() + [2] for ids in encoder.encode(texts)]
+    assert sorted(r.ids for r in found) == sorted(expected)
+    assert [r.start for r in found] == [0, *np.cumsum([r.n_tokens for r in found])[:-1].tolist()]
+    files = [ShardReader(bytes(r.content)) for r in spark.read.format("binaryFile").load(folder).where("length > 0").collect()]
+    assert max(f.ids for f in files) < 500 + max(map(len, expected)) and len(files) >= sum(map(len, expected)) / 1000
