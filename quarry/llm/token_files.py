@@ -31,6 +31,8 @@ BLOCK_IDS = 65_536
 FILE_IDS = 1 << 24
 #: Encoded documents leave a worker in batches of about this many bytes.
 BATCH_BYTES = 8_000_000
+#: Words that an encoder remembers, and characters it takes at a time: shuffles need memory beside it.
+KNOWN_WORDS, GROUP_CHARS = 250_000, 1_000_000
 #: magic, bits per id, shard number, ids, documents, blocks, offset of the index
 TRAILER = struct.Struct("<8sIQQQQQ")
 MAGIC = b"TOKBITS2"
@@ -152,7 +154,7 @@ def encoded_documents(docs: DataFrame, end_id: int = END_OF_DOCUMENT, tokenizer:
     schema = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("ids", pa.binary()), ("bits", pa.int32())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
+        encoder = text_encoder(tokenizer, KNOWN_WORDS, GROUP_CHARS)
         bits = max(int(encoder.vocabulary_size - 1).bit_length(), end_id.bit_length())
         width = id_type(bits)
         last = np.array([end_id], width).tobytes()

@@ -30,9 +30,9 @@ def tokenizer_file(path: str | None = None) -> str:
 
 
 @functools.lru_cache(maxsize=2)
-def text_encoder(path: str | None = None) -> TextEncoder:
+def text_encoder(path: str | None = None, max_words: int = 400_000, group_chars: int = GROUP_CHARS) -> TextEncoder:
     """One encoder per worker process, so that its words serve all tasks."""
-    return TextEncoder(tokenizer_file(path))
+    return TextEncoder(tokenizer_file(path), max_words, group_chars)
 
 
 class TextEncoder:
@@ -42,7 +42,8 @@ class TextEncoder:
     row. ``PROBE`` tests this, and a tokenizer that fails it gets whole texts instead.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 400_000, group_chars: int = GROUP_CHARS):
+        self.group_chars = group_chars
         self.tokenizer = Tokenizer.from_file(path)
         self.unnormalized = Tokenizer.from_file(path)
         if self.tokenizer.normalizer is not None:
@@ -86,7 +87,7 @@ class TextEncoder:
         for text in texts:
             group.append(text or "")
             size += len(group[-1])
-            if size >= GROUP_CHARS:
+            if size >= self.group_chars:
                 yield from self._encode_group(group)
                 group, size = [], 0
         yield from self._encode_group(group)
