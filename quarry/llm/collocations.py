@@ -32,7 +32,7 @@ SCORE_SCALE = 2_000_000
 SAMPLE_STEP, SAMPLE_COUNT = 8, 2
 NO_LANGUAGE = "und"
 #: Texts are counted in groups of this many bytes, to bound memory.
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 1_000_000
 #: Shares of a language's phrases that are ranked on their own first.
 RANK_PARTS = 64
 
