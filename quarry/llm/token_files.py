@@ -146,23 +146,43 @@ class ShardReader:
         return parts[0] if len(parts) == 1 else np.concatenate([np.zeros(0, "<u4"), *parts])
 
 
-def encoded_documents(docs: DataFrame, end_id: int = END_OF_DOCUMENT, tokenizer: str | None = None) -> DataFrame:
-    """Tokenize ``docs`` (doc_id, text) as they are read: doc_id, row (tells rows apart), ids and bits.
+def id_type(bits: int) -> str:
+    return "<u2" if bits <= 16 else "<u4"
+
+
+def range_bounds(docs: DataFrame) -> np.ndarray:
+    """Document ids that cut ``docs`` into ranges of about equally many rows, one for each shuffle partition.
+
+    An id that many rows share is the bound of several ranges.
+    """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.array(*[F.lit(i / parts) for i in range(1, parts)]).cast("array<double>")
+    smallest = F.lit(np.iinfo(np.int64).min)  # null ids come first
+    found = docs.agg(F.percentile_approx(F.coalesce(F.col("doc_id").cast("long"), smallest), shares).alias("bounds"))
+    return np.array(found.first().bounds or [], np.int64)
+
 
-    ``ids`` are bytes, ``end_id`` last: two for each id if ``bits``, those that an id needs, allow it, and four otherwise.
+def encoded_documents(docs: DataFrame, bounds: np.ndarray, end_id: int = END_OF_DOCUMENT, tokenizer: str | None = None) -> DataFrame:
+    """Tokenize ``docs`` (doc_id, text) as they are read: range, doc_id, ids and bits.
+
+    ``ids`` are bytes, ``end_id`` last: two for each id if ``bits``, those that an id needs, allow it, and four
+    otherwise. Ranges rise with doc_id; rows whose id bounds several ranges are dealt among these.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("ids", pa.binary()), ("bits", pa.int32())])
+    schema = pa.schema([("range", pa.int32()), ("doc_id", pa.int64()), ("ids", pa.binary()), ("bits", pa.int32())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer, KNOWN_WORDS, GROUP_CHARS)
         bits = max(int(encoder.vocabulary_size - 1).bit_length(), end_id.bit_length())
         width = id_type(bits)
         last = np.array([end_id], width).tobytes()
-        row, size, rows = TaskContext.get().partitionId() << 40, 0, []
+        size, rows = 0, []
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
-                rows.append((doc_id, row, np.frombuffer(ids, "<u4").astype(width).tobytes() + last, bits))
-                row += 1
+            order = batch.column(0).fill_null(np.iinfo(np.int64).min).to_numpy()
+            low, high = (np.searchsorted(bounds, order, side).tolist() for side in ("left", "right"))
+            encoded = encoder.encode(batch.column(1).to_pylist())
+            for doc_id, first, end, ids in zip(batch.column(0).to_pylist(), low, high, encoded):
+                part = first + zlib.crc32(ids) % (end - first + 1)
+                rows.append((part, doc_id, np.frombuffer(ids, "<u4").astype(width).tobytes() + last, bits))
                 size += len(rows[-1][2])
                 if size >= BATCH_BYTES:
                     yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(zip(*rows), schema)], schema=schema)
@@ -171,14 +191,10 @@ def encoded_documents(docs: DataFrame, end_id: int = END_OF_DOCUMENT, tokenizer:
             yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(zip(*rows), schema)], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        encode, "doc_id long, row long, ids binary, bits int"
+        encode, "range int, doc_id long, ids binary, bits int"
     )
 
 
-def id_type(bits: int) -> str:
-    return "<u2" if bits <= 16 else "<u4"
-
-
 def write_token_files(
     docs: DataFrame, folder: str, end_id: int = END_OF_DOCUMENT, tokenizer: str | None = None, file_ids: int = FILE_IDS
 ) -> None:
@@ -190,20 +206,22 @@ def write_token_files(
     """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, writer = TaskContext.get().partitionId() << 32, None
+        part, writer = -1, None
         for batch in batches:
-            for doc_id, ids, bits in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                writer = writer or ShardWriter(shard, bits)
-                writer.add(doc_id, np.frombuffer(ids.as_buffer(), id_type(bits)))
-                if writer.ids >= file_ids:
+            for own, doc_id, ids, bits in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), batch.column(3).to_pylist()):
+                if writer and (own != part or writer.ids >= file_ids):
                     yield pa.RecordBatch.from_arrays([pa.array([writer.content()], pa.binary())], ["content"])
-                    shard, writer = shard + 1, None
+                    writer = None
+                if own != part:
+                    part, shard = own, own << 32
+                if not writer:
+                    writer, shard = ShardWriter(shard, bits), shard + 1
+                writer.add(doc_id, np.frombuffer(ids.as_buffer(), id_type(bits)))
         if writer:
             yield pa.RecordBatch.from_arrays([pa.array([writer.content()], pa.binary())], ["content"])
 
-    # the ids are stored first: finding the ranges and shuffling then never tokenize again
-    encoded = materialize(encoded_documents(docs, end_id, tokenizer), "encoded-documents")
-    ordered = encoded.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row").select("doc_id", "ids", "bits")
+    encoded = encoded_documents(docs, range_bounds(docs), end_id, tokenizer)
+    ordered = encoded.repartition("range").sortWithinPartitions("range", "doc_id")
     files = ordered.mapInArrow(shards, "content binary").select(F.col("content").cast("string"))
     files.write.option("maxRecordsPerFile", 1).text(folder)
 
