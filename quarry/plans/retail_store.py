@@ -3,13 +3,16 @@
 The table is Parquet partitioned by ``country`` and registered in the
 catalog. Each rewrite writes a new folder and then moves the registration,
 so a reader never sees a half-written table and no job overwrites the
-files it is reading.
+files it is reading. A partition folder can't tell an empty country from a
+NULL one, so stored rows carry a flag, ``country_is_empty``, and the jobs
+return countries as they were.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +34,7 @@ from quarry.operators.maintenance import (
     vacuum_candidates,
     value_file_spread,
 )
+from quarry.operators.quality import version_diff
 from quarry.plans.retail import DEFAULT_STOCK_CODE, RETAIL_COLUMNS, RETAIL_DDL, stock_lookup
 from quarry.session import load_table, scratch_dir
 from quarry.sources.catalog import qualified
@@ -47,6 +51,29 @@ def retail_schema() -> T.StructType:
     return T.StructType.fromDDL(RETAIL_DDL)
 
 
+def to_store(rows: DataFrame) -> DataFrame:
+    """``rows`` as they are stored: an empty country becomes NULL and a flag; the country comes last."""
+    others = [c for c in rows.columns if c != "country"]
+    empty = F.col("country") == ""
+    return rows.select(*others, empty.alias("country_is_empty"), F.nullif("country", F.lit("")).alias("country"))
+
+
+def from_store(rows: DataFrame, columns: Sequence[str] = RETAIL_COLUMNS) -> DataFrame:
+    """Stored rows with their countries as they were before ``to_store``."""
+    country = F.when(F.col("country_is_empty"), F.lit("")).otherwise(F.col("country"))
+    return rows.select(*[country.alias(c) if c == "country" else c for c in columns])
+
+
+def stored_schema() -> T.StructType:
+    others = [f for f in retail_schema().fields if f.name != "country"]
+    return T.StructType([*others, T.StructField("country_is_empty", T.BooleanType()), T.StructField("country", T.StringType())])
+
+
+def register_lines(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Register stored lines at ``path`` as ``table`` and return them."""
+    return from_store(register_partitioned_table(spark, table, path, stored_schema(), PARTITION_COLS))
+
+
 def read_export(spark: SparkSession, csv_path: str) -> DataFrame:
     """The retail CSV export with its declared schema, bound by position; no inference pass."""
     return csv_scan_schema(spark, csv_path, RETAIL_DDL, header=True)
@@ -57,10 +84,10 @@ def store_lines(
 ) -> DataFrame:
     """Write lines partitioned by country to a new folder and register it as ``table``."""
     if audit_path:
-        audited_write(lines, dest, audit_path, "WRITE", PARTITION_COLS)
+        audited_write(to_store(lines), dest, audit_path, "WRITE", PARTITION_COLS)
     else:
-        partitioned_sink(lines, dest, PARTITION_COLS)
-    return register_partitioned_table(spark, table, dest, retail_schema(), PARTITION_COLS)
+        partitioned_sink(to_store(lines), dest, PARTITION_COLS)
+    return register_lines(spark, table, dest)
 
 
 def load_partitioned(spark: SparkSession, csv_path: str, dest: str, table: str) -> DataFrame:
@@ -77,15 +104,14 @@ def append_batch(
     different batch is refused before anything is written. Rows are added as
     they are: nothing is merged or de-duplicated.
     """
-    stored = spark.table(table).select(*RETAIL_COLUMNS)
-    check_same_schema(stored.schema, batch)
+    check_same_schema(spark.table(table).select(*RETAIL_COLUMNS).schema, batch)
     if audit_path:
-        audited_write(batch, path, audit_path, "APPEND", PARTITION_COLS, mode="append")
+        audited_write(to_store(batch), path, audit_path, "APPEND", PARTITION_COLS, mode="append")
     else:
-        partitioned_sink(batch, path, PARTITION_COLS, mode="append")
+        partitioned_sink(to_store(batch), path, PARTITION_COLS, mode="append")
     spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
-    return spark.table(table).select(*RETAIL_COLUMNS)
+    return from_store(spark.table(table))
 
 
 def upsert(
@@ -101,14 +127,13 @@ def upsert(
     Fails before writing when one target key matches several source rows.
     """
     check_unique_source_matches(target, source, MERGE_KEYS)
-    merged = merge_upsert(target, source, MERGE_KEYS)
+    merged = to_store(merge_upsert(target, source, MERGE_KEYS))
+    columns = stored_schema().names
     if audit_path:
-        audited_write(
-            merged, dest, audit_path, "MERGE", PARTITION_COLS, counted=F.col("__from_source"), columns=RETAIL_COLUMNS
-        )
+        audited_write(merged, dest, audit_path, "MERGE", PARTITION_COLS, counted=F.col("__from_source"), columns=columns)
     else:
-        partitioned_sink(merged.select(*RETAIL_COLUMNS), dest, PARTITION_COLS)
-    return register_partitioned_table(spark, table, dest, retail_schema(), PARTITION_COLS)
+        partitioned_sink(merged.select(*columns), dest, PARTITION_COLS)
+    return register_lines(spark, table, dest)
 
 
 def upsert_touched(spark: SparkSession, table: str, source: DataFrame, dest: str, new_table: str) -> DataFrame:
@@ -117,23 +142,30 @@ def upsert_touched(spark: SparkSession, table: str, source: DataFrame, dest: str
     Same rows as :func:`upsert`; the countries the batch does not touch keep
     their folders, and only the touched ones are written to ``dest``.
     """
-    batch = source.select(*RETAIL_COLUMNS)
-    return merge_touched_partitions(
-        spark, table, batch, MERGE_KEYS, PARTITION_COLS, dest, new_table, retail_schema()
+    batch = to_store(source.select(*RETAIL_COLUMNS))
+    return from_store(
+        merge_touched_partitions(spark, table, batch, MERGE_KEYS, PARTITION_COLS, dest, new_table, stored_schema())
     )
 
 
+def merge_changes(target: DataFrame, source: DataFrame) -> DataFrame:
+    """Rows that vanish, appear or change their number of copies when ``source`` is merged into ``target``.
+
+    The merge is that of :func:`upsert` and fails where that one does; nothing is stored.
+    """
+    before, changes = target.select(*RETAIL_COLUMNS), source.select(*RETAIL_COLUMNS)
+    check_unique_source_matches(before, changes, MERGE_KEYS)
+    return version_diff(before, merge_upsert(before, changes, MERGE_KEYS))
+
+
 def customer_counts(lines: DataFrame) -> DataFrame:
     """Lines (not distinct invoices) per (customer, country); NULLs form groups."""
     return lines.groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("total_orders"))
 
 
 def store_counts(spark: SparkSession, counts: DataFrame, dest: str, table: str) -> DataFrame:
-    """Write counts partitioned by country to a new folder and register it as ``table``.
-
-    A partition folder can't tell an empty country from a NULL one, so the rows carry a flag.
-    """
-    flagged = counts.select("customer_id", "total_orders", (F.col("country") == "").alias("country_is_empty"), "country")
+    """Write counts partitioned by country to a new folder and register it as ``table``."""
+    flagged = to_store(counts.select("customer_id", "total_orders", "country"))
     partitioned_sink(flagged, dest, ["country"])
     register_partitioned_table(spark, table, dest, flagged.schema, ["country"])
     return read_counts(spark, table)
@@ -141,8 +173,7 @@ def store_counts(spark: SparkSession, counts: DataFrame, dest: str, table: str)
 
 def read_counts(spark: SparkSession, table: str) -> DataFrame:
     """The counts that ``store_counts`` registered, with empty countries as they were."""
-    country = F.when(F.col("country_is_empty"), F.lit("")).otherwise(F.col("country"))
-    return spark.table(table).select("customer_id", country.alias("country"), "total_orders")
+    return from_store(spark.table(table), ["customer_id", "country", "total_orders"])
 
 
 def refresh_counts(
@@ -178,7 +209,7 @@ def compact_table(
     source = spark.table(src) if "/" not in src else spark.read.parquet(src)
     before, after = (live_files(rows).count() for rows in (source, spark.read.parquet(dest)))
     log.info("compacted %s: %s files before, %s after", table, before, after)
-    compacted = register_partitioned_table(spark, table, dest, retail_schema(), PARTITION_COLS)
+    compacted = register_lines(spark, table, dest)
     spark.sql(f"ALTER TABLE {qualified(None, table)} SET TBLPROPERTIES ('files_before' = '{before}', 'files_after' = '{after}')")
     return compacted
 
@@ -188,7 +219,7 @@ def cluster_and_lookup(
 ) -> DataFrame:
     """Cluster each country partition by stock code into ``dest``, register it, look ``code`` up."""
     cluster_files(spark, src, dest, PARTITION_COLS, "stock_code")
-    clustered = register_partitioned_table(spark, table, dest, retail_schema(), PARTITION_COLS)
+    clustered = register_lines(spark, table, dest)
     return stock_lookup(clustered, code)
 
 
@@ -203,7 +234,7 @@ def lookup_file_spread(
     """
     before = value_file_spread(spark.read.parquet(src), "stock_code", code)
     cluster_files(spark, src, dest, PARTITION_COLS, "stock_code")
-    clustered = register_partitioned_table(spark, table, dest, retail_schema(), PARTITION_COLS)
+    clustered = register_lines(spark, table, dest)
     after = value_file_spread(clustered, "stock_code", code)
     return before.select(F.lit("before clustering").alias("layout"), "*").unionByName(
         after.select(F.lit("after clustering").alias("layout"), "*")
@@ -261,6 +292,11 @@ def retail_upsert(spark: SparkSession, base_dir: str, table: str = "retail_lines
     return upsert(spark, target, source, dest, table)
 
 
+def retail_version_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What merging the change batch does to the retail lines, row by distinct row."""
+    return merge_changes(load_table(spark, base_dir, "retail_lines"), load_table(spark, base_dir, "retail_changes"))
+
+
 def customer_counts_build(spark: SparkSession, base_dir: str, table: str = "customer_counts") -> DataFrame:
     """Lines per (customer, country), stored by country and registered."""
     counts = customer_counts(load_table(spark, base_dir, "retail_lines"))
@@ -307,6 +343,14 @@ FROM retail_lines t FULL OUTER JOIN (SELECT *, true AS src FROM retail_changes)
   ON t.invoice_no = s.invoice_no AND t.stock_code = s.stock_code
 """
 
+VERSION_DIFF_SQL = f"""
+WITH merged AS ({UPSERT_SQL}), versions AS (
+  SELECT *, 1 AS b, 0 AS a FROM retail_lines UNION ALL SELECT *, 0, 1 FROM merged
+)
+SELECT * EXCLUDE (b, a), SUM(b) AS copies_before, SUM(a) AS copies_after
+FROM versions GROUP BY ALL HAVING SUM(b) <> SUM(a)
+"""
+
 COUNTS_BUILD_SQL = """
 SELECT customer_id, country, COUNT(*) AS total_orders FROM retail_lines GROUP BY customer_id, country
 """

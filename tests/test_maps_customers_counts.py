@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import statistics
+
 import pytest
+from pyspark.sql import functions as F
 
-from quarry.plans import customers, map_features, retail_store
+from quarry.plans import customers, films, map_features, retail_store
 from quarry.session import scratch_dir
 from tests.conftest import ORACLE_DIRS, assert_same_bag, data_dir
 
 CASES = [
     (map_features.map_features_flatten, map_features.FEATURES_SQL),
+    (map_features.map_features_current, map_features.CURRENT_SQL),
+    (map_features.map_features_history, map_features.HISTORY_SQL),
+    (map_features.map_feature_points, map_features.POINTS_SQL),
+    (films.films_genre_ratings, films.GENRE_RATINGS_SQL),
     (customers.customer_nations, customers.NATIONS_SQL),
 ]
 
@@ -55,3 +62,66 @@ def test_stored_counts_tell_empty_country_from_null(spark):
     counts = spark.createDataFrame([(1, "", 2), (1, None, 3), (1, "007", 4)], "customer_id long, country string, total_orders long")
     stored = retail_store.store_counts(spark, counts, f"{scratch_dir(spark, 'counts-test')}/v0", "counts_with_gaps")
     assert {tuple(r) for r in stored.collect()} == {(1, "", 2), (1, None, 3), (1, "007", 4)}
+
+
+def change(feature_id, kind: str | None, group: str | None = None) -> tuple:
+    return (feature_id, group, kind, None, None, None, (f"{group} shape",) if group else None)
+
+
+def test_last_change_of_a_feature_wins(spark):
+    deliveries = spark.createDataFrame(
+        [
+            (5, None, [change(1, "update", "e"), change(2, "DELETE"), None, change(4, None)]),
+            (2, None, [None, change(1, "insert", "a"), change(1, "delete"), change(2, "insert", "b"), change(None, "insert", "x")]),
+            (9, None, [change(3, "delete"), change(3, "insert", "back"), change(4, "Delete"), change(4, "update", "again")]),
+            (3, None, [change(3, "insert", "c"), change(1, "delete")]),
+            (4, None, None),
+            (6, None, []),
+        ],
+        DELIVERY,
+    ).repartition(3)
+    current = {tuple(r) for r in map_features.current_features(deliveries).collect()}
+    assert current == {(1, "e", None, "e shape", 5, 0), (3, "back", None, "back shape", 9, 1), (4, "again", None, "again shape", 9, 3)}
+
+    versions = map_features.feature_versions(deliveries).collect()
+    assert sorted((r.feature_id, r.version, r.valid_from, r.valid_to, r.feature_group) for r in versions if r.feature_id != 4) == [
+        (1, 1, 5, None, "e"), (2, 1, 2, 5, "b"), (3, 1, 3, 9, "c"), (3, 2, 9, None, "back")
+    ]
+    assert sorted((r.version, r.valid_from, r.valid_to, r.feature_group) for r in versions if r.feature_id == 4) == [
+        (1, 5, 9, None), (2, 9, None, "again")
+    ]
+    for delivery in (2, 3, 5, 9):
+        held = {(r.feature_id, r.feature_group) for r in versions if r.valid_from <= delivery and (r.valid_to or 99) > delivery}
+        upto = map_features.current_features(deliveries.where(F.col("delivery_id") <= delivery))
+        assert held == {(r.feature_id, r.feature_group) for r in upto.collect()}
+
+
+def test_points_keep_their_places(spark):
+    rings = [[[1.0, 2.0], None, [], [3.0, None, 5.0, 6.0]], None, [], [[7.0]]]
+    rows = [(1, [(8, (rings,)), None, (None, ([[[0.0, 0.0]]],)), (9, None), (9, (None,))]), (2, []), (3, None)]
+    deliveries = spark.createDataFrame(
+        rows, "delivery_id long, features array<struct<feature_id: bigint, geometry: struct<rings: array<array<array<double>>>>>>"
+    )
+    assert sorted(tuple(r) for r in map_features.feature_points(deliveries).collect()) == [
+        (1, 0, 0, 0, 8, 1.0, 2.0, None), (1, 0, 0, 3, 8, 3.0, None, 5.0), (1, 0, 3, 0, 8, 7.0, None, None), (1, 2, 0, 0, None, 0.0, 0.0, None)
+    ]
+
+
+def test_genre_votes_equal_single_votes(spark):
+    votes = ", ".join(f"votes_{s} int" for s in range(10, 0, -1))
+    films_ = [("a", "Drama, War,Drama"), ("b", "War ,, "), ("c", None), ("d", "Silent"), ("e", "Drama"), ("f", "War")]
+    counts = {"a": [3, 0, 0, 0, 0, 0, 0, 0, 0, 1], "b": [None, 2, 0, 0, 5, 0, 0, 0, 0, 0], "c": [9] * 10, "d": [0] * 10, "f": [0, 0, 1] + [0] * 7}
+    found = films.genre_ratings(
+        spark.createDataFrame(films_, "imdb_title_id string, genre string"),
+        spark.createDataFrame([(k, *v) for k, v in counts.items()], f"imdb_title_id string, {votes}"),
+    )
+
+    def single(*titles):
+        return [10 - i for t in titles for i, n in enumerate(counts[t]) for _ in range(n or 0)]
+
+    drama, war = single("a"), single("a", "b", "f")
+    assert {tuple(r) for r in found.collect()} == {
+        ("Drama", 1, 4, statistics.mean(drama), statistics.median(drama)),
+        ("War", 3, 12, statistics.mean(war), statistics.median(war)),
+        ("Silent", 1, 0, None, None),
+    }
