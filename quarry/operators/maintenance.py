@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.columns import quoted
+from quarry.operators.sequence import sequence_rows
 from quarry.sources.catalog import qualified, quote_ident
 from quarry.sources.files import partitioned_sink
 
@@ -484,6 +485,64 @@ def cluster_files(
     return read_partitioned(spark, dest, partition_cols)
 
 
+#: Ranks per column in a clustering by several columns: each holds about 1/32 of the rows.
+RANK_BITS = 5
+
+
+def rank_bounds(rows: DataFrame, column: str, ranks: int) -> list:
+    """The values of ``column`` at which ``ranks`` ranges of about equally many rows begin, the first aside.
+
+    NULL comes first. A value that fills several ranges is the bound of each of them. Only one row
+    per distinct value is put in order, and only the bounds reach the driver.
+    """
+    counts = rows.groupBy(quoted(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    total = max(1, rows.count())
+    upto = sequence_rows(counts, [], [F.col("value").asc_nulls_first()], {"upto": ("sum", F.col("n"))})
+    # the bound of range i is the value of row i * total / ranks
+    held = upto.selectExpr(
+        "value", f"((upto - n) * {ranks} + {total - 1}) div {total} AS first", f"(upto * {ranks} - 1) div {total} AS last"
+    )
+    ranges = F.explode(F.sequence("first", "last")).alias("i")
+    bounds = held.where("first <= last").select("value", ranges).where("i > 0").orderBy("i")
+    return [r["value"] for r in bounds.collect()]
+
+
+def column_rank(column: str, bounds: Sequence, kind: T.DataType, row_hash: Column) -> Column:
+    """The number of the range that holds a value; rows of a value that fills several are dealt among them."""
+    value = quoted(column)
+    known = F.array(*[F.lit(b).cast(kind) for b in bounds]).cast(T.ArrayType(kind))
+    below = F.size(F.filter(known, lambda b: value.isNotNull() & (b.isNull() | (b < value))))
+    same = F.size(F.filter(known, lambda b: b.eqNullSafe(value)))
+    return below + F.pmod(row_hash, same + 1).cast("int")
+
+
+def interleaved(ranks: Sequence[Column], bits: int) -> Column:
+    """One number from the bits of several, highest first and in turn, so that near numbers are near in each."""
+    z = F.lit(0).cast("bigint")
+    for bit in reversed(range(bits)):
+        for rank in ranks:
+            z = F.shiftleft(z, 1).bitwiseOR(F.shiftright(rank, bit).bitwiseAND(F.lit(1)).cast("bigint"))
+    return z
+
+
+def cluster_by_columns(rows: DataFrame, dest: str, columns: Sequence[str], files: int) -> None:
+    """Write ``rows`` to ``files`` Parquet files of about equal size in which each of ``columns`` covers a narrow range.
+
+    Every column is cut into ranges of equally many rows, and rows are stored in the order of a
+    space-filling curve over the range numbers. A file is a stretch of that curve, so its value
+    ranges let lookups on any of the columns skip it. Very common values spread over several
+    files. Equal rows may trade places between runs; none is lost.
+    """
+    row_hash = F.xxhash64(*[quoted(c) for c in rows.columns])
+    ranks = [
+        column_rank(c, rank_bounds(rows, c, 1 << RANK_BITS), rows.schema[c].dataType, F.xxhash64(F.lit(i), row_hash))
+        for i, c in enumerate(columns)
+    ]
+    placed = rows.withColumns({"__curve": interleaved(ranks, RANK_BITS), "__tag": row_hash})
+    spread = placed.repartitionByRange(files, "__curve", "__tag").sortWithinPartitions("__curve")
+    spread.drop("__curve", "__tag").write.mode("errorifexists").parquet(dest)
+
+
 # --- audit history ----------------------------------------------------------
 
 AUDIT_SCHEMA = "version bigint, written_at timestamp, operation string, num_rows bigint"

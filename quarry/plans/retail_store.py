@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from quarry.operators.maintenance import (
     audited_write,
     check_same_schema,
     check_unique_source_matches,
+    cluster_by_columns,
     cluster_files,
     compact_files,
     file_listing,
@@ -241,6 +243,23 @@ def lookup_file_spread(
     )
 
 
+def cluster_for_lookups(spark: SparkSession, lines: DataFrame, dest: str, table: str, lookups: Mapping[str, object], files: int = 64) -> DataFrame:
+    """Store ``lines`` clustered by all columns of ``lookups`` (column: value), register them and look each value up.
+
+    One row per lookup: its column, the rows found, the table's files, and those whose lowest to
+    highest value includes the one looked up. The other files need not be read.
+    """
+    cluster_by_columns(lines.select(*RETAIL_COLUMNS), dest, list(lookups), files)
+    stored = register_partitioned_table(spark, table, dest, retail_schema(), [])
+    found = [
+        value_file_spread(stored, column, value).select(
+            F.lit(column).alias("lookup"), "rows", "files", F.col("files_admitting").alias("files_in_range")
+        )
+        for column, value in lookups.items()
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
 def vacuum_report(
     spark: SparkSession, root: str, table: str, retain: dt.timedelta = dt.timedelta(days=7),
     now: dt.datetime | None = None,
@@ -297,6 +316,15 @@ def retail_version_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_changes(load_table(spark, base_dir, "retail_lines"), load_table(spark, base_dir, "retail_changes"))
 
 
+def retail_cluster_two_columns(
+    spark: SparkSession, base_dir: str, code: str = DEFAULT_STOCK_CODE, customer: int = 12000, table: str = "retail_lines_two_columns"
+) -> DataFrame:
+    """Retail lines stored so that lookups by stock code and by customer both skip most files."""
+    dest = f"{scratch_dir(spark, 'retail-two-columns')}/lines"
+    lookups = {"stock_code": code, "customer_id": customer}
+    return cluster_for_lookups(spark, load_table(spark, base_dir, "retail_lines"), dest, table, lookups)
+
+
 def customer_counts_build(spark: SparkSession, base_dir: str, table: str = "customer_counts") -> DataFrame:
     """Lines per (customer, country), stored by country and registered."""
     counts = customer_counts(load_table(spark, base_dir, "retail_lines"))
