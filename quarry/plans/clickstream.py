@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.quality import ExpectedColumn, check_contract
-from quarry.session import load_table
-from quarry.sources.files import csv_scan_header, csv_scan_raw, read_validated
+from quarry.session import load_table, started_jobs
+from quarry.sources.files import csv_scan_header, csv_scan_infer, csv_scan_raw, csv_scan_schema, read_validated
 
 # the schema the tab-separated dump is asserted to have, in column order
 CLICKSTREAM_DDL = "prev_id int, curr_id int, n int, prev_title string, curr_title string, type string"
@@ -65,6 +65,22 @@ def top_targets(clicks: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def schema_cost(spark: SparkSession, path: str) -> DataFrame:
+    """What it costs to learn the columns of the tab-separated dump: declared against inferred types.
+
+    One row per read: ``jobs`` it started until its names and types were known, and the rows it returns.
+    """
+    reads = {
+        "declared": lambda: csv_scan_schema(spark, path, CLICKSTREAM_DDL, sep="\t"),
+        "inferred": lambda: csv_scan_infer(spark, path, sep="\t"),
+    }
+    parts = []
+    for name, open_read in reads.items():
+        (rows, _), jobs = started_jobs(spark, lambda: ((opened := open_read()), opened.schema))
+        parts.append(rows.agg(F.lit(name).alias("read"), F.lit(jobs).cast("bigint").alias("jobs"), F.count(F.lit(1)).alias("rows")))
+    return parts[0].unionByName(parts[1])
+
+
 # --- named queries ---------------------------------------------------------
 
 

@@ -11,6 +11,8 @@ return countries as they were.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.maintenance import (
+    attach_partitions,
     audited_write,
     check_same_schema,
     check_unique_source_matches,
@@ -32,6 +35,8 @@ from quarry.operators.maintenance import (
     merge_accumulate,
     merge_touched_partitions,
     merge_upsert,
+    partition_folders,
+    read_partitioned,
     register_partitioned_table,
     vacuum_candidates,
     value_file_spread,
@@ -47,6 +52,9 @@ log = logging.getLogger(__name__)
 PARTITION_COLS = ["country"]
 MERGE_KEYS = ["invoice_no", "stock_code"]
 COUNT_KEYS = ["customer_id", "country"]
+BATCH_PARTITIONS = ["batch_id", "country"]
+#: The id under which the lines stored first are kept.
+FIRST_BATCH = "(first)"
 
 
 def retail_schema() -> T.StructType:
@@ -199,6 +207,68 @@ def refresh_counts(
     return refreshed
 
 
+def folded_batches(spark: SparkSession, counts: str) -> list[str]:
+    """Ids of the batches that the stored counts hold, in the order in which they were folded."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {qualified(None, counts)}").where("key = 'folded_batches'").first()
+    return json.loads(found["value"]) if found else []
+
+
+def switch_counts(spark: SparkSession, counts: str, rows: DataFrame, batches: Sequence[str], dest: str) -> None:
+    """Store ``rows`` as the next version of the counts and make the view ``counts`` show it.
+
+    One statement switches the view and the ids of the batches folded so far, so that they always
+    belong together.
+    """
+    version = f"{counts}_v{len(batches)}"
+    store_counts(spark, rows, dest, version)
+    ids = json.dumps(list(batches)).replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {qualified(None, counts)} TBLPROPERTIES ('folded_batches' = '{ids}') AS "
+        f"SELECT customer_id, IF(country_is_empty, '', country) AS country, total_orders FROM {qualified(None, version)}"
+    )
+
+
+def add_batch_lines(spark: SparkSession, lines: str, batch: DataFrame, batch_id: str, dest: str) -> None:
+    """Add a batch to the stored lines, as partitions of its own.
+
+    Its rows are written to the new folder ``dest`` first. Partitions that the batch has already are
+    left as they are, so a batch that was added in part is completed and never doubled.
+    """
+    partitioned_sink(to_store(batch.select(*RETAIL_COLUMNS)), dest, PARTITION_COLS)
+    folders = partition_folders(read_partitioned(spark, dest, PARTITION_COLS), PARTITION_COLS) if not batch.isEmpty() else []
+    attach_partitions(spark, lines, BATCH_PARTITIONS, [(batch_id, *folder) for folder in folders])
+
+
+def start_batches(spark: SparkSession, lines: DataFrame, counts_name: str, lines_name: str, root: str) -> None:
+    """Store lines and their counts under ``root`` for batches to be folded into."""
+    named = to_store(lines.select(*RETAIL_COLUMNS)).withColumn("batch_id", F.lit(FIRST_BATCH))
+    columns = [*[c for c in named.columns if c not in BATCH_PARTITIONS], *BATCH_PARTITIONS]
+    partitioned_sink(named.select(*columns), f"{root}/lines", BATCH_PARTITIONS)
+    schema = T.StructType([named.schema[c] for c in columns])
+    stored = register_partitioned_table(spark, lines_name, f"{root}/lines", schema, BATCH_PARTITIONS)
+    switch_counts(spark, counts_name, customer_counts(from_store(stored)), [FIRST_BATCH], f"{root}/counts")
+
+
+def fold_batch_once(spark: SparkSession, batch: DataFrame, batch_id: str, counts_name: str, lines_name: str, root: str) -> DataFrame:
+    """Fold a numbered batch of lines into the stored counts and add it to the stored lines, once.
+
+    A batch whose id was folded before changes nothing, whatever it holds. A run that stopped at any
+    point can be started again with the same batch: counts that hold it are left alone, and its
+    lines are added or completed. ``root`` is a new folder for each run. Returns the counts.
+    """
+    if not batch_id:
+        raise ValueError("a batch needs an id")
+    folded = folded_batches(spark, counts_name)
+    if batch_id not in folded:
+        counts = merge_accumulate(spark.table(counts_name), customer_counts(batch), COUNT_KEYS, ["total_orders"])
+        switch_counts(spark, counts_name, counts, [*folded, batch_id], f"{root}/counts")
+    finished = f"lines_of_{hashlib.sha256(batch_id.encode()).hexdigest()}"
+    if not spark.sql(f"SHOW TBLPROPERTIES {qualified(None, lines_name)}").where(F.col("key") == finished).count():
+        add_batch_lines(spark, lines_name, batch, batch_id, f"{root}/lines")
+        spark.sql(f"ALTER TABLE {qualified(None, lines_name)} SET TBLPROPERTIES ('{finished}' = 'stored')")
+    return spark.table(counts_name)
+
+
 def compact_table(
     spark: SparkSession, src: str, dest: str, table: str, target_bytes: int
 ) -> DataFrame:
@@ -344,6 +414,17 @@ def customer_counts_refresh(
     return refresh_counts(spark, counts_table, f"{root}/counts_v1", lines_table, lines_path, batch)
 
 
+def customer_counts_resent_batches(
+    spark: SparkSession, base_dir: str, counts_table: str = "customer_counts_batched", lines_table: str = "retail_lines_batched"
+) -> DataFrame:
+    """Lines and counts stored, then the change batch folded in as 'a', sent again as 'a', and sent as 'b'."""
+    start_batches(spark, load_table(spark, base_dir, "retail_lines"), counts_table, lines_table, scratch_dir(spark, "batches"))
+    batch = load_table(spark, base_dir, "retail_changes")
+    for batch_id in ("a", "a", "b"):
+        counts = fold_batch_once(spark, batch, batch_id, counts_table, lines_table, scratch_dir(spark, "batch"))
+    return counts
+
+
 def retail_table_history(spark: SparkSession, base_dir: str, table: str = "retail_lines_audited") -> DataFrame:
     """Write, append and merge on a fresh table, one audit row each; the history newest first."""
     root = scratch_dir(spark, "retail-history")
@@ -383,6 +464,14 @@ COUNTS_BUILD_SQL = """
 SELECT customer_id, country, COUNT(*) AS total_orders FROM retail_lines GROUP BY customer_id, country
 """
 
+RESENT_BATCHES_SQL = """
+WITH b AS (SELECT customer_id, country, COUNT(*) AS n FROM retail_lines GROUP BY ALL),
+     c AS (SELECT customer_id, country, COUNT(*) AS n FROM retail_changes GROUP BY ALL),
+     parts AS (SELECT *, 'base' AS batch FROM b UNION ALL SELECT *, 'a' FROM c UNION ALL SELECT *, 'b' FROM c)
+SELECT customer_id, country, SUM(n) AS total_orders
+FROM parts GROUP BY customer_id, country, CASE WHEN customer_id IS NULL OR country IS NULL THEN batch END
+"""
+
 COUNTS_REFRESH_SQL = """
 WITH b AS (SELECT customer_id, country, COUNT(*) AS n FROM retail_lines GROUP BY ALL),
      c AS (SELECT customer_id, country, COUNT(*) AS n FROM retail_changes GROUP BY ALL)

@@ -11,10 +11,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Path of the Parquet file or folder holding table ``name`` under ``base_dir``."""
@@ -61,6 +66,25 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+def started_jobs(spark: SparkSession, action: Callable[[], Result]) -> tuple[Result, int]:
+    """Run ``action`` and count the Spark jobs it starts on this thread."""
+    sc = spark.sparkContext
+    tracker, own, after = sc.statusTracker(), f"counted-{uuid.uuid4().hex}", f"after-{uuid.uuid4().hex}"
+    before = [sc.getLocalProperty(f"spark.{name}") for name in ("jobGroup.id", "job.description")]
+    try:
+        sc.setJobGroup(own, "counted jobs")
+        result = action()
+        # the tracker hears of jobs in order but a little late: once it knows a later job, it knows them all
+        sc.setJobGroup(after, "end of the count")
+        spark.range(1).collect()
+        while not tracker.getJobIdsForGroup(after):
+            time.sleep(0.01)
+    finally:
+        for name, value in zip(("jobGroup.id", "job.description"), before):
+            sc.setLocalProperty(f"spark.{name}", value)
+    return result, len(tracker.getJobIdsForGroup(own))
+
+
 def local_session(app_name: str = "quarry", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session tuned for small inputs; cluster jobs bring their own session."""
     return (

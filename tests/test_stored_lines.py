@@ -9,7 +9,7 @@ import pytest
 from quarry.operators.quality import version_diff
 from quarry.plans import retail_store
 from quarry.plans.retail import RETAIL_DDL
-from quarry.session import scratch_dir
+from quarry.session import load_table, scratch_dir
 from tests.conftest import assert_same_bag, data_dir
 
 # made-up lines with an empty, a blank and a missing country, and a repeated row
@@ -69,3 +69,36 @@ def test_version_diff_refuses_ambiguous_changes(spark, lines, changes):
 def test_version_diff_matches_sql(spark, which):
     base = data_dir(which)
     assert_same_bag(retail_store.retail_version_diff(spark, base), retail_store.VERSION_DIFF_SQL, base)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_resent_batches_match_sql(spark, which):
+    base = data_dir(which)
+    assert_same_bag(retail_store.customer_counts_resent_batches(spark, base), retail_store.RESENT_BATCHES_SQL, base)
+    expected = load_table(spark, base, "retail_lines").count() + 2 * load_table(spark, base, "retail_changes").count()
+    assert spark.table("retail_lines_batched").count() == expected
+
+
+@pytest.mark.parametrize("stop", ["switch_counts", "add_batch_lines", "attach_partitions", "in the middle"])
+def test_a_stopped_batch_is_finished_once(spark, lines, changes, monkeypatch, stop):
+    names = [f"{kind}_{stop.replace(' ', '_')}" for kind in ("counts", "lines")]
+    retail_store.start_batches(spark, lines, *names, scratch_dir(spark, "batches"))
+
+    def fold(batch_id):
+        return retail_store.fold_batch_once(spark, changes, batch_id, *names, scratch_dir(spark, "batch"))
+
+    def stopped(*args):
+        if stop == "in the middle":
+            attach(*args[:-1], args[-1][:1])  # one of the partitions gets there
+        raise RuntimeError("stopped")
+
+    attach = retail_store.attach_partitions
+    with monkeypatch.context() as patch:
+        patch.setattr(retail_store, "attach_partitions" if stop == "in the middle" else stop, stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            fold("it's 'a'")
+    for batch_id in ("it's 'a'", "it's 'a'", "b"):
+        counts = fold(batch_id)
+    assert bag(retail_store.from_store(spark.table(names[1]))) == Counter(LINES + CHANGES + CHANGES)
+    assert bag(counts) == Counter({(7, "", 4): 1, (None, None, 1): 1, (8, " ", 3): 1, (8, "007", 3): 1, (1, "", 2): 1})
+    assert retail_store.folded_batches(spark, names[0]) == ["(first)", "it's 'a'", "b"]
