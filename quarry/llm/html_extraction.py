@@ -39,6 +39,10 @@ SKIPPED_NAMES = frozenset(
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 REGIONS = frozenset("article main section div td body".split())
+#: An element that ends with the next of its kind is not looked for beyond these.
+BARRIERS = REGIONS | {"ul", "ol", "table"}
+#: Elements whose ids are anchors made from their own words, such as "related-work".
+ANCHORED = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 #: Lines on each side that smoothing covers, and its standard deviation in lines.
 REACH, SPREAD = 4, 1.5
 #: Characters per tag of plain prose. Longer lines count no more, so one of them can't lift the threshold above the others.
@@ -46,7 +50,9 @@ PROSE_RATIO = 50.0
 
 
 class LineParser(HTMLParser):
-    """Collects a page's lines as (text, tags, region, form); skipped ones have no region, those outside forms have form 0.
+    """Collects a page's lines as (text, tags, region, form, linked).
+
+    Skipped lines have no region, those outside forms have form 0, and ``linked`` ones are links throughout.
 
     An article or main element inside a skipped wrapper or a form starts afresh, unless its own
     name marks it, as in a list of comments, or an element that never holds an article is around it.
@@ -54,37 +60,48 @@ class LineParser(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int | None, int]] = []
+        self.lines: list[tuple[str, int, int | None, int, bool]] = []
         self.open: list[tuple[str, bool, int, int]] = []  # element, whether its text is skipped, its region, its form
+        # kept beside the open elements, so that no event has to go through them all
+        self.count: Counter[str] = Counter()
+        self.skipping = 0
+        self.ending: list[int] = []  # places of those that end with the next of their kind, and of the barriers
         self.parts: list[str] = []
         self.tags = self.regions = self.forms = 0
+        self.linked = True
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text or self.tags:
             _, skipped, region, form = self.open[-1] if self.open else ("", False, 0, 0)
-            self.lines.append((text, self.tags, None if skipped else region, form))
-        self.parts, self.tags = [], 0
+            self.lines.append((text, self.tags, None if skipped else region, form, self.linked))
+        self.parts, self.tags, self.linked = [], 0, True
 
     def _close(self, depth: int) -> None:
         if any(x[0] in BLOCKS for x in self.open[depth:]) or any(x[1] for x in self.open[depth:]):
             self._end_line()
+        for tag, *_ in self.open[depth:]:
+            self.count[tag] -= 1
+            self.skipping -= tag in SKIPPED
         del self.open[depth:]
+        while self.ending and self.ending[-1] >= depth:
+            self.ending.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in SELF_CLOSING:
-            for depth in range(len(self.open) - 1, -1, -1):
+            for depth in reversed(self.ending):
                 if self.open[depth][0] == tag:
                     self._close(depth)
                     break
-                if self.open[depth][0] in REGIONS or self.open[depth][0] in ("ul", "ol", "table"):
+                if self.open[depth][0] in BARRIERS:
                     break
         _, skipped, region, form = self.open[-1] if self.open else ("", False, 0, 0)
         names = {
-            word.replace("_", "-").split("-")[0] for name, value in attrs if name in ("class", "id", "role") and value
+            word.replace("_", "-").split("-")[0] for name, value in attrs
+            if value and (name in ("class", "role") or name == "id" and tag not in ANCHORED)
             for word in value.lower().split()
         }
-        in_article = any(x[0] in ("article", "main") for x in self.open)
+        in_article = self.count["article"] + self.count["main"] > 0
         skip = tag not in ("html", "body", "article", "main") and (
             tag in SKIPPED or not names.isdisjoint(SKIPPED_NAMES) or tag == "header" and not in_article
             or tag == "form" and in_article
@@ -100,25 +117,31 @@ class LineParser(HTMLParser):
             self.regions += 1
             region = self.regions
         afresh = tag in ("article", "main") and not in_article and names.isdisjoint(SKIPPED_NAMES)
-        if afresh and not any(x[0] in SKIPPED for x in self.open):
+        if afresh and not self.skipping:
             skipped, form = False, 0
         elif tag == "form" and not form and not in_article:
             self.forms += 1
             form = self.forms
+        if tag in SELF_CLOSING or tag in BARRIERS:
+            self.ending.append(len(self.open))
         self.open.append((tag, skipped or skip, region, form))
+        self.count[tag] += 1
+        self.skipping += tag in SKIPPED
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
-        for depth in range(len(self.open) - 1, -1, -1):
+        for depth in range(len(self.open) - 1, -1, -1) if self.count[tag] else ():
             if self.open[depth][0] == tag:
                 self._close(depth)
                 break
 
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
+        if self.linked and not self.count["a"] and not data.isspace():
+            self.linked = False
 
 
 def smoothed(ratios: np.ndarray) -> np.ndarray:
@@ -140,18 +163,24 @@ def main_text(html: str | None) -> str:
     parser._close(0)
     parser._end_line()
     sizes = Counter()
-    for text, _, region, form in parser.lines:
+    for text, _, region, form, _ in parser.lines:
         sizes[form] += len(text) if region is not None else 0
     wrappers = {form for form, size in sizes.items() if not form or 2 * size > sizes.total()}
-    lines = [(text, tags, region if form in wrappers else None) for text, tags, region, form in parser.lines if text]
-    ratios = np.array([min(PROSE_RATIO, len(text) / max(1, tags)) if region is not None else 0.0 for text, tags, region in lines])
+    lines = [(text, tags, region if form in wrappers else None, linked) for text, tags, region, form, linked in parser.lines if text]
+    ratios = np.array([min(PROSE_RATIO, len(text) / max(1, tags)) if region is not None else 0.0 for text, tags, region, _ in lines])
     if not ratios.any():
         return ""
     smooth = smoothed(ratios)
     # lines above the threshold cluster as content; the best line always does
     content = (smooth >= min(smooth.std(), smooth[ratios > 0].max())) & (ratios > 0)
-    chosen = {lines[i][2] for i in np.flatnonzero(content)}
-    return "\n\n".join(text for text, _, region in lines if region in chosen and region is not None)
+    plain = content & ~np.array([linked for *_, linked in lines])  # a menu beside a long paragraph is still a menu
+    chosen = {lines[i][2] for i in np.flatnonzero(plain if plain.any() else content)}
+    inside = np.flatnonzero([region in chosen for _, _, region, _ in lines])
+    # short blocks between chosen ones belong to the text too, unless they are menus
+    return "\n\n".join(
+        text for i, (text, _, region, linked) in enumerate(lines)
+        if region is not None and (region in chosen or inside[0] < i < inside[-1] and not linked)
+    )
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -333,6 +334,28 @@ def test_main_text_beside_a_very_long_paragraph(longest):
     assert main_text(page).split("\n\n")[-60:] == paragraphs
 
 
+def test_main_text_keeps_headings_with_anchors():
+    words = ["related-work", "search-methods", "social-impact", "comments"]
+    parts = "".join(f"<h2 id='{w}'>About {w}</h2><p id='{w}-1'>Some text on {w}, as long as paragraphs are.</p>" for w in words)
+    found = main_text(f"<article>{parts}<div id=comments><p>A reader says much about this article.</p></div></article>")
+    assert found.split("\n\n") == [t for w in words for t in (f"About {w}", f"Some text on {w}, as long as paragraphs are.")]
+
+
+def test_main_text_keeps_short_blocks_between_long_ones():
+    long = "A long paragraph of the article, with many words that make it plain text. " * 4
+    blocks = [long.strip(), *[f"Short {i}." for i in range(6)], long.strip(), "So it ends.", long.strip()]
+    menu = "<div><a href=x>Home</a> <a href=y>News</a></div>"
+    page = menu + menu.join(f"<div><p>{b}</p></div>" for b in blocks) + menu
+    assert main_text(page).split("\n\n") == blocks
+
+
+@pytest.mark.parametrize("tags", ["<b>", "<div>", "<p><b>", "<li><i>x", "</b>", "<b></i>"])
+def test_main_text_of_many_unclosed_tags(tags):
+    begin = time.process_time()
+    assert "The text." in main_text(f"<li><div><p>The text.{'<b>' * 20_000}{tags * 50_000}")
+    assert time.process_time() - begin < 5
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 13, 16, 17, 31, 32])
 def test_bit_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1003, dtype=np.uint64).astype("<u4")
