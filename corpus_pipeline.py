@@ -23,29 +23,45 @@ from quarry.session import load_table
 SEQUENCE_DOCUMENTS = 64
 
 
+def numbered_columns(docs: DataFrame) -> dict[str, str]:
+    """New names for all columns but doc_id and text, which no stage uses for its own."""
+    return {name: f"column {i}" for i, name in enumerate(docs.columns) if name not in ("doc_id", "text")}
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     return keep_good_documents(docs)
 
 
 def without_line_runs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without runs of lines that an earlier one holds; those of which nothing is left go."""
-    cut = without_repeated_lines(docs).where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines")))
-    length = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Documents without runs of lines that an earlier one holds; those of which nothing is left go.
+
+    A document without text or lines stays. ``n_chars``, if there is one, follows the text.
+    """
+    names = numbered_columns(docs)
+    cut = without_repeated_lines(docs.withColumnsRenamed(names)).where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines")))
+    if "n_chars" in names:
+        n_chars = names["n_chars"]
+        length = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col(n_chars))
+        cut = cut.withColumn(n_chars, length.cast(docs.schema["n_chars"].dataType))
+    return cut.select(*[F.col(names.get(c, c)).alias(c) for c in docs.columns])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: that with the smallest id, or any one if none has an id.
 
+    Documents without words are a group of their own.
     Rows are told apart by a key of their own, so of rows that share an id or have none only one stays too.
     """
-    keyed = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    names = numbered_columns(docs)
+    keyed = docs.withColumnsRenamed(names).withColumn("row_key", F.monotonically_increasing_id())
+    keyed = materialize(keyed, "keyed-documents")
     groups = near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"))
     members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     kept = members.groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
-    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
+    own = keyed.join(kept, "row_key", "left_semi")
+    return own.select(*[F.col(names.get(c, c)).alias(c) for c in docs.columns])
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
