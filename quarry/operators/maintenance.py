@@ -447,11 +447,12 @@ def compact_files(
     for c in partition_cols:
         m = data[c].eqNullSafe(sized[f"__p_{c}"])
         cond = m if cond is None else cond & m
+    # numbered before the join: a task that is run again gives each row the same slot
+    data = data.withColumn("__row", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
     # one row per partition folder; adaptive execution broadcasts it when its measured size is small
     with_slots = data.join(sized, on=cond, how="inner")
-    slot = F.pmod(F.xxhash64(*[F.col(c) for c in data.columns], F.monotonically_increasing_id()), F.col("__slots"))
-    spread = with_slots.withColumn("__slot", slot).repartition(*[F.col(c) for c in partition_cols], F.col("__slot"))
-    spread.select(*data.columns).write.mode("errorifexists").partitionBy(*partition_cols).parquet(dest)
+    spread = with_slots.withColumn("__slot", F.pmod("__row", F.col("__slots"))).repartition(*[F.col(c) for c in partition_cols], F.col("__slot"))
+    spread.select(*data.columns).drop("__row").write.mode("errorifexists").partitionBy(*partition_cols).parquet(dest)
     return read_partitioned(spark, dest, partition_cols)
 
 

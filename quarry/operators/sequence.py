@@ -14,17 +14,16 @@ operators here spread the work instead:
    are prefix-combined over the earlier buckets and joined back as offsets.
 
 Row frames of a few rows (sliding statistics, lag and lead) are computed from
-the positions by sending each row to the few positions whose frame contains it
-and aggregating per (key, position), which spreads evenly whatever the skew.
+the positions: a key's rows are cut into blocks of equally many, each block is
+framed by one task, and only the few rows at its edges go to the blocks beside it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.operators.columns import quoted
 from quarry.session import checkpoint_root
@@ -35,6 +34,9 @@ _N_IN = "__seq_n_in"
 _OFF = "__seq_off"
 _KEY = "__seq_key"
 
+#: Rows of a key that are framed together.
+FRAME_BLOCK = 65_536
+
 _RUNNING_FUNCS = ("sum", "count", "min", "max")
 
 
@@ -141,6 +143,29 @@ def sequence_rows(
     return out.select(*[quoted(c) for c in df.columns], position, *running.keys())
 
 
+def framed_blocks(
+    df: DataFrame, keys: Sequence[str], position: str, preceding: int, following: int
+) -> tuple[DataFrame, WindowSpec]:
+    """Cut each key group into blocks whose rows find all their neighbours within the block.
+
+    ``df`` must carry a dense 1-based ``position`` per key group (as made by :func:`sequence_rows`).
+    Returns its rows, marked ``__own``, with copies of the last ``preceding`` and first ``following``
+    rows of the neighbouring blocks, and a window over each block by position. Every row is
+    shuffled once and a common key spans many tasks. Keep only the ``__own`` rows afterwards.
+    """
+    if preceding < 0 or following < 0:
+        raise ValueError("frame bounds must be non-negative")
+    size = max(FRAME_BLOCK, preceding, following)
+    place = quoted(position).cast("bigint") - 1
+    within = place % size
+    block = ((place - within) / size).cast("bigint")
+    blocks = [F.struct(block.alias("__block"), F.lit(True).alias("__own"))]
+    for edge, beside in ((within >= size - preceding, 1), (within < following, -1)):
+        blocks.append(F.when(edge, F.struct((block + beside).alias("__block"), F.lit(False).alias("__own"))))
+    dealt = df.select(*[quoted(c) for c in df.columns], F.inline(F.array_compact(F.array(*blocks))))
+    return dealt, Window.partitionBy(*[quoted(k) for k in keys], "__block").orderBy(quoted(position))
+
+
 def frame_rows(
     df: DataFrame,
     keys: Sequence[str],
@@ -155,32 +180,13 @@ def frame_rows(
     :func:`sequence_rows`). For each row, the frame is the rows at positions
     ``position - preceding`` to ``position + following`` of the same group.
     Returns the input columns plus ``__frame``: an array of
-    ``struct(offset, value)`` for the frame rows that exist, where ``offset`` is
-    the frame row's position minus the current row's. Each row is copied to the
-    ``preceding + following + 1`` positions whose frames contain it and the copies
-    are grouped per (keys, position), at most ``preceding + following + 1``
-    entries each, so the work is spread evenly even when one key holds most
-    rows; the copy for the row's own frame carries the row, so no join is needed.
+    ``struct(offset, value)`` for the frame rows that exist, in order, where ``offset``
+    is the frame row's position minus the current row's.
     """
-    if preceding < 0 or following < 0:
-        raise ValueError("frame bounds must be non-negative")
-    key = F.struct(*[quoted(k) for k in keys]) if keys else F.lit(0)
-    row = F.struct(*[quoted(c) for c in df.columns])
-    none_row = F.lit(None).cast(T.StructType([df.schema[c] for c in df.columns]))
-    # a row at p belongs to the frames of rows p + j, where it sits at offset -j;
-    # the copy for its own frame (j = 0) also carries the whole row
-    copies = F.array(
-        *[
-            F.struct(
-                (quoted(position) + F.lit(j)).alias("p"),
-                (row if j == 0 else none_row).alias("row"),
-                F.struct(F.lit(-j).alias("offset"), value.alias("value")).alias("item"),
-            )
-            for j in range(-following, preceding + 1)
-        ]
-    )
-    spread = df.select(key.alias("__frame_key"), F.explode(copies).alias("e")).select("__frame_key", "e.*")
-    frames = spread.groupBy("__frame_key", "p").agg(
-        F.first("row", ignorenulls=True).alias("row"), F.array_sort(F.collect_list("item")).alias("__frame")
+    blocks, window = framed_blocks(df, keys, position, preceding, following)
+    items = F.collect_list(F.struct(quoted(position).alias("p"), value.alias("v"))).over(window.rowsBetween(-preceding, following))
+    frame = F.transform(
+        "__items", lambda item: F.struct((item["p"] - quoted(position)).cast("int").alias("offset"), item["v"].alias("value"))
     )
-    return frames.where(F.col("row").isNotNull()).select("row.*", "__frame")
+    columns = [quoted(c) for c in df.columns]
+    return blocks.select(*columns, "__own", items.alias("__items")).where("__own").select(*columns, frame.alias("__frame"))

@@ -13,10 +13,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.operators.columns import quoted
-from quarry.operators.sequence import frame_rows, sequence_rows
+from quarry.operators.sequence import frame_rows, framed_blocks, sequence_rows
 from quarry.session import checkpoint_root
 
 _PARTIAL = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
@@ -31,11 +30,6 @@ def _order_spec(col: str, ascending: bool, nulls_first: bool) -> Column:
     return c.desc_nulls_first() if nulls_first else c.desc_nulls_last()
 
 
-def _whole_row(df: DataFrame) -> Column:
-    """Every column of ``df`` in one struct, names quoted so dots and spaces survive."""
-    return F.struct(*[quoted(c) for c in df.columns])
-
-
 def _join_back(df: DataFrame, table: DataFrame, on: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Join ``table`` (one row per ``on`` values) to ``df``, matching NULLs, adding ``keep``."""
     renamed = table.select(*[quoted(c).alias(f"__jb_{i}") for i, c in enumerate(on)], *[quoted(c) for c in keep])
@@ -132,30 +126,14 @@ def first_last_rows(df: DataFrame, keys: Sequence[str], position: str, value: Co
 def lead_lag(df: DataFrame, keys: Sequence[str], position: str, value: Column, offset: int = 1) -> DataFrame:
     """Value ``offset`` rows before (``prev_amt``) and after (``next_amt``) within the key; NULL at the edges.
 
-    Every row goes out three times: itself at its own position, and its value
-    to the positions ``offset`` after and before it. One aggregate per (key,
-    position), never more than three entries, puts each row back together with
-    its neighbours: one shuffle, no join, and no key gathered in one task.
+    Each row is shuffled once, and no key is gathered in one task.
     """
     if offset < 1:
         raise ValueError("offset must be at least 1")
-    key = F.struct(*[quoted(k) for k in keys]) if keys else F.lit(0)
-    pos, val = quoted(position), value
-    none_row = F.lit(None).cast(T.StructType([df.schema[c] for c in df.columns]))
-    none_val = F.lit(None).cast(df.select(value).schema[0].dataType)
-    entries = F.array(
-        F.struct(pos.alias("p"), _whole_row(df).alias("row"), none_val.alias("prev"), none_val.alias("next")),
-        F.struct((pos + offset).alias("p"), none_row.alias("row"), val.alias("prev"), none_val.alias("next")),
-        F.struct((pos - offset).alias("p"), none_row.alias("row"), none_val.alias("prev"), val.alias("next")),
-    )
-    spread = df.select(key.alias("__nb_key"), F.explode(entries).alias("e")).select("__nb_key", "e.*")
-    # one entry per group carries the row and at most one each the neighbours; the rest are NULL
-    grouped = spread.groupBy("__nb_key", "p").agg(
-        F.first("row", ignorenulls=True).alias("row"),
-        F.first("prev", ignorenulls=True).alias("prev_amt"),
-        F.first("next", ignorenulls=True).alias("next_amt"),
-    )
-    return grouped.where(F.col("row").isNotNull()).select("row.*", "prev_amt", "next_amt")
+    blocks, window = framed_blocks(df, keys, position, offset, offset)
+    neighbours = [F.lag(value, offset).over(window).alias("prev_amt"), F.lead(value, offset).over(window).alias("next_amt")]
+    columns = [quoted(c) for c in df.columns]
+    return blocks.select(*columns, "__own", *neighbours).where("__own").drop("__own")
 
 
 def dense_rank_by(

@@ -141,3 +141,20 @@ def test_window_operators_accept_empty_input(spark):
         frame_rows(numbered, ["k"], "p", F.col("a"), preceding=2),
     ]
     assert [o.count() for o in outs] == [0] * len(outs)
+
+
+def test_frames_reach_over_block_edges(spark, monkeypatch):
+    from quarry.operators import sequence
+    from quarry.operators.windows import lead_lag
+
+    monkeypatch.setattr(sequence, "FRAME_BLOCK", 4)
+    rows = [(k, p, p * 10) for k, n in (("a", 23), (None, 9), ("b", 1)) for p in range(1, n + 1)]
+    df = spark.createDataFrame(rows, "k string, pos long, v int").repartition(5)
+    last = {k: p for k, p, _ in rows}
+    for r in frame_rows(df, ["k"], "pos", F.col("v"), preceding=3, following=1).collect():
+        places = range(max(1, r.pos - 3), min(last[r.k], r.pos + 1) + 1)
+        assert [tuple(x) for x in r["__frame"]] == [(p - r.pos, p * 10) for p in places]
+    found = lead_lag(df, ["k"], "pos", F.col("v"), offset=6).collect()
+    assert sorted((str(r.k), r.pos, r.prev_amt, r.next_amt) for r in found) == sorted(
+        (str(k), p, v - 60 if p > 6 else None, v + 60 if p + 6 <= last[k] else None) for k, p, v in rows
+    )
