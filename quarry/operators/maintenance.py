@@ -13,6 +13,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -327,6 +329,21 @@ def file_listing(spark: SparkSession, root: str, glob: str = "*.parquet") -> Dat
     )
 
 
+def partition_files(spark: SparkSession, root: str, partition_cols: Sequence[str]) -> DataFrame:
+    """Files and bytes of each partition of the Parquet folder ``root``, from its file listing alone.
+
+    Partition values are text, taken from the folder names; ``folder`` is where a partition lies.
+    """
+    files = file_listing(spark, root).withColumn("folder", F.regexp_extract("path", r"^(.*)/[^/]*$", 1))
+    per_folder = files.groupBy("folder").agg(F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"))
+    values = []
+    for name in partition_cols:
+        text = F.regexp_extract("folder", f"/{re.escape(name)}=([^/]*)", 1)
+        known = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+        values.append(F.when(text != "__HIVE_DEFAULT_PARTITION__", known).alias(name))
+    return per_folder.select(*values, "folder", "files", "bytes")
+
+
 def file_stats(spark: SparkSession, root: str, glob: str = "*.parquet") -> DataFrame:
     """Files and bytes per folder below ``root``, counted recursively."""
     files = file_listing(spark, root, glob)
@@ -433,27 +450,48 @@ def compact_files(
     parallel while a small one becomes a single file. Rows are unchanged.
     """
     data = read_rewrite_source(spark, src, dest, partition_cols)
-    sized = (
-        data.select(*partition_cols, F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("b"))
-        .distinct()
-        .groupBy(*partition_cols)
-        .agg(F.sum("b").alias("bytes"))
-        .select(
-            *[F.col(c).alias(f"__p_{c}") for c in partition_cols],
-            F.greatest(F.lit(1), F.floor(F.col("bytes") / F.lit(SLOT_TARGETS * target_bytes))).cast("int").alias("__slots"),
-        )
-    )
-    cond = None
-    for c in partition_cols:
-        m = data[c].eqNullSafe(sized[f"__p_{c}"])
-        cond = m if cond is None else cond & m
+    if "/" in src:
+        sizes = partition_files(spark, src, partition_cols)
+    else:  # a table's partitions may lie anywhere, so its own scan has to name the files
+        sizes = data.select(*partition_cols, F.col("_metadata.file_path"), F.col("_metadata.file_size").alias("bytes")).distinct()
+    write_compacted(data, sizes, dest, partition_cols, target_bytes)
+    return read_partitioned(spark, dest, partition_cols)
+
+
+def write_compacted(data: DataFrame, sizes: DataFrame, dest: str, partition_cols: Sequence[str], target_bytes: int) -> None:
+    """Write ``data`` to ``dest`` with one file slot per ``SLOT_TARGETS`` times ``target_bytes`` of each partition's ``sizes``."""
+    slots = F.greatest(F.lit(1), F.floor(F.sum("bytes") / F.lit(SLOT_TARGETS * target_bytes))).cast("int")
+    sized = sizes.groupBy(*[quoted(c).alias(f"__p_{c}") for c in partition_cols]).agg(slots.alias("__slots"))
+    same = reduce(and_, [quoted(c).cast("string").eqNullSafe(quoted(f"__p_{c}").cast("string")) for c in partition_cols])
     # numbered before the join: a task that is run again gives each row the same slot
-    data = data.withColumn("__row", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+    numbered = data.withColumn("__row", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
     # one row per partition folder; adaptive execution broadcasts it when its measured size is small
-    with_slots = data.join(sized, on=cond, how="inner")
-    spread = with_slots.withColumn("__slot", F.pmod("__row", F.col("__slots"))).repartition(*[F.col(c) for c in partition_cols], F.col("__slot"))
-    spread.select(*data.columns).drop("__row").write.mode("errorifexists").partitionBy(*partition_cols).parquet(dest)
-    return read_partitioned(spark, dest, partition_cols)
+    slotted = numbered.join(sized, on=same, how="inner").withColumn("__slot", F.pmod("__row", F.col("__slots")))
+    spread = slotted.repartition(*[quoted(c) for c in partition_cols], F.col("__slot"))
+    spread.select(*[quoted(c) for c in data.columns]).write.mode("errorifexists").partitionBy(*partition_cols).parquet(dest)
+
+
+def compact_crowded_partitions(
+    spark: SparkSession, src: str, dest: str, new_table: str, schema: T.StructType, partition_cols: Sequence[str],
+    target_bytes: int = DEFAULT_TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Compact only those partitions of the folder ``src`` that have more files than their bytes call for.
+
+    The file listing alone tells which: no row is read to find out. Crowded partitions are rewritten
+    to the new folder ``dest``; ``new_table`` is registered there, and its other partitions keep
+    their files where they are. Partition columns are text.
+    """
+    refuse_nested_destination(src, dest)
+    listed = partition_files(spark, src, partition_cols)
+    needed = F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes)))
+    # one row per partition
+    found = listed.select(*[quoted(c) for c in partition_cols], "folder", (F.col("files") > needed).alias("crowded")).collect()
+    crowded = [tuple(r)[:-2] for r in found if r["crowded"]]
+    data = read_partitioned(spark, src, partition_cols).select(*[quoted(c) for c in schema.names])
+    write_compacted(data.where(in_partitions(partition_cols, crowded)), listed, dest, partition_cols, target_bytes)
+    register_partitioned_table(spark, new_table, dest, schema, partition_cols)
+    attach_partitions(spark, new_table, partition_cols, [tuple(r)[:-1] for r in found if not r["crowded"]])
+    return spark.table(new_table).select(*[quoted(c) for c in schema.names])
 
 
 def cluster_files(

@@ -28,6 +28,7 @@ from quarry.operators.maintenance import (
     check_unique_source_matches,
     cluster_by_columns,
     cluster_files,
+    compact_crowded_partitions,
     compact_files,
     file_listing,
     history,
@@ -286,6 +287,11 @@ def compact_table(
     return compacted
 
 
+def compact_crowded(spark: SparkSession, src: str, dest: str, table: str, target_bytes: int) -> DataFrame:
+    """Compact the countries of the stored lines at ``src`` that have too many files; the others stay where they are."""
+    return from_store(compact_crowded_partitions(spark, src, dest, table, stored_schema(), PARTITION_COLS, target_bytes))
+
+
 def cluster_and_lookup(
     spark: SparkSession, src: str, dest: str, table: str, code: str = DEFAULT_STOCK_CODE
 ) -> DataFrame:

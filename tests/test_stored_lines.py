@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from quarry.operators.maintenance import live_files
 from quarry.operators.quality import version_diff
 from quarry.plans import retail_store
 from quarry.plans.retail import RETAIL_DDL
@@ -102,3 +103,17 @@ def test_a_stopped_batch_is_finished_once(spark, lines, changes, monkeypatch, st
     assert bag(retail_store.from_store(spark.table(names[1]))) == Counter(LINES + CHANGES + CHANGES)
     assert bag(counts) == Counter({(7, "", 4): 1, (None, None, 1): 1, (8, " ", 3): 1, (8, "007", 3): 1, (1, "", 2): 1})
     assert retail_store.folded_batches(spark, names[0]) == ["(first)", "it's 'a'", "b"]
+
+
+def test_only_crowded_countries_are_rewritten(spark, lines):
+    root = scratch_dir(spark, "crowded-test")
+    names = ["New York: 5%", "a+b", None, "", "x=y", "plain"]
+    rows = [(i, "c", None, i, None, 1.0, i, name) for i, name in enumerate(names * 3)]
+    spread = retail_store.to_store(spark.createDataFrame(rows, RETAIL_DDL)).coalesce(1)
+    spread.write.partitionBy("country").parquet(f"{root}/v0")
+    more = [(i, "d", None, i, None, 1.0, i, name) for i, name in enumerate(["a+b", None, "New York: 5%"])]
+    retail_store.to_store(spark.createDataFrame(more, RETAIL_DDL)).coalesce(1).write.mode("append").partitionBy("country").parquet(f"{root}/v0")
+    found = retail_store.compact_crowded(spark, f"{root}/v0", f"{root}/v1", "crowded_test", 1 << 20)
+    assert bag(found) == Counter(rows + more)
+    files = live_files(spark.table("crowded_test")).collect()
+    assert Counter("/v1/" in f.path for f in files) == {True: 3, False: 2}
