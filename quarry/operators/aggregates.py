@@ -7,6 +7,8 @@ phase, so a hot group is shrunk before it is shuffled.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,12 @@ def null_counts(df: DataFrame) -> DataFrame:
     return df.agg(*[F.count_if(quoted(c).isNull()).cast("bigint").alias(c) for c in df.columns])
 
 
+def rows_by_nulls(df: DataFrame) -> DataFrame:
+    """How many rows have how many NULL columns: null_columns (0 for complete rows) and rows."""
+    missing = reduce(add, [quoted(c).isNull().cast("int") for c in df.columns])
+    return df.groupBy(missing.alias("null_columns")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def pearson(a: Column, b: Column) -> Column:
     """Pearson correlation over rows where both are set.
 

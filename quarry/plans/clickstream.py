@@ -65,6 +65,25 @@ def top_targets(clicks: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def page_flow(clicks: DataFrame) -> DataFrame:
+    """Clicks arriving at and going on from each page that has both, with the rate between them.
+
+    Every row counts for the page it leads to and for the one it comes from. Both sides meet in one
+    aggregate, so no page's rows are joined.
+    """
+    n = F.col("n").cast("bigint")
+    sides = F.inline(F.array(
+        F.struct(F.col("curr_id").alias("page_id"), F.col("curr_title").alias("title"), n.alias("n_in"), F.lit(None).cast("bigint").alias("n_out")),
+        F.struct(F.col("prev_id").alias("page_id"), F.lit(None).cast("string").alias("title"), F.lit(None).cast("bigint").alias("n_in"), n.alias("n_out")),
+    ))
+    flow = clicks.select(sides).where(F.col("page_id").isNotNull()).groupBy("page_id").agg(
+        F.min("title").alias("page_title"), F.sum("n_in").alias("clicks_in"), F.sum("n_out").alias("clicks_out")
+    )
+    both = flow.where(F.col("clicks_in").isNotNull() & F.col("clicks_out").isNotNull())
+    rate = F.try_divide(F.col("clicks_out").cast("double"), F.col("clicks_in").cast("double"))
+    return both.select("page_id", "page_title", "clicks_in", "clicks_out", rate.alias("onward_rate"))
+
+
 def schema_cost(spark: SparkSession, path: str) -> DataFrame:
     """What it costs to learn the columns of the tab-separated dump: declared against inferred types.
 
@@ -84,6 +103,11 @@ def schema_cost(spark: SparkSession, path: str) -> DataFrame:
 # --- named queries ---------------------------------------------------------
 
 
+def clickstream_page_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks into and out of each page."""
+    return page_flow(clickstream(spark, base_dir))
+
+
 def clickstream_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and clicks per link type."""
     return type_counts(clickstream(spark, base_dir))
@@ -116,6 +140,12 @@ def read_dump_validated(spark: SparkSession, path: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) ------------------------------------------------
 
+PAGE_FLOW_SQL = """
+WITH i AS (SELECT curr_id AS page_id, MIN(curr_title) AS page_title, SUM(n) AS clicks_in FROM clickstream GROUP BY ALL),
+     o AS (SELECT prev_id AS page_id, SUM(n) AS clicks_out FROM clickstream GROUP BY ALL)
+SELECT page_id, page_title, clicks_in, clicks_out, clicks_out / NULLIF(clicks_in, 0) AS onward_rate FROM i JOIN o USING (page_id)
+"""
+
 TYPE_COUNTS_SQL = """
 SELECT type, COUNT(*) AS pairs, CAST(SUM(n) AS BIGINT) AS clicks FROM clickstream GROUP BY type
 """

@@ -10,7 +10,7 @@ built from the skew-safe operators in :mod:`quarry.operators.windows`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import midnight_utc, parse_date, parse_date_any
@@ -72,6 +72,26 @@ def row_numbers(txns: DataFrame) -> DataFrame:
     return positions(txns, [ACCOUNT], _date_order(), name="row_num")
 
 
+def monthly_statement(txns: DataFrame) -> DataFrame:
+    """Opening balance, money in, money out and closing balance of each account and month with entries.
+
+    Entries without a date form a month of their own before all others. The balances run over one
+    row per account and month, so even a very busy account is a short list by then.
+    """
+    amount = F.col("tran_amt")
+    months = txns.groupBy(ACCOUNT, F.trunc("tran_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0.0)).alias("credits"),
+        F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0.0)).alias("debits"),
+    )
+    earlier = Window.partitionBy(ACCOUNT).orderBy(F.col("month").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.coalesce(F.sum(F.col("credits") + F.col("debits")).over(earlier), F.lit(0.0))
+    return months.withColumn("opening_balance", opening).select(
+        ACCOUNT, "month", "entries", "opening_balance", "credits", "debits",
+        (F.col("opening_balance") + F.col("credits") + F.col("debits")).alias("closing_balance"),
+    )
+
+
 def sliding(txns: DataFrame, rows: int = 3) -> DataFrame:
     """Statistics over each entry and the ``rows - 1`` entries before it, with its position."""
     numbered = row_numbers(txns)
@@ -144,6 +164,11 @@ def ledger_running_total(spark: SparkSession, base_dir: str) -> DataFrame:
     return running_total(ledger(spark, base_dir))
 
 
+def ledger_monthly_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly statement of every account."""
+    return monthly_statement(ledger(spark, base_dir))
+
+
 def ledger_running_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running mean, count, minimum, maximum and sum of each account's amounts in date order."""
     return running_stats(ledger(spark, base_dir))
@@ -208,6 +233,20 @@ SELECT account_id, tran_date, tran_amt,
 FROM {_PARSED} t
 """
 
+MONTHLY_STATEMENT_SQL = """
+WITH m AS (
+  SELECT account_id, CAST(date_trunc('month', try_strptime(tran_date, '%Y-%m-%d')) AS DATE) AS month, COUNT(*) AS entries,
+         COALESCE(SUM(tran_amt) FILTER (tran_amt > 0), 0) AS credits, COALESCE(SUM(tran_amt) FILTER (tran_amt < 0), 0) AS debits
+  FROM account_txns GROUP BY ALL
+), b AS (
+  SELECT *, SUM(credits + debits) OVER (PARTITION BY account_id ORDER BY month NULLS FIRST) AS closing_balance FROM m
+)
+SELECT account_id, month, entries,
+       COALESCE(lag(closing_balance) OVER (PARTITION BY account_id ORDER BY month NULLS FIRST), 0) AS opening_balance,
+       credits, debits, closing_balance
+FROM b
+"""
+
 RUNNING_STATS_SQL = f"""
 SELECT account_id, tran_date, tran_amt,
        AVG(tran_amt) OVER w AS running_avg, COUNT(tran_amt) OVER w AS running_count,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from pyspark.sql import types as T
 from quarry.functions.numeric import int_divide, pair_mean
 from quarry.functions.text import strip_dashes
 from quarry.functions.udfs import register_udf
-from quarry.operators.aggregates import null_counts, pearson
+from quarry.operators.aggregates import null_counts, pearson, rows_by_nulls
 from quarry.operators.quality import table_fingerprint
 from quarry.session import load_table, table_path
 from quarry.sources.files import parquet_scan_schema
@@ -84,6 +87,12 @@ def order_tax_freight_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return tax_freight_stats(order_headers(spark, base_dir))
 
 
+def order_tables_incomplete_rows(spark: SparkSession, base_dir: str, tables: Sequence[str] = ("order_headers", "products")) -> DataFrame:
+    """For each table of the order database, its rows by the number of their columns that are NULL."""
+    profiles = [rows_by_nulls(load_table(spark, base_dir, t)).select(F.lit(t).alias("table_name"), "null_columns", "rows") for t in tables]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def order_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """NULL count of every order-header column, in one row."""
     return null_counts(order_headers(spark, base_dir))
@@ -126,6 +135,15 @@ SELECT stddev_samp(tax_amt) AS std_tax, AVG(tax_amt) AS mean_tax, SUM(DISTINCT t
 FROM order_headers
 """
 
+INCOMPLETE_ROWS_SQL = """
+WITH nulls AS (
+  SELECT 'order_headers' AS table_name, len(list_filter([CAST(COLUMNS(*) AS VARCHAR)], lambda x: x IS NULL)) AS null_columns FROM order_headers
+  UNION ALL
+  SELECT 'products', len(list_filter([CAST(COLUMNS(*) AS VARCHAR)], lambda x: x IS NULL)) FROM products
+)
+SELECT table_name, CAST(null_columns AS INTEGER) AS null_columns, COUNT(*) AS rows FROM nulls GROUP BY ALL
+"""
+
 NULL_PROFILE_SQL = """
 SELECT COUNT(*) - COUNT(sales_order_id) AS sales_order_id, COUNT(*) - COUNT(revision_number) AS revision_number,
        COUNT(*) - COUNT(order_date) AS order_date, COUNT(*) - COUNT(due_date) AS due_date,

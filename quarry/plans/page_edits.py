@@ -10,6 +10,7 @@ from quarry.functions.dates import epoch_seconds, parse_utc_timestamp
 from quarry.functions.nested import drop_nested_fields, flatten_struct, rows_to_json
 from quarry.session import load_table
 from quarry.sources.files import json_scan_multiline, json_scan_schema
+from quarry.streaming.replay import run_complete_to_table, stream_files
 
 # fields removed from the geolocation struct; names the struct lacks are ignored
 DROPPED_GEO_FIELDS = {"geocoding": ["latitude", "longitude", "no_such_field"]}
@@ -105,6 +106,17 @@ def read_edit_messages(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def stream_edit_counts(spark: SparkSession, src: str, sink: str, checkpoint: str) -> DataFrame:
+    """Running edits per language edition and kind of editor over a replayed stream of edit messages.
+
+    One file per micro-batch; the counts are kept in the checkpoint, so a restart counts no file twice.
+    """
+    keys = ["wikipedia", "is_anonymous", "is_robot"]
+    edits = stream_files(spark, src, "wikipedia string, is_anonymous boolean, is_robot boolean", fmt="json")
+    run_complete_to_table(edits.groupBy(*keys).agg(F.count(F.lit(1)).alias("edits")), sink, checkpoint)
+    return spark.read.parquet(sink).select(*keys, "edits")
+
+
 def read_edition_documents(spark: SparkSession, path: str) -> DataFrame:
     """Pretty-printed edition documents, one per file anywhere below ``path``, one row per edit."""
     docs = json_scan_multiline(spark, path, EDITION_DOCUMENT_SCHEMA, recursive=True)
