@@ -135,14 +135,21 @@ SELECT stddev_samp(tax_amt) AS std_tax, AVG(tax_amt) AS mean_tax, SUM(DISTINCT t
 FROM order_headers
 """
 
-INCOMPLETE_ROWS_SQL = """
-WITH nulls AS (
-  SELECT 'order_headers' AS table_name, len(list_filter([CAST(COLUMNS(*) AS VARCHAR)], lambda x: x IS NULL)) AS null_columns FROM order_headers
-  UNION ALL
-  SELECT 'products', len(list_filter([CAST(COLUMNS(*) AS VARCHAR)], lambda x: x IS NULL)) FROM products
+TABLE_COLUMNS = {
+    "order_headers": (
+        "sales_order_id revision_number order_date due_date ship_date status online_order_flag sales_order_number "
+        "purchase_order_number account_number customer_id ship_method sub_total tax_amt freight comment"
+    ),
+    "products": (
+        "product_id name product_number color standard_cost list_price size weight product_category_id "
+        "product_model_id sell_start_date sell_end_date discontinued_date"
+    ),
+}
+NULLS_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {' + '.join(f'CAST({c} IS NULL AS INTEGER)' for c in columns.split())} AS null_columns FROM {table}"
+    for table, columns in TABLE_COLUMNS.items()
 )
-SELECT table_name, CAST(null_columns AS INTEGER) AS null_columns, COUNT(*) AS rows FROM nulls GROUP BY ALL
-"""
+INCOMPLETE_ROWS_SQL = f"SELECT table_name, null_columns, COUNT(*) AS rows FROM ({NULLS_SQL}) GROUP BY table_name, null_columns"
 
 NULL_PROFILE_SQL = """
 SELECT COUNT(*) - COUNT(sales_order_id) AS sales_order_id, COUNT(*) - COUNT(revision_number) AS revision_number,
