@@ -39,24 +39,27 @@ def top_targets(clicks: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most clicked targets with each one's strongest referrer.
 
     Totals per target are a partial aggregate; only the k winners (a bounded,
-    broadcast set) are joined back to find their referrers.
+    broadcast set) are joined back to find their referrers. Rows without a title
+    are one target.
     """
     totals = clicks.groupBy("curr_title").agg(F.sum(F.col("n").cast("bigint")).alias("clicks"))
     order = [F.col("clicks").desc(), F.col("curr_title").asc()]
     winners = totals.orderBy(*order).limit(k)
     winners = winners.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "curr_title", "clicks")
     into = (
-        clicks.join(F.broadcast(winners.select("curr_title")), on="curr_title", how="left_semi")
+        clicks.join(
+            F.broadcast(winners.select(F.col("curr_title").alias("winner"))), F.col("curr_title").eqNullSafe(F.col("winner")), "left_semi"
+        )
         .groupBy("curr_title", "prev_title")
         .agg(F.sum(F.col("n").cast("bigint")).alias("ref_clicks"))
     )
     # the largest sum wins, ties go to the smaller referrer title
-    best = into.groupBy("curr_title").agg(
+    best = into.groupBy(F.col("curr_title").alias("target")).agg(
         F.min_by(F.struct("prev_title", "ref_clicks"), F.struct((-F.col("ref_clicks")).alias("neg"), "prev_title")).alias(
             "best"
         )
     )
-    return winners.join(F.broadcast(best), on="curr_title", how="left").select(
+    return winners.join(F.broadcast(best), F.col("curr_title").eqNullSafe(F.col("target")), "left").select(
         "rank",
         "curr_title",
         "clicks",

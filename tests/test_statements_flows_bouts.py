@@ -31,3 +31,9 @@ def test_bouts_end_where_the_activity_changes(spark):
     messages = spark.createDataFrame(list(enumerate([*bodies, bodies[1], "{bad"])), "msg_id long, body string").repartition(3)
     found = activity.activity_bouts_of(messages).collect()
     assert {tuple(r) for r in found} == {("a", 1, "walk", 1, 2, 2), ("a", 2, None, 3, 4, 2), ("a", 3, "walk", 5, 5, 1), ("b", 1, "sit", 1, 1, 1)}
+
+
+def test_top_targets_without_a_title(spark):
+    rows = [(None, "x", 5), (None, "y", 9), (None, None, 1), ("a", None, 7), ("a", "x", 7), ("b", "x", 1)]
+    found = clickstream.top_targets(spark.createDataFrame(rows, "curr_title string, prev_title string, n int"), k=2)
+    assert sorted(map(tuple, found.collect())) == [(1, None, 15, "y", 9), (2, "a", 14, None, 7)]
