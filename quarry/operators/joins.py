@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# rows a side may have to be broadcast: a few MB of small lookup rows
+# rows and bytes that a side may have to be broadcast
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def semi_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
@@ -41,14 +42,19 @@ def broadcast_join(
     small_key: str,
     max_rows: int = DEFAULT_BROADCAST_ROWS,
     known_rows: int | None = None,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Inner join that broadcasts ``small`` when it has at most ``max_rows`` rows.
+    """Inner join that broadcasts ``small`` when it has at most ``max_rows`` rows and ``max_bytes`` bytes as text.
 
-    ``known_rows`` skips the count when the size is already known (a literal
+    ``known_rows`` skips both checks when the size is already known (a literal
     table). Otherwise the count stops after ``max_rows + 1`` rows, so proving
-    that a large side is too large costs little. Beyond the limit the
-    planner's shuffled join is used. Both keys are kept.
+    that a large side is too large costs little, and only a side that passes is
+    measured in bytes. Beyond the limits the planner's own join is used. Both keys are kept.
     """
     rows = known_rows if known_rows is not None else small.limit(max_rows + 1).count()
-    right = F.broadcast(small) if rows <= max_rows else small
+    fits = rows <= max_rows
+    if fits and known_rows is None:
+        size = small.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        fits = (size or 0) <= max_bytes
+    right = F.broadcast(small) if fits else small
     return big.join(right, big[big_key] == right[small_key], "inner")

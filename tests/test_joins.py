@@ -38,3 +38,14 @@ def test_using_and_broadcast_agree(spark):
         assert Counter((r.id, r.l, r.r) for r in out.collect()) == using
     plan = broadcast_join(left, small, "id", "rid", max_rows=100)._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" in plan
+
+
+def test_wide_rows_are_not_broadcast(spark):
+    left = spark.createDataFrame(LEFT, "id int, l string")
+    small = spark.createDataFrame([(1, "x" * 5000), (2, None)], "rid int, r string")
+    hinted = {
+        limit: "broadcast" in broadcast_join(left, small, "id", "rid", max_bytes=limit)._jdf.queryExecution().logical().toString().lower()
+        for limit in (1000, 10_000)
+    }
+    assert hinted == {1000: False, 10_000: True}
+    assert broadcast_join(left, small.limit(0), "id", "rid").count() == 0
