@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.quality import ExpectedColumn, check_contract
-from quarry.session import load_table, started_jobs
+from quarry.session import checkpoint_root, load_table, started_jobs
 from quarry.sources.files import csv_scan_header, csv_scan_infer, csv_scan_raw, csv_scan_schema, read_validated
 
 # the schema the tab-separated dump is asserted to have, in column order
@@ -23,6 +26,9 @@ CLICKSTREAM_CONTRACT = [
     ExpectedColumn("page_rank", "double", nullable=True),
 ]
 
+#: Clicks that readers follow between two written states of the page ranks.
+CLICKS_AT_A_TIME = 6
+
 
 def clickstream(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_table(spark, base_dir, "clickstream")
@@ -87,6 +93,49 @@ def page_flow(clicks: DataFrame) -> DataFrame:
     return both.select("page_id", "page_title", "clicks_in", "clicks_out", rate.alias("onward_rate"))
 
 
+def page_ranks(clicks: DataFrame, follow: float = 0.85, tolerance: float = 4e-4) -> DataFrame:
+    """How often a reader would be on each page who follows a recorded click with probability ``follow``.
+
+    Else, and from pages that no click leaves, the reader goes on at any page. Such jumps reach all
+    pages alike, so only clicks are followed here: ``visits`` adds up the readers that start once on
+    every page, step by step, until those still to come can't change any page's share by more than
+    about ``tolerance``. Rows without both ids or without clicks don't count; a table without others has no pages.
+    """
+    checkpoint_root(clicks.sparkSession)
+    used = clicks.where("prev_id is not null and curr_id is not null and n >= 1")
+    pairs = used.groupBy("prev_id", "curr_id").agg(F.sum(F.col("n").cast("double")).alias("n")).checkpoint()
+    leaving = pairs.groupBy("prev_id").agg(F.sum("n").alias("all"))
+    links = pairs.join(leaving, "prev_id").select("prev_id", "curr_id", (F.lit(follow) * F.col("n") / F.col("all")).alias("share")).checkpoint()
+    pages = links.select(F.explode(F.array("prev_id", "curr_id")).alias("page_id")).distinct()
+    now, left = pages.select("page_id", F.lit(1.0).alias("visits"), F.lit(1.0).alias("gain")), math.inf
+    while left > tolerance:
+        readers, steps = now.where("gain > 0").select("page_id", "gain"), []
+        for number in range(CLICKS_AT_A_TIME):
+            going = readers.select(F.col("page_id").alias("prev_id"), "gain")
+            readers = links.join(going, "prev_id").groupBy(F.col("curr_id").alias("page_id")).agg(F.sum(F.col("share") * F.col("gain")).alias("gain"))
+            steps.append(readers.select("page_id", F.lit(number).alias("number"), "gain"))
+
+        def arrived(number: int) -> Column:
+            return F.coalesce(F.sum(F.when(F.col("number") == number, F.col("gain"))), F.lit(0.0))
+
+        last, before = arrived(CLICKS_AT_A_TIME - 1), arrived(CLICKS_AT_A_TIME - 2)
+        growth = F.when(last == 0, 0.0).when(before == 0, math.inf).otherwise(F.try_divide(last, before))
+        came = reduce(DataFrame.unionByName, steps).groupBy("page_id").agg(F.sum("gain").alias("came"), last.alias("last"), growth.alias("growth"))
+        now = now.select("page_id", "visits").join(came, "page_id", "left").select(
+            "page_id", (F.col("visits") + F.coalesce("came", F.lit(0.0))).alias("visits"),
+            F.coalesce("last", F.lit(0.0)).alias("gain"), F.coalesce("growth", F.lit(0.0)).alias("growth"),
+        ).checkpoint()
+        step = now.agg(F.sum("gain").alias("total"), F.max("growth").alias("growth"), F.max(F.col("gain") / F.col("visits")).alias("part")).first()
+        if step.total is None:
+            break
+        # all gains to come: at most this many readers in all, and if every gain shrinks, a geometric series on each page
+        left = step.total * follow / (1 - follow)
+        if step.growth < 1:
+            left = min(left, step.part * step.growth / (1 - step.growth))
+    everywhere = now.agg(F.sum("visits").alias("everywhere"))
+    return now.join(F.broadcast(everywhere)).select("page_id", (F.col("visits") / F.col("everywhere")).alias("page_rank"))
+
+
 def schema_cost(spark: SparkSession, path: str) -> DataFrame:
     """What it costs to learn the columns of the tab-separated dump: declared against inferred types.
 
@@ -111,6 +160,11 @@ def clickstream_page_flow(spark: SparkSession, base_dir: str) -> DataFrame:
     return page_flow(clickstream(spark, base_dir))
 
 
+def clickstream_page_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages ranked by how often a reader who follows the recorded clicks would be on them."""
+    return page_ranks(clickstream(spark, base_dir))
+
+
 def clickstream_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and clicks per link type."""
     return type_counts(clickstream(spark, base_dir))
