@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -18,9 +18,11 @@ from quarry.session import load_table
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-#: Fingerprints that one shard holds, and how many of them the tree over all shards is grown from.
-SHARD_FINGERPRINTS = 32_768
+#: Fingerprints of a cell that are linked in one piece, and how many for each further shard its tree is grown from.
+SHARD_FINGERPRINTS = 131_072
 SAMPLE_PER_SHARD = 64
+#: Fingerprints that are looked up, and edges that are handed on, at a time.
+EDGE_ROWS = 65_536
 HASH_SEED = 42
 
 
@@ -59,49 +61,94 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(hashed, "doc_id long, fingerprint long")
 
 
-def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def bit_groups(count: int) -> list[Column]:
+    """The ``fingerprint`` cut into ``count`` groups of bits, each as a number of its own among all groups' values."""
+    cuts = [64 * i // count for i in range(count + 1)]
+    values = [F.shiftrightunsigned("fingerprint", a).bitwiseAND(F.lit((1 << (b - a)) - 1)) for a, b in zip(cuts, cuts[1:])]
+    return [value * count + i for i, value in enumerate(values)]
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+    """Rows (cell, shard, is_query, fingerprint) in order, by cell and shard: whether it is a shard, its members, its queries."""
+    held, last = [], None
+
+    def whole() -> tuple[bool, np.ndarray, np.ndarray]:
+        is_query, own = (np.concatenate(x) for x in zip(*held))
+        return last[1] >= 0, own[~is_query], own[is_query]
+
+    for batch in batches:
+        cell, shard = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        is_query, own = batch.column(2).to_numpy(zero_copy_only=False), batch.column(3).to_numpy().view(np.uint64)
+        cuts = np.flatnonzero((np.diff(cell) != 0) | (np.diff(shard) != 0)) + 1
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(cell)]):
+            if a == b:
+                continue
+            if held and last != (cell[a], shard[a]):
+                yield whole()
+                held = []
+            last = cell[a], shard[a]
+            held.append((is_query[a:b], own[a:b]))
+    if held:
+        yield whole()
+
+
+def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: int = SHARD_FINGERPRINTS) -> DataFrame:
     """Edges (a, b) that connect all fingerprints within ``max_distance`` bits, directly or through others.
 
-    A tree grown from a sample splits the fingerprints into shards. Each one lies in one shard
-    and also queries the shards whose boundary is within ``max_distance`` of it. A shard returns
-    a spanning forest, at most one edge per fingerprint it saw, and not all of its pairs.
+    Two such fingerprints agree in one of ``max_distance + 1`` groups of bits, so each is dealt to
+    one cell per group, the same few copies at any size, and a vantage-point tree links each cell.
+    A cell of over ``shard_size`` is split by a tree grown from a sample of such cells: each
+    fingerprint lies in one shard and also queries those whose boundary is within ``max_distance``
+    of it. A cell or shard returns a spanning forest and not all of its pairs.
     """
-    count = distinct.count()
-    shards = max(1, math.ceil(count / SHARD_FINGERPRINTS))
-    sampled = min(1.0, SAMPLE_PER_SHARD * shards / max(count, 1))
-    sample = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1_000_000)) < math.ceil(1_000_000 * sampled)).toPandas()
-    points = np.sort(sample["fingerprint"].to_numpy(np.int64)).view(np.uint64)
-    tree = VantageTree(points, max(1, math.ceil(len(points) / shards)))
-
-    def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = batch.column(0).to_numpy()
-            for is_query, reach in ((False, 0), (True, max_distance)):
-                for shard, at in tree.visit(own.view(np.uint64), reach):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), shard, np.int32)), pa.array(np.full(len(at), is_query)), pa.array(own[at])],
-                        ["shard", "is_query", "fingerprint"],
-                    )
+    dealt = distinct.select(F.explode(F.array(*bit_groups(max_distance + 1))).alias("cell"), "fingerprint")
+    # no more rows than values of the bit groups, whatever the table's size
+    large = {row.cell: row.size for row in dealt.groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > shard_size).collect()}
+    is_large = F.col("cell").isin(list(large))
+    placed = dealt.where(~is_large).select("cell", F.lit(-1).alias("shard"), F.lit(False).alias("is_query"), "fingerprint")
+    if large:
+        shards = math.ceil(max(large.values()) / shard_size)
+        share = min(1.0, SAMPLE_PER_SHARD * shards / sum(large.values()))
+        sample = dealt.where(is_large & (F.pmod(F.xxhash64("cell", "fingerprint"), F.lit(1 << 40)) < math.ceil(share * (1 << 40)))).toPandas()
+        points = np.unique(sample["fingerprint"].to_numpy(np.int64)).view(np.uint64)
+        tree = VantageTree(points, max(1, math.ceil(len(points) / shards)))
+
+        def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cell, own = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+                for is_query, reach in ((False, 0), (True, max_distance)):
+                    for shard, at in tree.visit(own.view(np.uint64), reach):
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(cell[at]), pa.array(np.full(len(at), shard, np.int32)), pa.array(np.full(len(at), is_query)), pa.array(own[at])],
+                            ["cell", "shard", "is_query", "fingerprint"],
+                        )
+
+        placed = placed.unionByName(dealt.where(is_large).mapInArrow(routed, "cell long, shard int, is_query boolean, fingerprint long"))
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def edges(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
-
-        held, groups = [], None  # members come before queries
-        for batch in batches:
-            is_query, own = batch.column(1).to_numpy(zero_copy_only=False), batch.column(2).to_numpy().view(np.uint64)
-            held.append(own[~is_query])
-            if is_query.any():
-                groups = groups or NeighbourGroups(np.concatenate(held), max_distance)
-                queries = own[is_query]
-                at, member = groups.link(queries)
-                yield edges(queries[at], groups.members[member])
-        if groups:
-            yield edges(*groups.edges())
-
-    placed = distinct.select("fingerprint").mapInArrow(routed, "shard int, is_query boolean, fingerprint long")
-    by_shard = placed.repartitionById(tree.leaves, "shard").sortWithinPartitions("is_query")
-    return by_shard.mapInArrow(linked, "a long, b long").where("a <> b")
+        found, size = [], 0
+        for is_shard, members, queries in _runs(batches):
+            if not len(members) or len(members) == 1 and not is_shard:
+                continue
+            groups = NeighbourGroups(members, max_distance)
+            for block in np.split(queries if is_shard else members, range(EDGE_ROWS, len(queries if is_shard else members), EDGE_ROWS)):
+                at, member = groups.link(block)
+                if is_shard:
+                    found.append((block[at], members[member]))
+            found.append(groups.edges())
+            size += sum(len(a) for a, _ in found[-2:])
+            if size >= EDGE_ROWS:
+                yield _edges(found)
+                found, size = [], 0
+        if found:
+            yield _edges(found)
+
+    in_order = placed.repartition("cell", "shard").sortWithinPartitions("cell", "shard")
+    return in_order.mapInArrow(linked, "a long, b long").where("a <> b")
+
+
+def _edges(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in zip(*found)], ["a", "b"])
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
