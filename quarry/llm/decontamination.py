@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from quarry.session import load_table
 
 WINDOW_WORDS = 10
-#: More distinct benchmark windows than this are joined by shuffling instead of broadcasting.
+#: More distinct benchmark windows than this are joined by shuffling hashes instead of broadcasting;
+#: the words of a document are then fetched only where a hash matches.
 MAX_BROADCAST_WINDOWS = 500_000
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -80,15 +81,15 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
     hashed = with_window_hashes(windows.withColumnRenamed("window_words", "words"), sizes)
     hash_of_size = F.coalesce(*(F.when(F.col("size") == s, F.element_at(f"hashes_{s}", 1)) for s in sizes))
     table = hashed.select(hash_of_size.alias("hash"), "size", F.col("words").alias("window_words"), "items")
-    if sum(counts.values()) <= MAX_BROADCAST_WINDOWS:
-        table = F.broadcast(table)
+    is_small = sum(counts.values()) <= MAX_BROADCAST_WINDOWS
 
     words = docs.where("text is not null").select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), normal_words(F.col("text")).alias("words")
     )
     own = with_window_hashes(words, sizes)
+    carried = ["words"] if is_small else []  # a shuffled probe doesn't take its document along
     probes = own.select(
-        "doc_id", "text_key", "words", *(F.size(f"hashes_{s}").alias(f"n_{s}") for s in sizes),
+        "doc_id", "text_key", *carried, *(F.size(f"hashes_{s}").alias(f"n_{s}") for s in sizes),
         F.posexplode(F.concat(*(f"hashes_{s}" for s in sizes))).alias("place", "hash"),
     )
     # windows of all sizes are in one array: those of a size follow those of the sizes before it
@@ -97,7 +98,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
         places[s] = before
         before = before + F.col(f"n_{s}")
     first = F.coalesce(*(F.when(F.col("size") == s, F.col("place") - places[s]) for s in sizes))
-    hits = probes.join(table, "hash").withColumn("first", first)
+    if is_small:
+        hits = probes.join(F.broadcast(table), "hash").withColumn("first", first)
+    else:
+        found = probes.join(table, "hash").select("doc_id", "text_key", first.alias("first"), "size", "window_words", "items")
+        text = words.select(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text"), "words")
+        hits = found.join(text, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_key") == F.col("in_text")))
     hits = hits.where(F.slice("words", F.col("first") + 1, F.col("size")) == F.col("window_words"))
     return (
         hits.groupBy("doc_id", "text_key")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import one_of_each_group, packed_sequences
 from quarry.llm.components import connected_components
+from quarry.llm import decontamination
 from quarry.llm.decontamination import contamination_report, decontaminate
 from quarry.llm.html_extraction import extract_main_text, main_text
 from quarry.llm.language_id import identify_languages, training_texts
@@ -178,7 +179,9 @@ def test_a_long_line_is_a_run(spark):
     }
 
 
-def test_benchmark_passages(spark, docs, rows, no_docs):
+@pytest.mark.parametrize("broadcast_windows", [500_000, 0])
+def test_benchmark_passages(spark, docs, rows, no_docs, monkeypatch, broadcast_windows):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", broadcast_windows)
     items = [(1, " ".join(PASSAGE.split()[5:30]).upper()), (2, "Ünïcode ñandú"), (3, ""), (4, None), (None, "one"), (1, PASSAGE)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
 
