@@ -139,7 +139,8 @@ class Pass:
             frequent, before = np.zeros((2, len(row)), np.bool_)
             frequent[at] = (self.proposed.has(found) | (new if self.counted else False))[own] if self.proposed else True
             if self.counted:
-                before[at] = self.counted.has(found)[own]
+                # the filter has a few others by chance: a phrase that is new was not extended before
+                before[at] = (self.counted.has(found) & ~new)[own]
 
 
 def word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[WordRow]:

@@ -6,9 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from quarry.llm.collocations import collocations, frequent_phrases
+from quarry.llm.collocations import Pass, WordRow, collocations, frequent_phrases, longer
 
 SCHEMA = "doc_id long, text string, lang string, n long"
 
@@ -77,6 +78,29 @@ def test_every_frequent_phrase_is_found_once(spark):
     assert sorted((r.lang, r.phrase, r.n) for r in found if r.phrase) == sorted((*k, c) for k, c in expected.items())
 
 
+def test_phrases_taken_for_proposed_by_chance():
+    row = WordRow([b"a b c"], ["en"])
+    a, b, c = row.hashes
+    ab, bc = longer(row.hashes[:2], row.hashes[1:])
+
+    class Known:
+        """A filter that has just these hashes."""
+
+        def __init__(self, *hashes):
+            self.hashes = hashes
+
+        def has(self, hashes):
+            return np.isin(hashes, self.hashes)
+
+    def phrases(rule):
+        return [p for words, start, _, _ in rule.count(row, 4) for p in row.phrases(start, words).to_pylist()]
+
+    # the first pass leaves "a b" out with its part "a", whatever the filter has, and so it has not counted "a b c"
+    proposed = Known(b, c, bc, ab)
+    assert sorted(phrases(Pass(proposed))) == ["a", "b", "b c", "c"]
+    assert sorted(phrases(Pass(Known(a, b, c, bc), proposed))) == ["a b", "a b c"]
+
+
 def test_no_phrases(spark):
     docs = spark.createDataFrame(corpus(), SCHEMA)
     assert collocations(docs.limit(0)).count() == 0 and collocations(docs, min_count=10_000).count() == 0
