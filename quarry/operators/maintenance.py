@@ -387,12 +387,14 @@ def value_file_spread(table: DataFrame, column: str, value) -> DataFrame:
     minimum-to-maximum range of the column contains the value; these are the
     files a lookup cannot skip by their statistics. ``files_holding``: files
     with at least one matching row. ``rows``: the matching rows. One pass,
-    aggregated per file first, so only one row per file is shuffled.
+    counted per file and value first: the smallest text of a group is found by
+    sorting, and so only different values are sorted, not all rows.
     """
-    per_file = table.groupBy(F.col("_metadata.file_path").alias("file")).agg(
-        F.min(column).alias("lo"), F.max(column).alias("hi"), F.count_if(F.col(column) == F.lit(value)).alias("hits")
-    )
     v = F.lit(value)
+    counts = table.groupBy(F.col("_metadata.file_path").alias("file"), quoted(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    per_file = counts.groupBy("file").agg(
+        F.min("value").alias("lo"), F.max("value").alias("hi"), F.coalesce(F.sum(F.when(F.col("value") == v, F.col("n"))), F.lit(0)).alias("hits")
+    )
     return per_file.agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if((F.col("lo") <= v) & (F.col("hi") >= v)).alias("files_admitting"),

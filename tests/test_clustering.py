@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.maintenance import cluster_by_columns, rank_bounds
+from quarry.operators.maintenance import cluster_by_columns, rank_bounds, value_file_spread
 from quarry.plans import retail_store
 from quarry.session import load_table, scratch_dir
 from tests.conftest import data_dir
@@ -41,3 +41,14 @@ def test_odd_rows_are_stored_unchanged(spark):
     dest = f"{scratch_dir(spark, 'cluster-test')}/rows"
     cluster_by_columns(spark.createDataFrame(rows, "k long, `a b` string, note string"), dest, ["k", "a b"], 4)
     assert Counter(map(tuple, spark.read.parquet(dest).collect())) == Counter(rows)
+
+
+def test_file_spread_sorts_values_and_not_rows(spark):
+    rows = spark.createDataFrame([(i, "abc"[i % 3]) for i in range(30)] + [(99, None)], "k long, `a b` string")
+    path = f"{scratch_dir(spark, 'spread-test')}/rows"
+    rows.repartition(4).write.parquet(path)
+    found = value_file_spread(spark.read.parquet(path), "a b", "b")
+    assert found.first().rows == 10 and found.first().files == found.first().files_admitting == 4
+    # the step nearest to the scan counts by hash
+    steps = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "Aggregate" in line]
+    assert "HashAggregate" in steps[-1]
