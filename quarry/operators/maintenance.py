@@ -467,8 +467,8 @@ def write_compacted(data: DataFrame, sizes: DataFrame, dest: str, partition_cols
     same = reduce(and_, [quoted(c).cast("string").eqNullSafe(quoted(f"__p_{c}").cast("string")) for c in partition_cols])
     # numbered before the join: a task that is run again gives each row the same slot
     numbered = data.withColumn("__row", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
-    # one row per partition folder; adaptive execution broadcasts it when its measured size is small
-    slotted = numbered.join(sized, on=same, how="inner").withColumn("__slot", F.pmod("__row", F.col("__slots")))
+    # one row per partition folder: sent to every task, so that the data is not shuffled for the join
+    slotted = numbered.join(F.broadcast(sized), on=same, how="inner").withColumn("__slot", F.pmod("__row", F.col("__slots")))
     spread = slotted.repartition(*[quoted(c) for c in partition_cols], F.col("__slot"))
     spread.select(*[quoted(c) for c in data.columns]).write.mode("errorifexists").partitionBy(*partition_cols).parquet(dest)
 
