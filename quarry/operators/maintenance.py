@@ -118,6 +118,7 @@ def merge_upsert(
     keys: Sequence[str],
     copy_chunk: int = MERGE_COPY_CHUNK,
     null_safe: bool = False,
+    matched: DataFrame | None = None,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys`` with SQL MERGE semantics.
 
@@ -125,7 +126,9 @@ def merge_upsert(
     source row (so repeated target keys each get a copy); a source row that
     matches nothing is inserted; other target rows stay. NULL keys never match,
     unless ``null_safe``, where NULL equals NULL. Adds a boolean
-    ``__from_source`` column that marks replaced and inserted rows.
+    ``__from_source`` column that marks replaced and inserted rows. ``matched``
+    are the target rows that the source replaces, for callers that have found
+    them already; only their keys are read.
 
     Built so that no key gathers its rows in one task:
 
@@ -153,7 +156,8 @@ def merge_upsert(
     source_keys = s_keyed.select(key.alias("__mk")).distinct().withColumn("__hit", F.lit(True))
     marked = t_keyed.withColumn("__mk", key).join(source_keys, on="__mk", how="left")
     kept = marked.where(F.col("__hit").isNull()).select(*cols, F.lit(False).alias("__from_source"))
-    per_key = marked.where(F.col("__hit")).groupBy("__mk").agg(F.count(F.lit(1)).alias("__matches"))
+    hits = marked.where(F.col("__hit")) if matched is None else matched.select(key.alias("__mk"))
+    per_key = hits.groupBy("__mk").agg(F.count(F.lit(1)).alias("__matches"))
 
     copies = F.greatest(F.coalesce(F.col("__matches"), F.lit(0)), F.lit(1))
     counted = s_keyed.withColumn("__mk", key).join(per_key, on="__mk", how="left").withColumn("__copies", copies)
@@ -230,11 +234,13 @@ def partition_folders(table: DataFrame, partition_cols: Sequence[str]) -> list[t
     """``(partition values..., folder)`` for every partition a table reads; one row per partition.
 
     Only partition values and file metadata are selected, so no data page is
-    decoded: the scan costs about as much as listing the files.
+    decoded. The first row of each file stands for it, so that paths are not
+    taken apart and compared for every row.
     """
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     folder = F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
-    return [tuple(r) for r in table.select(*[quoted(c) for c in partition_cols], folder).distinct().collect()]
+    files = table.where(F.col("_metadata.row_index") == 0)
+    return [tuple(r) for r in files.select(*[quoted(c) for c in partition_cols], folder).distinct().collect()]
 
 
 def attach_partitions(spark: SparkSession, name: str, partition_cols: Sequence[str], folders: Sequence[tuple]) -> None:
@@ -258,6 +264,7 @@ def merge_touched_partitions(
     dest: str,
     new_table: str,
     schema: T.StructType,
+    matched: DataFrame | None = None,
 ) -> DataFrame:
     """MERGE ``source`` into the partitioned table ``table``, rewriting only the partitions it touches.
 
@@ -267,13 +274,15 @@ def merge_touched_partitions(
     there, and its other partitions point at their existing folders, so a small
     change batch rewrites a small part of a large table. Fails before writing
     when a target key matches several source rows, or when ``dest`` lies in
-    one of the table's folders.
+    one of the table's folders. ``matched`` is as in :func:`merge_upsert`, with
+    the partition columns; without it, the table is searched for these rows.
     """
     target = read_rewrite_source(spark, table, dest, partition_cols).select(*schema.names)
-    check_unique_source_matches(target, source, keys)
-    touched = touched_partition_values(target, source, keys, partition_cols)
+    hits = target if matched is None else matched
+    check_unique_source_matches(hits, source, keys)
+    touched = touched_partition_values(hits, source, keys, partition_cols)
     inside = in_partitions(partition_cols, touched)
-    merged = merge_upsert(target.where(inside), source.select(*schema.names), keys).select(*schema.names)
+    merged = merge_upsert(target.where(inside), source.select(*schema.names), keys, matched=matched).select(*schema.names)
     partitioned_sink(merged, dest, partition_cols)
     kept = partition_folders(target.where(~inside), partition_cols)
     register_partitioned_table(spark, new_table, dest, schema, partition_cols)
@@ -360,7 +369,8 @@ def live_files(table: DataFrame) -> DataFrame:
     the paths are decoded (a literal ``+`` stays a plus sign).
     """
     encoded = F.col("_metadata.file_path")
-    return table.select(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("path")).distinct()
+    files = table.where(F.col("_metadata.row_index") == 0)  # the first row of each file stands for it
+    return files.select(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("path")).distinct()
 
 
 def vacuum_candidates(

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import epoch_seconds, epoch_to_utc_date
+from quarry.functions.dates import utc_date
 from quarry.operators.maintenance import (
     attach_partitions,
-    check_unique_source_matches,
     in_partitions,
+    merge_accumulate,
     partition_folders,
     register_partitioned_table,
 )
-from quarry.plans.retail import _TS, RETAIL_COLUMNS, daily_revenue, invoice_time
+from quarry.plans.retail import _TS, RETAIL_COLUMNS, invoice_time
 from quarry.plans.retail_store import (
     COUNT_KEYS,
     MERGE_KEYS,
@@ -36,9 +34,20 @@ from quarry.sources.files import partitioned_sink
 REVENUE_COLUMNS = ["country", "invoice_day", "lines", "revenue"]
 
 
+def invoice_day():
+    """UTC date of a line's invoice time."""
+    return utc_date(invoice_time())
+
+
 def country_day_revenue(lines: DataFrame) -> DataFrame:
-    """Lines and revenue per (country, day)."""
-    return daily_revenue(lines).select(*REVENUE_COLUMNS)
+    """Lines and revenue per (country, day).
+
+    Lines are summed per date text first, so that a text is parsed once and not for every line.
+    """
+    amount = F.col("quantity") * F.col("unit_price")
+    timed = lines.groupBy("country", "invoice_date").agg(F.count(F.lit(1)).alias("lines"), F.sum(amount).alias("revenue"))
+    dated = timed.withColumn("invoice_day", invoice_day()).where(F.col("invoice_day").isNotNull())
+    return dated.groupBy("country", "invoice_day").agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
 
 
 def store_revenue(spark: SparkSession, revenue: DataFrame, dest: str, table: str) -> DataFrame:
@@ -55,36 +64,51 @@ def start_nightly(spark: SparkSession, lines: DataFrame, name: str, dest: str) -
     store_revenue(spark, country_day_revenue(stored), f"{dest}/revenue", f"{name}_revenue")
 
 
-def recounted(stored: DataFrame, lines: DataFrame, touched: DataFrame, keys: Sequence[str], count: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``stored`` with the groups of ``touched`` counted anew from ``lines``; groups without lines are gone."""
-    groups = touched.select(F.struct(*keys).alias("touched")).distinct()  # equal structs may hold NULLs
-    kept = stored.withColumn("touched", F.struct(*keys)).join(groups, "touched", "left_anti").select(*stored.columns)
-    return kept.unionByName(count(lines.withColumn("touched", F.struct(*keys)).join(groups, "touched", "left_semi").drop("touched")))
+def recounted(stored: DataFrame, lines: DataFrame, touched: DataFrame) -> DataFrame:
+    """``stored`` revenue with the countries' days of ``touched`` counted anew from ``lines``; days without lines are gone."""
+    key = F.struct("country", "invoice_day").alias("touched")  # equal structs may hold NULLs
+    days = F.broadcast(touched.select(key).distinct())  # no more than the calendar has, for each country
+    kept = stored.select("*", key).join(days, "touched", "left_anti").select(*stored.columns)
+    dated = lines.withColumn("invoice_day", invoice_day()).select("*", key)
+    return kept.unionByName(country_day_revenue(dated.join(days, "touched", "left_semi")))
+
+
+def count_changes(replaced: DataFrame, batch: DataFrame) -> DataFrame:
+    """By how much each (customer, country) gains or loses lines when ``batch`` takes the place of the lines ``replaced``.
+
+    A change takes the place of every line with its key, and is one new line if there is none.
+    """
+    copies = batch.join(replaced.groupBy(*MERGE_KEYS).agg(F.count(F.lit(1)).alias("copies")), MERGE_KEYS, "left")
+    gained = copies.select(*COUNT_KEYS, F.coalesce("copies", F.lit(1)).alias("n"))
+    lost = replaced.select(*COUNT_KEYS, F.lit(-1).cast("bigint").alias("n"))
+    return gained.unionByName(lost).groupBy(*COUNT_KEYS).agg(F.sum("n").alias("total_orders"))
 
 
 def nightly_refresh(spark: SparkSession, changes: DataFrame, name: str, dest: str) -> DataFrame:
     """Merge ``changes`` into the stored lines on (invoice_no, stock_code) and refresh counts and revenue.
 
-    Only countries that the changes touch are rewritten, and only customers and days that gained or
-    lost a line are counted again. Everything is written below the new folder ``dest`` before the
+    Only countries that the changes touch are rewritten, only days that gained or lost a line are
+    counted again, and customers' counts change by the lines they gained or lost. The lines that the
+    changes replace are looked for once. Everything is written below the new folder ``dest`` before the
     first of the three tables moves there, so a run that fails leaves them as they were; so does a
     merge in which a stored line matches several changes. Returns the daily revenue.
     """
     checkpoint_root(spark)
-    day = epoch_to_utc_date(epoch_seconds(invoice_time()))
-    before, batch = from_store(spark.table(f"{name}_lines")), changes.select(*RETAIL_COLUMNS)
-    check_unique_source_matches(before, batch, MERGE_KEYS)
-    replaced = before.join(batch.select(*MERGE_KEYS), MERGE_KEYS, "left_semi")
-    groups = replaced.unionByName(batch).select("customer_id", "country", day.alias("invoice_day")).distinct().checkpoint()
-
-    upsert_touched(spark, f"{name}_lines", batch, f"{dest}/lines", f"{name}_lines_next")
-    merged = spark.table(f"{name}_lines_next")
-    countries = [tuple(r) for r in groups.select(F.nullif("country", F.lit(""))).distinct().collect()]
-    lines = from_store(merged.where(in_partitions(PARTITION_COLS, countries))).withColumn("invoice_day", day)
-    counts = recounted(read_counts(spark, f"{name}_counts"), lines, groups, COUNT_KEYS, customer_counts)
-    store_counts(spark, counts, f"{dest}/counts", f"{name}_counts_next")
+    batch = changes.select(*RETAIL_COLUMNS)
+    columns = [*MERGE_KEYS, "customer_id", "invoice_date", "country_is_empty", *PARTITION_COLS]
+    matched = spark.table(f"{name}_lines").select(*columns).join(batch.select(*MERGE_KEYS), MERGE_KEYS, "left_semi").checkpoint()
+    upsert_touched(spark, f"{name}_lines", batch, f"{dest}/lines", f"{name}_lines_next", matched)
+
+    replaced = from_store(matched, [*MERGE_KEYS, *COUNT_KEYS, "invoice_date"])
+    counts = merge_accumulate(read_counts(spark, f"{name}_counts"), count_changes(replaced, batch), COUNT_KEYS, ["total_orders"], null_safe=True)
+    store_counts(spark, counts.where("total_orders > 0"), f"{dest}/counts", f"{name}_counts_next")
+
+    times = replaced.select("country", "invoice_date").unionByName(batch.select("country", "invoice_date"))
+    days = times.select("country", invoice_day().alias("invoice_day")).distinct().checkpoint()
+    countries = [tuple(r) for r in days.select(F.nullif("country", F.lit(""))).distinct().collect()]
+    lines = from_store(spark.table(f"{name}_lines_next").where(in_partitions(PARTITION_COLS, countries)))
     old = from_store(spark.table(f"{name}_revenue"), REVENUE_COLUMNS)
-    store_revenue(spark, recounted(old, lines, groups, ["country", "invoice_day"], country_day_revenue), f"{dest}/revenue", f"{name}_revenue_next")
+    store_revenue(spark, recounted(old, lines, days), f"{dest}/revenue", f"{name}_revenue_next")
 
     for part in ("lines", "counts", "revenue"):
         written = spark.table(f"{name}_{part}_next")

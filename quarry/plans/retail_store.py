@@ -147,15 +147,18 @@ def upsert(
     return register_lines(spark, table, dest)
 
 
-def upsert_touched(spark: SparkSession, table: str, source: DataFrame, dest: str, new_table: str) -> DataFrame:
+def upsert_touched(
+    spark: SparkSession, table: str, source: DataFrame, dest: str, new_table: str, matched: DataFrame | None = None
+) -> DataFrame:
     """Merge ``source`` into the stored table ``table`` on (invoice_no, stock_code), rewriting only touched countries.
 
     Same rows as :func:`upsert`; the countries the batch does not touch keep
-    their folders, and only the touched ones are written to ``dest``.
+    their folders, and only the touched ones are written to ``dest``. ``matched``
+    are the stored lines that the batch replaces, if they are known.
     """
     batch = to_store(source.select(*RETAIL_COLUMNS))
     return from_store(
-        merge_touched_partitions(spark, table, batch, MERGE_KEYS, PARTITION_COLS, dest, new_table, stored_schema())
+        merge_touched_partitions(spark, table, batch, MERGE_KEYS, PARTITION_COLS, dest, new_table, stored_schema(), matched)
     )
 
 

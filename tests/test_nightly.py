@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from quarry.operators.maintenance import live_files
+from quarry.operators.maintenance import live_files, merge_upsert
 from quarry.plans import retail_nightly, retail_store
 from quarry.plans.retail import RETAIL_DDL
 from quarry.session import scratch_dir
@@ -45,3 +45,17 @@ def test_nightly_run(spark):
     assert bag(counts) == bag(retail_store.customer_counts(lines))
     assert bag(found) == bag(revenue) == bag(retail_nightly.country_day_revenue(lines))
     assert {r.path for r in live_files(spark.table("night_lines").where("country = 'France'")).collect()} == untouched
+
+
+def test_counts_change_by_the_lines_gained_and_lost(spark):
+    replaced, batch = (spark.createDataFrame(rows, RETAIL_DDL) for rows in (LINES[:2], CHANGES))
+    found = bag(retail_nightly.count_changes(replaced, batch))
+    # the first change takes the place of two lines, the others are new
+    assert found == Counter([(7, "Spain", -2), (9, "", 2), (7, None, 1), (7, "", 1)])
+
+
+def test_merge_with_replaced_lines_already_known(spark):
+    target, source = (spark.createDataFrame(rows, RETAIL_DDL) for rows in (LINES, CHANGES))
+    known = spark.createDataFrame(LINES[:2], RETAIL_DDL)
+    merged = merge_upsert(target, source, retail_store.MERGE_KEYS, matched=known)
+    assert bag(merged) == bag(merge_upsert(target, source, retail_store.MERGE_KEYS))
