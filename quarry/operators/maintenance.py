@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from quarry.operators.columns import quoted
 from quarry.operators.sequence import sequence_rows
 from quarry.sources.catalog import qualified, quote_ident
-from quarry.sources.files import partitioned_sink
+from quarry.sources.files import folder_sink, partitioned_sink
 
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -418,6 +418,9 @@ def value_file_spread(table: DataFrame, column: str, value) -> DataFrame:
 #: How many times the target size of source bytes each compacted file takes in
 SLOT_TARGETS = 4
 
+#: Rows that one task of a compaction writes, about; a file slot of more is still written by one task
+REWRITE_ROWS = 1_000_000
+
 
 def read_partitioned(spark: SparkSession, path: str, partition_cols: Sequence[str]) -> DataFrame:
     """A partitioned Parquet folder with its partition values as the text in the folder names.
@@ -471,7 +474,10 @@ def compact_files(
 
 
 def write_compacted(data: DataFrame, sizes: DataFrame, dest: str, partition_cols: Sequence[str], target_bytes: int) -> None:
-    """Write ``data`` to ``dest`` with one file slot per ``SLOT_TARGETS`` times ``target_bytes`` of each partition's ``sizes``."""
+    """Write ``data`` to ``dest`` with one file slot per ``SLOT_TARGETS`` times ``target_bytes`` of each partition's ``sizes``.
+
+    Large data is dealt to more tasks than the session's number of shuffle partitions, so that tasks don't grow with it.
+    """
     slots = F.greatest(F.lit(1), F.floor(F.sum("bytes") / F.lit(SLOT_TARGETS * target_bytes))).cast("int")
     sized = sizes.groupBy(*[quoted(c).alias(f"__p_{c}") for c in partition_cols]).agg(slots.alias("__slots"))
     same = reduce(and_, [quoted(c).cast("string").eqNullSafe(quoted(f"__p_{c}").cast("string")) for c in partition_cols])
@@ -479,8 +485,10 @@ def write_compacted(data: DataFrame, sizes: DataFrame, dest: str, partition_cols
     numbered = data.withColumn("__row", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
     # one row per partition folder: sent to every task, so that the data is not shuffled for the join
     slotted = numbered.join(F.broadcast(sized), on=same, how="inner").withColumn("__slot", F.pmod("__row", F.col("__slots")))
-    spread = slotted.repartition(*[quoted(c) for c in partition_cols], F.col("__slot"))
-    spread.select(*[quoted(c) for c in data.columns]).write.mode("errorifexists").partitionBy(*partition_cols).parquet(dest)
+    tasks = -(-data.count() // REWRITE_ROWS)
+    more = [tasks] if tasks > int(data.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    spread = slotted.repartition(*more, *[quoted(c) for c in partition_cols], F.col("__slot"))
+    folder_sink(spread.select(*[quoted(c) for c in data.columns]), dest, partition_cols)
 
 
 def compact_crowded_partitions(

@@ -157,3 +157,16 @@ def test_attached_partitions_keep_awkward_values(spark, tmp_path):
     kept = partition_folders(spark.table("awkward_old").where("id <> 1"), ["country"])
     attach_partitions(spark, "awkward_new", ["country"], kept)
     assert sorted(tuple(r) for r in spark.table("awkward_new").collect()) == sorted(rows, key=lambda r: r[0])
+
+
+def test_compaction_of_large_tables_takes_more_tasks(spark, tmp_path, monkeypatch):
+    from quarry.operators import maintenance
+
+    monkeypatch.setattr(maintenance, "REWRITE_ROWS", 100)
+    src, dest = str(tmp_path / "v0"), str(tmp_path / "v1")
+    rows = int(spark.conf.get("spark.sql.shuffle.partitions")) * 400
+    spark.range(rows).selectExpr("id", "sha2(string(id), 256) AS text", "'UK' AS country").write.partitionBy("country").parquet(src)
+    compacted = maintenance.compact_files(spark, src, dest, ["country"], target_bytes=256)
+    per_file = [r["count"] for r in compacted.groupBy("_metadata.file_path").count().collect()]
+    assert sum(per_file) == rows and max(per_file) < 300
+    assert compacted.select("id").distinct().count() == rows
