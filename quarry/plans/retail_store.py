@@ -85,9 +85,13 @@ def register_lines(spark: SparkSession, table: str, path: str) -> DataFrame:
     return from_store(register_partitioned_table(spark, table, path, stored_schema(), PARTITION_COLS))
 
 
-def read_export(spark: SparkSession, csv_path: str) -> DataFrame:
-    """The retail CSV export with its declared schema, bound by position; no inference pass."""
-    return csv_scan_schema(spark, csv_path, RETAIL_DDL, header=True)
+def read_export(spark: SparkSession, csv_path: str, multi_line: bool = True) -> DataFrame:
+    """The retail CSV export with its declared schema, bound by position; no inference pass.
+
+    One task reads each file whole, as fields may hold line breaks. Pass ``multi_line=False`` for very
+    large files whose fields hold none: many tasks then share a file.
+    """
+    return csv_scan_schema(spark, csv_path, RETAIL_DDL, header=True, multi_line=multi_line)
 
 
 def store_lines(
@@ -101,9 +105,12 @@ def store_lines(
     return register_lines(spark, table, dest)
 
 
-def load_partitioned(spark: SparkSession, csv_path: str, dest: str, table: str) -> DataFrame:
-    """Load the export with its declared schema, store it by country and register it."""
-    return store_lines(spark, read_export(spark, csv_path), dest, table)
+def load_partitioned(spark: SparkSession, csv_path: str, dest: str, table: str, multi_line: bool = True) -> DataFrame:
+    """Load the export with its declared schema, store it by country and register it.
+
+    ``multi_line`` is as in :func:`read_export`.
+    """
+    return store_lines(spark, read_export(spark, csv_path, multi_line), dest, table)
 
 
 def append_batch(
