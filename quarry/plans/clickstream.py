@@ -190,9 +190,13 @@ def read_dump_header(spark: SparkSession, path: str) -> DataFrame:
     return csv_scan_header(spark, path, sep="\t")
 
 
-def read_dump_validated(spark: SparkSession, path: str) -> DataFrame:
-    """The tab-separated dump with its declared schema, asserted before use; builds no job."""
-    return read_validated(spark, path, CLICKSTREAM_DDL, sep="\t")
+def read_dump_validated(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """The tab-separated dump with its declared schema, asserted before use; builds no job.
+
+    One task reads each file whole, as titles may hold line breaks. Pass ``multi_line=False`` for very
+    large files whose titles hold none: many tasks then share a file.
+    """
+    return read_validated(spark, path, CLICKSTREAM_DDL, sep="\t", multi_line=multi_line)
 
 
 # --- reference SQL (DuckDB) ------------------------------------------------

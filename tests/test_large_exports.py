@@ -35,3 +35,12 @@ def test_retail_export_in_one_file(spark, small_splits):
     assert retail_store.read_export(spark, path, multi_line=False).rdd.getNumPartitions() > 4
     stored = retail_store.load_partitioned(spark, path, f"{path}-stored", "large_export", multi_line=False)
     assert Counter(tuple(r) for r in stored.collect()) == Counter(rows)
+
+
+def test_click_dump_in_one_file(spark, small_splits):
+    rows = [(i, i + 1, i % 9, f"from {i}", 'the "other" page', "link") for i in range(ROWS)]
+    path = one_file(spark.createDataFrame(rows, clickstream.CLICKSTREAM_DDL), "large-clicks", "\t")
+    assert clickstream.read_dump_validated(spark, path).rdd.getNumPartitions() == 1
+    shared = clickstream.read_dump_validated(spark, path, multi_line=False)
+    assert shared.rdd.getNumPartitions() > 4
+    assert Counter(tuple(r) for r in shared.collect()) == Counter(rows)
