@@ -136,14 +136,15 @@ def page_ranks(clicks: DataFrame, follow: float = 0.85, tolerance: float = 4e-4)
     return now.join(F.broadcast(everywhere)).select("page_id", (F.col("visits") / F.col("everywhere")).alias("page_rank"))
 
 
-def schema_cost(spark: SparkSession, path: str) -> DataFrame:
+def schema_cost(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """What it costs to learn the columns of the tab-separated dump: declared against inferred types.
 
     One row per read: ``jobs`` it started until its names and types were known, and the rows it returns.
+    ``multi_line`` is as in :func:`read_dump_validated`.
     """
     reads = {
-        "declared": lambda: csv_scan_schema(spark, path, CLICKSTREAM_DDL, sep="\t"),
-        "inferred": lambda: csv_scan_infer(spark, path, sep="\t"),
+        "declared": lambda: csv_scan_schema(spark, path, CLICKSTREAM_DDL, sep="\t", multi_line=multi_line),
+        "inferred": lambda: csv_scan_infer(spark, path, sep="\t", multi_line=multi_line),
     }
     parts = []
     for name, open_read in reads.items():

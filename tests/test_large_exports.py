@@ -44,3 +44,12 @@ def test_click_dump_in_one_file(spark, small_splits):
     shared = clickstream.read_dump_validated(spark, path, multi_line=False)
     assert shared.rdd.getNumPartitions() > 4
     assert Counter(tuple(r) for r in shared.collect()) == Counter(rows)
+
+
+def test_schema_cost_of_one_file(spark, small_splits):
+    rows = [(i, i + 1, i % 9, f"from {i}", "to", "link") for i in range(ROWS)]
+    path = one_file(spark.createDataFrame(rows, clickstream.CLICKSTREAM_DDL), "large-cost", "\t")
+    for multi_line in (True, False):
+        found = {r["read"]: r for r in clickstream.schema_cost(spark, path, multi_line).collect()}
+        assert found["declared"]["jobs"] == 0 and found["inferred"]["jobs"] >= 1
+        assert found["declared"]["rows"] == found["inferred"]["rows"] == ROWS
